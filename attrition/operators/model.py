@@ -46,14 +46,6 @@ class BoostingParams:
         ]
 
 
-def positional_features(split: DataFrame, feature_names: list[str], keep: list[str]) -> DataFrame:
-    """Rename a written split's feature columns to the model's positional names."""
-    return split.select(
-        *[F.col(quote_id(k)) for k in keep],
-        *[F.col(quote_id(n)).alias(model_column(i)) for i, n in enumerate(feature_names, start=1)],
-    )
-
-
 def _assembler(n_features: int) -> VectorAssembler:
     return VectorAssembler(inputCols=[model_column(i) for i in range(1, n_features + 1)], outputCol="features")
 

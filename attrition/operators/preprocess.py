@@ -180,8 +180,14 @@ class Preprocessor:
         return exprs
 
     def transform(self, df: DataFrame, strict: bool, keep: Sequence[str] = ()) -> DataFrame:
-        """``keep`` columns, then one double per feature under its manifest name."""
-        named = [f"{e} AS {quote_id(n)}" for e, n in zip(self.feature_sql(strict), self.feature_names)]
+        """``keep`` columns, then one double per feature under its positional name.
+
+        Manifest names can differ only in case (``Partner_Yes`` and
+        ``Partner_yes``), which Spark's case-insensitive resolution cannot
+        hold as two columns, so wide frames use ``model_column`` names and
+        the manifest maps them to feature names.
+        """
+        named = [f"{e} AS {model_column(i)}" for i, e in enumerate(self.feature_sql(strict), start=1)]
         return df.selectExpr(*[quote_id(k) for k in keep], *named)
 
     def model_statement(self, strict: bool = False) -> str:
@@ -194,6 +200,9 @@ class Preprocessor:
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Unpivot feature columns to ``keys..., feature, value``."""
-    cells = [F.struct(F.lit(f).alias("feature"), F.col(quote_id(f)).alias("value")) for f in features]
+    """Unpivot positional feature columns to ``keys..., feature, value`` with manifest names."""
+    cells = [
+        F.struct(F.lit(f).alias("feature"), F.col(model_column(i)).alias("value"))
+        for i, f in enumerate(features, start=1)
+    ]
     return wide.select(*[F.col(quote_id(k)) for k in keys], F.inline(F.array(*cells)))

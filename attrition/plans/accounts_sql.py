@@ -30,8 +30,8 @@ c AS (
   FROM d JOIN ids ON d.customerID IS NOT DISTINCT FROM ids.customerID)
 """
 
-CLEAN_TRAINING_ACCOUNTS_SQL = f"""
-WITH {_DISTINCT_ROWS}
+
+_CLEAN_SELECT = f"""
 SELECT customerID, SeniorCitizen, Partner, Dependents, PhoneService, InternetService, StreamingTV,
        Contract, PaperlessBilling, PaymentMethod, Region, tenure,
        CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges,
@@ -40,6 +40,13 @@ SELECT customerID, SeniorCitizen, Partner, Dependents, PhoneService, InternetSer
 FROM c WHERE reason IS NULL
 """
 
+# The clean set as common table expressions ending in one named ``clean``.
+CLEAN_SET_CTE = f"{_DISTINCT_ROWS.strip()},\nclean AS ({_CLEAN_SELECT})"
+
+PARSED_TOTAL_CHARGES = _PARSED_TOTAL
+
+CLEAN_TRAINING_ACCOUNTS_SQL = f"WITH {_DISTINCT_ROWS}{_CLEAN_SELECT}"
+
 QUARANTINED_ACCOUNTS_SQL = f"""
 WITH {_DISTINCT_ROWS}
 SELECT customerID, Churn, reason, n_copies FROM c WHERE reason IS NOT NULL

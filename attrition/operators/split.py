@@ -27,7 +27,7 @@ PREFIX_BITS = 16
 MAX_CLASSES = 1000
 
 
-def test_quotas(class_counts: dict, test_size: float) -> dict:
+def split_quotas(class_counts: dict, test_size: float) -> dict:
     """Test rows per class for an exact stratified split (largest remainder)."""
     if any(k is None for k in class_counts):
         raise ValueError("stratified split: the label has missing values")
@@ -71,7 +71,7 @@ def stratified_split(
 ) -> DataFrame:
     """``df`` with a ``split`` column of 'train' or 'test'. ``key`` must be unique."""
     counts = counts if counts is not None else class_counts(df, label)
-    quotas = test_quotas(counts, test_size)
+    quotas = split_quotas(counts, test_size)
     quota = None
     for k, v in quotas.items():
         quota = (F.when if quota is None else quota.when)(F.col(label) == F.lit(k), F.lit(v))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition import __version__
 from attrition.operators import metrics as metric_ops
 from attrition.operators import roles as role_ops
 from attrition.operators.model import (
@@ -89,7 +90,7 @@ def _root(spark: SparkSession) -> str:
 
 def _fingerprints(spark, tables_dir, params, test_size, seed) -> tuple[str, str]:
     source = content_fingerprint(spark, table_path(tables_dir, ACCOUNTS))
-    key = f"{source}|{sorted(asdict(params).items())}|{test_size}|{seed}"
+    key = f"{source}|{sorted(asdict(params).items())}|{test_size}|{seed}|{__version__}"
     return source, hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
@@ -137,7 +138,7 @@ def split_report(splits: dict[str, DataFrame], pre: Preprocessor, folder: str) -
     return parts[0].unionByName(parts[1])
 
 
-def test_scores(run: TrainingRun, spark: SparkSession) -> DataFrame:
+def held_out_scores(run: TrainingRun, spark: SparkSession) -> DataFrame:
     """Test rows of a run with the candidate model's churn probability."""
     pipeline, _ = load_model(spark, run.model_path)
     scorer = PipelineModel(stages=pipeline.stages[1:])
@@ -175,7 +176,7 @@ def completed_run(spark: SparkSession, tables_dir: str, params: BoostingParams =
     pre, splits = prepare(spark, tables_dir, run.folder, test_size, seed)
     model = fit_trees(spark.read.parquet(run.train_path), len(pre.feature_names), params)
     save_model(spark, scoring_pipeline(pre, model), pre, run.model_path)
-    metrics = evaluate(test_scores(run, spark))
+    metrics = evaluate(held_out_scores(run, spark))
     record_run(spark, run_rows(run_name, params, metrics))
     split_report(splits, pre, run.folder).coalesce(1).write.parquet(run.report_path)
     return run
@@ -204,7 +205,7 @@ def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_and_gate(spark: SparkSession, tables_dir: str, auc_threshold: float = DEFAULT_AUC_THRESHOLD) -> DataFrame:
     """AUC and F1 of the saved model on the test split, and whether AUC beats the threshold."""
     run = completed_run(spark, tables_dir)
-    scored = test_scores(run, spark)
+    scored = held_out_scores(run, spark)
     auc = metric_ops.roc_auc(scored, "label", "probability").select("auc")
     f1 = metric_ops.rates(
         metric_ops.confusion_counts(metric_ops.predict_label(scored, "probability"), "label", "pred")
@@ -270,4 +271,4 @@ def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of every test row from the trained model."""
-    return test_scores(completed_run(spark, tables_dir), spark)
+    return held_out_scores(completed_run(spark, tables_dir), spark)

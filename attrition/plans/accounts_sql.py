@@ -101,3 +101,39 @@ _EXPORT_COLUMNS = (
 ACCOUNTS_QUALITY_PROFILE_SQL = (
     _profile("accounts", _EXPORT_COLUMNS + [("Churn", "text")]) + " UNION ALL " + _profile("accounts_drifted", _EXPORT_COLUMNS)
 )
+
+# Roles come from the column names alone: the id, the label, three numerics in
+# a fixed order, and every other column categorical in table order.
+SELECT_FEATURE_COLUMNS_SQL = """
+WITH cols AS (
+  SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+         CASE column_name WHEN 'customerID' THEN 'id' WHEN 'Churn' THEN 'label'
+              WHEN 'tenure' THEN 'numeric' WHEN 'MonthlyCharges' THEN 'numeric' WHEN 'TotalCharges' THEN 'numeric'
+              ELSE 'categorical' END AS role
+  FROM information_schema.columns WHERE table_name = 'accounts')
+SELECT column_name, role, position,
+       CAST(CASE role
+              WHEN 'numeric' THEN CASE column_name WHEN 'tenure' THEN 1 WHEN 'MonthlyCharges' THEN 2 ELSE 3 END
+              WHEN 'categorical' THEN 3 + row_number() OVER (PARTITION BY role = 'categorical' ORDER BY position)
+            END AS INTEGER) AS feature_position
+FROM cols
+"""
+
+# Required columns per export, matched by exact name; tenure and
+# MonthlyCharges must be numeric, the others text or numeric.
+CHECK_REQUIRED_COLUMNS_SQL = """
+WITH req(table_name, column_name, required) AS (VALUES
+  ('accounts', 'customerID', true), ('accounts', 'tenure', true), ('accounts', 'MonthlyCharges', true),
+  ('accounts', 'TotalCharges', true), ('accounts', 'Churn', true),
+  ('accounts_drifted', 'tenure', true), ('accounts_drifted', 'MonthlyCharges', true),
+  ('accounts_drifted', 'TotalCharges', true), ('accounts_drifted', 'customerID', false),
+  ('accounts_drifted', 'Churn', false)),
+typed AS (
+  SELECT table_name, column_name,
+         data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE') OR data_type LIKE 'DECIMAL%'
+           AS numeric, data_type = 'VARCHAR' AS text
+  FROM information_schema.columns)
+SELECT r.table_name, r.column_name, r.required, t.column_name IS NOT NULL AS present,
+       coalesce(t.numeric OR (t.text AND r.column_name NOT IN ('tenure', 'MonthlyCharges')), false) AS type_ok
+FROM req r LEFT JOIN typed t ON t.table_name = r.table_name AND t.column_name = r.column_name
+"""

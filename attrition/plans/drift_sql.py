@@ -86,8 +86,6 @@ _CLOSED = f"window_start + INTERVAL 1 HOUR <= (SELECT make_timestamp(epoch_us(ma
 
 STREAM_WINDOW_HISTOGRAMS_SQL = f"SELECT * FROM ({WINDOW_HISTOGRAMS_SQL}) WHERE {_CLOSED}"
 
-UPSERT_WINDOW_HISTOGRAMS_SQL = WINDOW_HISTOGRAMS_SQL
-
 DRIFT_MONITOR_STREAM_SQL = f"SELECT * FROM ({DRIFT_ALERTS_SQL}) WHERE {_CLOSED}"
 
 DRIFT_VS_TRAINING_BASELINE_SQL = f"""WITH {_REQUESTS}, {_BASELINE},

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,13 +22,15 @@ def js_divergence(
     q: str = "q",
     p_total: str = "p_total",
     q_total: str = "q_total",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per ``keys`` group with ``distance``.
+    """One row per ``keys`` group with ``distance``, ``p_total`` and ``q_total``.
 
     ``bins`` holds one row per group and bin with the counts ``p`` and ``q``
     and the group totals ``p_total`` and ``q_total`` (constant in a group).
     Every bin where ``q`` is positive must be present. Groups where either
-    total is 0 get a NULL distance.
+    total is 0 get a NULL distance. ``extra`` aggregates are computed in the
+    same pass and returned after the distance.
     """
     pi = F.col(p).cast("double") / F.col(p_total)
     qi = F.col(q).cast("double") / F.col(q_total)
@@ -41,10 +43,14 @@ def js_divergence(
         F.sum(pi).alias("__p_listed"),
         F.max(p_total).alias("__p_total"),
         F.max(q_total).alias("__q_total"),
+        *extra,
     )
     unlisted_p = F.greatest(F.lit(0.0), F.lit(1.0) - F.col("__p_listed"))
     distance = F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.col("__terms") + unlisted_p) / F.lit(2.0)))
     return summed.select(
         *keys,
         F.when((F.col("__p_total") > 0) & (F.col("__q_total") > 0), distance).alias("distance"),
+        F.col("__p_total").alias("p_total"),
+        F.col("__q_total").alias("q_total"),
+        *[c for c in summed.columns if c not in keys and not c.startswith("__")],
     )

@@ -78,18 +78,31 @@ def drift_over_windows(hist: DataFrame) -> DataFrame:
 
     One row per feature and window with at least one earlier window:
     ``window_start, feature, n_rows, n_history, distance``.
+
+    The histogram is read once: window sums over it give each bin's history
+    (per feature and bin, earlier windows only), the window's own total (per
+    feature and window) and the history total (per feature, up to and
+    including the window, minus the window itself). These windows run over
+    the aggregated histogram, whose size grows with the number of windows and
+    bins, not with the traffic.
     """
     earlier_bin = Window.partitionBy("feature", "bin").orderBy("window_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    per_bin = hist.select("window_start", "feature", "bin", F.col("n").alias("q"),
-                          F.coalesce(F.sum("n").over(earlier_bin), F.lit(0)).alias("p"))
-    totals = hist.groupBy("window_start", "feature").agg(F.sum("n").alias("q_total"))
-    earlier = Window.partitionBy("feature").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("p_total", F.coalesce(F.sum("q_total").over(earlier), F.lit(0)))
-    bins = per_bin.join(totals, ["window_start", "feature"]).filter(F.col("p_total") > 0)
-    dist = js_divergence(bins, ["window_start", "feature"])
-    return dist.join(totals, ["window_start", "feature"]).select(
+    this_window = Window.partitionBy("feature", "window_start")
+    up_to_window = Window.partitionBy("feature").orderBy("window_start").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    bins = hist.select(
+        "window_start",
+        "feature",
+        "bin",
+        F.col("n").alias("q"),
+        F.coalesce(F.sum("n").over(earlier_bin), F.lit(0)).alias("p"),
+        F.sum("n").over(this_window).alias("q_total"),
+        (F.sum("n").over(up_to_window) - F.sum("n").over(this_window)).alias("p_total"),
+    ).filter(F.col("p_total") > 0)
+    return js_divergence(bins, ["window_start", "feature"]).select(
         "window_start",
         "feature",
         F.col("q_total").alias("n_rows"),
@@ -111,8 +124,10 @@ def drift_alerts(distances: DataFrame, settings: DataFrame, min_rows: int = 0) -
 def distance_between(baseline: DataFrame, current: DataFrame, keys: Sequence[str], value: str = "bin") -> DataFrame:
     """Divergence per ``keys`` between two tables of ``keys..., value`` rows.
 
-    Tagged union and one aggregate of conditional counts per value; returns
-    ``keys..., n_baseline, n_current, n_values, n_new, distance``.
+    Tagged union and one aggregate of conditional counts per value (partial
+    aggregation runs before the shuffle); group totals are window sums over
+    that small aggregate. Returns ``keys..., n_baseline, n_current,
+    n_values, n_new, distance``.
     """
     tagged = baseline.select(*keys, value, F.lit(1).alias("__side")).unionByName(
         current.select(*keys, value, F.lit(2).alias("__side"))
@@ -124,13 +139,21 @@ def distance_between(baseline: DataFrame, current: DataFrame, keys: Sequence[str
     bins = counts.select(
         "*", F.sum("p").over(group).alias("p_total"), F.sum("q").over(group).alias("q_total")
     )
-    summary = bins.groupBy(*keys).agg(
-        F.max("p_total").alias("n_baseline"),
-        F.max("q_total").alias("n_current"),
+    extra = [
         F.count(F.lit(1)).alias("n_values"),
         F.count_if((F.col("p") == 0) & (F.col("q") > 0)).alias("n_new"),
+    ]
+    return js_divergence(bins, keys, extra=extra).select(
+        *keys,
+        F.col("p_total").alias("n_baseline"),
+        F.col("q_total").alias("n_current"),
+        "n_values",
+        "n_new",
+        "distance",
     )
-    return summary.join(js_divergence(bins, keys), list(keys))
+
+
+MAX_BASELINE_BINS = 100_000
 
 
 def distance_to_baseline(baseline_hist: DataFrame, current_hist: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -139,17 +162,27 @@ def distance_to_baseline(baseline_hist: DataFrame, current_hist: DataFrame, keys
     ``baseline_hist``: ``feature, bin, n`` (one row per feature and bin);
     ``current_hist``: ``keys..., bin, n`` with ``feature`` among the keys.
     Returns ``keys..., n_rows, distance``.
+
+    The baseline is aggregated once and brought to the driver (its size is
+    features times bins, checked), then broadcast with its totals; the
+    current histogram is read once, its group totals being window sums.
     """
-    # Both baseline tables hold at most (bins x features) rows: bounded broadcasts.
-    base_totals = F.broadcast(baseline_hist.groupBy("feature").agg(F.sum("n").alias("p_total")))
-    base_bins = F.broadcast(baseline_hist.select("feature", "bin", F.col("n").alias("p")))
-    cur_totals = current_hist.groupBy(*keys).agg(F.sum("n").alias("q_total"))
+    spark = baseline_hist.sparkSession
+    rows = baseline_hist.select("feature", "bin", "n").limit(MAX_BASELINE_BINS + 1).collect()
+    if len(rows) > MAX_BASELINE_BINS:
+        raise ValueError(f"baseline histogram has more than {MAX_BASELINE_BINS} bins")
+    totals: dict = {}
+    for r in rows:
+        totals[r["feature"]] = totals.get(r["feature"], 0) + r["n"]
+    base = spark.createDataFrame(
+        [(r["feature"], r["bin"], r["n"], totals[r["feature"]]) for r in rows],
+        "feature string, bin int, p long, p_total long",
+    )
+    base_totals = spark.createDataFrame(list(totals.items()), "feature string, p_total long")
     bins = (
-        current_hist.select(*keys, "bin", F.col("n").alias("q"))
-        .join(cur_totals, list(keys))
-        .join(base_totals, "feature")
-        .join(base_bins, ["feature", "bin"], "left")
+        current_hist.select(*keys, "bin", F.col("n").alias("q"), F.sum("n").over(Window.partitionBy(*keys)).alias("q_total"))
+        .join(F.broadcast(base.select("feature", "bin", "p")), ["feature", "bin"], "left")
+        .join(F.broadcast(base_totals), "feature")
         .withColumn("p", F.coalesce(F.col("p"), F.lit(0)))
     )
-    dist = js_divergence(bins, keys)
-    return dist.join(cur_totals, list(keys)).withColumnRenamed("q_total", "n_rows")
+    return js_divergence(bins, keys).select(*keys, F.col("q_total").alias("n_rows"), "distance")

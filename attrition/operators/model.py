@@ -69,7 +69,7 @@ def train_gbt(train: DataFrame, n_features: int, params: BoostingParams = Boosti
             stepSize=params.learning_rate,
             seed=params.seed,
             maxBins=params.max_bins,
-            cacheNodeIds=True,
+            cacheNodeIds=False,
             checkpointInterval=10,
         )
         return gbt.fit(assembled)

@@ -47,6 +47,22 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
     values = df.select(F.inline(F.array(*entries))).distinct()
+    return rank_values(values)
+
+
+def check_vocabulary_size(values: DataFrame) -> None:
+    """Fail before ranking when a column has more than ``MAX_CATEGORIES`` values.
+
+    A small aggregate of the distinct values; the ranking window then never
+    sees an unbounded column.
+    """
+    over = values.groupBy("column_name").count().filter(F.col("count") > MAX_CATEGORIES).limit(1).collect()
+    if over:
+        raise ValueError(f"column {over[0]['column_name']} has more than {MAX_CATEGORIES} categories")
+
+
+def rank_values(values: DataFrame) -> DataFrame:
+    """Position of each distinct value in its column's sort order, NULL last."""
     order = Window.partitionBy("column_name").orderBy(F.col("text").isNull(), "sort_num", "text")
     ranked = values.withColumn("position", F.row_number().over(order))
     return ranked.select(
@@ -65,7 +81,6 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def collect_vocabulary(vocab: DataFrame) -> list[dict]:
     """The fitted vocabulary on the driver, after checking its size."""
-    if vocab.filter(F.col("position") > MAX_CATEGORIES).limit(1).count():
-        raise ValueError(f"a categorical column has more than {MAX_CATEGORIES} values")
+    check_vocabulary_size(vocab)
     rows = vocab.collect()
     return sorted((r.asDict() for r in rows), key=lambda r: (r["col_order"], r["position"]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import drift as drift_ops
+from attrition.operators.traffic import sample_by_key
 from attrition.plans.common import DRIFT_SETTINGS, load
 from attrition.streaming.common import StreamFolders, new_stream_folders, run_available, table_stream
 
@@ -13,14 +14,17 @@ LATENESS = "1 hour"
 WINDOW = "1 hour"
 
 
-def histogram_stream(stream: DataFrame, features: list[dict], window: str = WINDOW, lateness: str = LATENESS) -> DataFrame:
+def histogram_stream(stream: DataFrame, features: list[dict], window: str = WINDOW, lateness: str = LATENESS,
+                     rate: float = 1.0, seed: int = 42) -> DataFrame:
     """Closed-window histograms of a request stream.
 
-    Retries (equal id, event time and value per feature) are dropped with
-    state kept only up to the watermark, then counted per window, feature
-    and bin; append mode emits a window once it has closed.
+    Requests are first sampled by id (``rate``, the same decision as on a
+    batch). Retries (equal id, event time and value per feature) are dropped
+    with state kept only up to the watermark, then counted per window,
+    feature and bin; append mode emits a window once it has closed.
     """
-    values = drift_ops.feature_values(stream, features, keep=("request_id", "ts"))
+    sampled = sample_by_key(stream, "request_id", rate, seed)
+    values = drift_ops.feature_values(sampled, features, keep=("request_id", "ts"))
     deduped = values.withWatermark("ts", lateness).dropDuplicates(["feature", "request_id", "ts", "value"])
     return drift_ops.window_histograms(deduped, window)
 

@@ -44,9 +44,11 @@ def latest_alerts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return alerts.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def run_monitor(stream: DataFrame, settings: DataFrame, folders: StreamFolders, min_rows: int = 0) -> DataFrame:
+def run_monitor(stream: DataFrame, settings: DataFrame, folders: StreamFolders, min_rows: int = 0,
+                rate: float = 1.0, seed: int = 42) -> DataFrame:
+    """Sample, window, compare and alert; returns the latest alert snapshot."""
     features = drift_ops.monitored_features(settings)
-    hist = histogram_stream(stream, features)
+    hist = histogram_stream(stream, features, rate=rate, seed=seed)
     writer = hist.writeStream.outputMode("append").foreachBatch(
         lambda df, batch_id: monitor_batch(df, batch_id, settings, folders, min_rows)
     )

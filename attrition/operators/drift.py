@@ -113,7 +113,8 @@ def drift_over_windows(hist: DataFrame) -> DataFrame:
 
 def drift_alerts(distances: DataFrame, settings: DataFrame, min_rows: int = 0) -> DataFrame:
     """Windows whose distance is strictly above the feature's threshold."""
-    # One row per monitored feature (checked in monitored_features): a bounded broadcast.
+    monitored_features(settings)
+    # One row per monitored feature, at most MAX_FEATURES (checked above): a bounded broadcast.
     thresholds = F.broadcast(settings.select("feature", "threshold"))
     out = distances.join(thresholds, "feature").filter(F.col("distance") > F.col("threshold"))
     if min_rows:

@@ -25,6 +25,9 @@ from attrition.functions.hashing import hash_prefix, seeded_md5
 
 PREFIX_BITS = 16
 MAX_CLASSES = 1000
+# Bucket tables up to this many rows (16 classes) are broadcast; larger ones
+# are joined by a shuffle on (label, prefix).
+MAX_BROADCAST_BUCKETS = 16 * 2**PREFIX_BITS
 
 
 def split_quotas(class_counts: dict, test_size: float) -> dict:
@@ -86,8 +89,10 @@ def stratified_split(
         .withColumn("__take", F.least(F.col("__n"), F.greatest(F.lit(0), quota - F.col("__before"))))
         .select(label, "__prefix", "__n", "__take")
     )
-    # At most MAX_CLASSES * 2**PREFIX_BITS rows: a bounded broadcast.
-    joined = tagged.join(F.broadcast(buckets), [label, "__prefix"])
+    # At most one row per class and prefix: broadcast when that bound is small.
+    if len(quotas) * 2**PREFIX_BITS <= MAX_BROADCAST_BUCKETS:
+        buckets = F.broadcast(buckets)
+    joined = tagged.join(buckets, [label, "__prefix"])
     whole = joined.filter((F.col("__take") == 0) | (F.col("__take") == F.col("__n"))).withColumn(
         split_col, F.when(F.col("__take") == F.col("__n"), F.lit("test")).otherwise(F.lit("train"))
     )

@@ -10,7 +10,7 @@ from attrition.operators import split as split_ops
 from attrition.operators.preprocess import Preprocessor, to_long
 from attrition.operators.roles import DEFAULT_ROLES
 from attrition.operators.scaler import apply_scaler as scale_columns, fit_scaler as fit_scaler_stats, scaler_state
-from attrition.operators.vocabulary import collect_vocabulary, fit_vocabulary as fit_vocab
+from attrition.operators.vocabulary import check_vocabulary_size, collect_vocabulary, fit_vocabulary as fit_vocab
 from attrition.plans.accounts import clean_set
 from attrition.plans.common import ACCOUNTS, DRIFTED, REQUEST_LOG, job_folder, load, write_table
 from attrition.sources.tables import with_file_position
@@ -122,7 +122,8 @@ def unseen_values(df: DataFrame, source: str, vocab: DataFrame, columns: list[st
         .groupBy("column_name", "value", "is_null")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    # The vocabulary is capped in size when fitted: a bounded broadcast.
+    # Checked to hold at most MAX_CATEGORIES values per column: a bounded broadcast.
+    check_vocabulary_size(vocab)
     known = F.broadcast(vocab.select("column_name", "value", "is_null"))
     return counts.join(known, ["column_name", "value", "is_null"], "left_anti").select(
         F.lit(source).alias("source"), "column_name", "value", "n_rows"

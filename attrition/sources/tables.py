@@ -20,7 +20,9 @@ def with_file_position(df: DataFrame, name: str = "row_number") -> DataFrame:
 
     Uses Parquet's ``_metadata.row_index``; per-file row counts (one row per file)
     give each file's offset, so no task ever sees more than its own split.
-    ``df`` must come straight from a Parquet scan.
+    The offsets table has one row per file; the planner broadcasts it when it
+    is under the broadcast threshold. ``df`` must come straight from a
+    Parquet scan.
     """
     located = df.select(
         "*",
@@ -33,7 +35,7 @@ def with_file_position(df: DataFrame, name: str = "row_number") -> DataFrame:
         "__file", F.coalesce(F.sum("__rows").over(order), F.lit(0)).alias("__offset")
     )
     return (
-        located.join(F.broadcast(offsets), "__file")
+        located.join(offsets, "__file")
         .withColumn(name, F.col("__offset") + F.col("__row_index") + F.lit(1))
         .drop("__file", "__row_index", "__offset")
     )

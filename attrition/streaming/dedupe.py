@@ -2,8 +2,9 @@
 
 Each micro-batch keeps the earliest logged copy of every request id it
 holds, then drops ids already written by earlier batches (a semi-join of the
-stored ids against the batch's ids, with the batch broadcast, followed by an
-anti-join). With the log read in ``logged_at`` order, the copy kept is the
+stored ids against the batch's ids, followed by an anti-join). Adaptive
+execution broadcasts the batch's ids when they are small and shuffles both
+sides otherwise; a first batch over a large backlog is not small. With the log read in ``logged_at`` order, the copy kept is the
 first logged one overall.
 """
 
@@ -29,8 +30,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, table: str) -> None:
         first = first_logged_copies(batch).select(*columns)
         if path_exists(spark, table):
             stored = spark.read.parquet(table).filter(F.col("batch_id") < batch_id).select("request_id")
-            # A micro-batch is bounded by the trigger settings: its ids are the broadcast side.
-            ids = F.broadcast(batch.select("request_id").distinct())
+            ids = batch.select("request_id").distinct()
             seen = stored.join(ids, "request_id", "left_semi").distinct()
             first = first.join(seen, "request_id", "left_anti")
         first.write.mode("errorifexists").parquet(target)

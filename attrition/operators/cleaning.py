@@ -12,24 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.functions.names import quote_id
 from attrition.functions.parsing import CHURN_LABELS, coerce_number, encode_label, is_blank, nan_to_null
 from attrition.operators.roles import DEFAULT_ROLES, ColumnRoles
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Distinct rows (NULL equal to NULL, NaN to NaN) with ``n_copies``.
 
     Partial aggregation collapses repeats inside each task before the shuffle.
     """
-    return raw.groupBy(*[_q(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("n_copies"))
+    return raw.groupBy(*[quote_id(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def _valid_label(raw: DataFrame, roles: ColumnRoles) -> F.Column:
-    return F.coalesce(F.col(_q(roles.label)).isin(list(CHURN_LABELS)), F.lit(False))
+    return F.coalesce(F.col(quote_id(roles.label)).isin(list(CHURN_LABELS)), F.lit(False))
 
 
 def clean_accounts(raw: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFrame:
@@ -42,9 +39,9 @@ def clean_accounts(raw: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFr
     become NULL; the raw label column is dropped.
     """
     rest = [c for c in raw.columns if c != roles.id]
-    row = F.struct(*[F.col(_q(c)) for c in rest])
-    per_id = raw.groupBy(_q(roles.id)).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    single = per_id.filter(F.col("lo").eqNullSafe(F.col("hi"))).select(_q(roles.id), "lo.*")
+    row = F.struct(*[F.col(quote_id(c)) for c in rest])
+    per_id = raw.groupBy(quote_id(roles.id)).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    single = per_id.filter(F.col("lo").eqNullSafe(F.col("hi"))).select(quote_id(roles.id), "lo.*")
     valid = single.filter(_valid_label(single, roles))
     return finish_clean(valid, roles)
 
@@ -56,13 +53,13 @@ def finish_clean(valid: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFr
         if c == roles.label:
             continue
         if isinstance(valid.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            cols.append(nan_to_null(F.col(_q(c))).alias(c))
+            cols.append(nan_to_null(F.col(quote_id(c))).alias(c))
         else:
-            cols.append(F.col(_q(c)))
+            cols.append(F.col(quote_id(c)))
     if roles.text_numeric and roles.text_numeric in valid.columns:
-        cols.append(coerce_number(F.col(_q(roles.text_numeric))).alias(roles.parsed_name))
+        cols.append(coerce_number(F.col(quote_id(roles.text_numeric))).alias(roles.parsed_name))
     if roles.label in valid.columns:
-        cols.append(encode_label(F.col(_q(roles.label))).alias("label"))
+        cols.append(encode_label(F.col(quote_id(roles.label))).alias("label"))
     return valid.select(cols)
 
 
@@ -73,12 +70,12 @@ def classify_rows(raw: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFra
     ``bad_label`` when the label text is not a known value.
     """
     rows = distinct_rows(raw)
-    per_id = rows.groupBy(F.col(_q(roles.id)).alias("__id")).agg(F.count(F.lit(1)).alias("__n_distinct"))
-    joined = rows.join(per_id, rows[_q(roles.id)].eqNullSafe(per_id["__id"]))
+    per_id = rows.groupBy(F.col(quote_id(roles.id)).alias("__id")).agg(F.count(F.lit(1)).alias("__n_distinct"))
+    joined = rows.join(per_id, rows[quote_id(roles.id)].eqNullSafe(per_id["__id"]))
     reason = F.when(F.col("__n_distinct") > 1, F.lit("conflicting_id")).when(
         ~_valid_label(joined, roles), F.lit("bad_label")
     )
-    return joined.select(*[rows[_q(c)] for c in rows.columns], reason.alias("reason"))
+    return joined.select(*[rows[quote_id(c)] for c in rows.columns], reason.alias("reason"))
 
 
 def kept_rows(classified: DataFrame) -> DataFrame:
@@ -95,17 +92,17 @@ def duplicate_ids(raw: DataFrame, roles: ColumnRoles = DEFAULT_ROLES) -> DataFra
     """Ids in two or more rows, with their row and distinct-row counts."""
     return (
         distinct_rows(raw)
-        .groupBy(_q(roles.id))
+        .groupBy(quote_id(roles.id))
         .agg(F.sum("n_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         .filter(F.col("n_rows") >= 2)
-        .select(_q(roles.id), "n_rows", "n_distinct", (F.col("n_distinct") > 1).alias("conflicting"))
+        .select(quote_id(roles.id), "n_rows", "n_distinct", (F.col("n_distinct") > 1).alias("conflicting"))
     )
 
 
 def _value_key(df: DataFrame, c: str) -> F.Column:
     """A text key for distinct counting that keeps values distinct as written."""
     dtype = df.schema[c].dataType
-    col = F.col(_q(c))
+    col = F.col(quote_id(c))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
     return col.cast("string")
@@ -127,8 +124,8 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
             F.struct(
                 F.lit(c).alias("column_name"),
                 _value_key(df, c).alias("value"),
-                (is_blank(F.col(_q(c))) if text else F.lit(False)).alias("blank"),
-                (F.coalesce(F.isnan(F.col(_q(c))), F.lit(False)) if floating else F.lit(False)).alias("nan"),
+                (is_blank(F.col(quote_id(c))) if text else F.lit(False)).alias("blank"),
+                (F.coalesce(F.isnan(F.col(quote_id(c))), F.lit(False)) if floating else F.lit(False)).alias("nan"),
             )
         )
     long = df.select(F.inline(F.array(*entries)))

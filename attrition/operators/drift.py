@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 
 from attrition.functions.binning import range_bin
 from attrition.functions.divergence import js_divergence
+from attrition.functions.names import quote_id
 
 MAX_FEATURES = 1000
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def monitored_features(settings: DataFrame) -> list[dict]:
     """Drift settings on the driver: ``feature, threshold, lo, hi`` per feature (size-checked)."""
     rows = settings.limit(MAX_FEATURES + 1).collect()
@@ -43,12 +40,12 @@ def feature_values(df: DataFrame, features: Sequence[dict], keep: Sequence[str]
     cells = [
         F.struct(
             F.lit(f["feature"]).alias("feature"),
-            F.col(_q(f["feature"])).cast("double").alias("value"),
-            range_bin(F.col(_q(f["feature"])), F.lit(float(f["lo"])), F.lit(float(f["hi"]))).alias("bin"),
+            F.col(quote_id(f["feature"])).cast("double").alias("value"),
+            range_bin(F.col(quote_id(f["feature"])), F.lit(float(f["lo"])), F.lit(float(f["hi"]))).alias("bin"),
         )
         for f in features
     ]
-    return df.select(*[F.col(_q(k)) for k in keep], F.inline(F.array(*cells)))
+    return df.select(*[F.col(quote_id(k)) for k in keep], F.inline(F.array(*cells)))
 
 
 def request_feature_values(log: DataFrame, features: Sequence[dict], ts: str = "ts",

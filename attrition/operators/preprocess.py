@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.functions.names import quote_id, quote_text
 from attrition.functions.parsing import PLAIN_NUMBER
 from attrition.operators.roles import DEFAULT_ROLES, ColumnRoles
 from attrition.operators.scaler import fit_scaler, scaler_state
@@ -48,17 +49,6 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def quote_id(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(value: str) -> str:
-    escaped = (
-        value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\r", "\\r").replace("\t", "\\t")
-    )
-    return f"'{escaped}'"
-
-
 def model_column(i: int) -> str:
     """Positional name of the i-th (1-based) feature inside a saved model."""
     return f"__feature_{i:04d}"

@@ -14,13 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from attrition.functions.names import quote_id
 from attrition.functions.parsing import nan_to_null
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def fit_scaler(df: DataFrame, features: Mapping[str, str] | Sequence[str]) -> DataFrame:
     """One row per feature: ``feature, n, mean, scale``.
 
@@ -30,7 +27,7 @@ def fit_scaler(df: DataFrame, features: Mapping[str, str] | Sequence[str]) -> Da
     mapping = dict(features) if isinstance(features, Mapping) else {c: c for c in features}
     aggs = []
     for i, (_, col) in enumerate(mapping.items()):
-        x = nan_to_null(F.col(_q(col)).cast("double"))
+        x = nan_to_null(F.col(quote_id(col)).cast("double"))
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
     one = df.agg(*aggs)
     rows = [
@@ -64,5 +61,5 @@ def apply_scaler(df: DataFrame, state: Mapping[str, tuple[float, float]], source
     """Add ``<feature><suffix>`` columns scaled with frozen statistics."""
     return df.select(
         "*",
-        *[scaled(F.col(_q(sources[f])), m, s).alias(f"{f}{suffix}") for f, (m, s) in state.items()],
+        *[scaled(F.col(quote_id(sources[f])), m, s).alias(f"{f}{suffix}") for f, (m, s) in state.items()],
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.functions.hashing import unit_interval
+from attrition.functions.names import quote_id
 from attrition.functions.parsing import is_blank
 
 MICROS_PER_DAY = 86_400_000_000
@@ -31,10 +32,6 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def first_logged_copies(log: DataFrame, request_id: str = "request_id", logged_at: str = "logged_at") -> DataFrame:
     """One row per request id: its earliest logged copy, ``n_copies`` and ``first_logged_at``.
 
@@ -43,15 +40,15 @@ def first_logged_copies(log: DataFrame, request_id: str = "request_id", logged_a
     id with many copies never gathers its rows in one place.
     """
     rest = [c for c in log.columns if c not in (request_id, logged_at)]
-    first = F.min(F.struct(F.col(_q(logged_at)), *[F.col(_q(c)) for c in rest])).alias("__first")
+    first = F.min(F.struct(F.col(quote_id(logged_at)), *[F.col(quote_id(c)) for c in rest])).alias("__first")
     return (
-        log.groupBy(_q(request_id))
+        log.groupBy(quote_id(request_id))
         .agg(F.count(F.lit(1)).alias("n_copies"), first)
         .select(
-            _q(request_id),
+            quote_id(request_id),
             "n_copies",
-            F.col(f"__first.{_q(logged_at)}").alias("first_logged_at"),
-            *[F.col(f"__first.{_q(c)}").alias(c) for c in log.columns if c != request_id],
+            F.col(f"__first.{quote_id(logged_at)}").alias("first_logged_at"),
+            *[F.col(f"__first.{quote_id(c)}").alias(c) for c in log.columns if c != request_id],
         )
     )
 
@@ -77,7 +74,7 @@ def late_arrivals(log: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
 
 def _missing(df: DataFrame, c: str) -> Column:
     dtype = df.schema[c].dataType
-    col = F.col(_q(c))
+    col = F.col(quote_id(c))
     if isinstance(dtype, T.StringType):
         return col.isNull() | is_blank(col)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -109,7 +106,7 @@ def approx_distinct_per_day(log: DataFrame, column: str = "customerID", rsd: flo
 
 def approx_quantiles_per_day(log: DataFrame, features: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of each feature per UTC day (rank error at most n / accuracy)."""
-    cells = [F.struct(F.lit(c).alias("feature"), F.col(_q(c)).cast("double").alias("value")) for c in features]
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(quote_id(c)).cast("double").alias("value")) for c in features]
     values = log.select(utc_day(F.col("ts")).alias("day"), F.inline(F.array(*cells))).filter(
         F.col("value").isNotNull() & ~F.isnan("value")
     )
@@ -143,4 +140,4 @@ def sample_by_key(df: DataFrame, key: str = "request_id", rate: float = 1.0, see
         return df
     if rate <= 0.0:
         return df.filter(F.lit(False))
-    return df.filter(unit_interval(F.col(_q(key)), seed) < F.lit(float(rate)))
+    return df.filter(unit_interval(F.col(quote_id(key)), seed) < F.lit(float(rate)))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from attrition.functions.names import quote_id
+
 NULL_NAME = "nan"
 MAX_CATEGORIES = 10_000
 
@@ -23,10 +25,6 @@ _ORDERED_NUMBERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatT
                     T.DecimalType, T.BooleanType)
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and distinct value.
 
@@ -37,13 +35,13 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     entries = []
     for i, c in enumerate(columns):
         dtype = df.schema[c].dataType
-        number = F.col(_q(c)).cast("double") if isinstance(dtype, _ORDERED_NUMBERS) else F.lit(None).cast("double")
+        number = F.col(quote_id(c)).cast("double") if isinstance(dtype, _ORDERED_NUMBERS) else F.lit(None).cast("double")
         entries.append(
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.lit(i).alias("col_order"),
                 number.alias("sort_num"),
-                F.col(_q(c)).cast("string").alias("text"),
+                F.col(quote_id(c)).cast("string").alias("text"),
             )
         )
     values = df.select(F.inline(F.array(*entries))).distinct()

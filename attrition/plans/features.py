@@ -12,7 +12,7 @@ from attrition.operators.roles import DEFAULT_ROLES
 from attrition.operators.scaler import apply_scaler as scale_columns, fit_scaler as fit_scaler_stats, scaler_state
 from attrition.operators.vocabulary import check_vocabulary_size, collect_vocabulary, fit_vocabulary as fit_vocab
 from attrition.plans.accounts import clean_set
-from attrition.plans.common import ACCOUNTS, DRIFTED, REQUEST_LOG, job_folder, load, write_table
+from attrition.plans.common import DRIFTED, REQUEST_LOG, job_folder, load, write_table
 from attrition.sources.tables import with_file_position
 
 TEST_SIZE = 0.2

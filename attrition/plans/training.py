@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,11 +148,19 @@ def held_out_scores(run: TrainingRun, spark: SparkSession) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, threshold: float = 0.5) -> dict[str, float]:
-    """Class-1 metrics of scored rows: accuracy, precision, recall, F1 and exact AUC."""
-    counts = metric_ops.rates(
-        metric_ops.confusion_counts(metric_ops.predict_label(scored, "probability", threshold), "label", "pred")
-    ).first()
-    auc = metric_ops.roc_auc(scored, "label", "probability").first()["auc"]
+    """Class-1 metrics of scored rows: accuracy, precision, recall, F1 and exact AUC.
+
+    The scored rows are kept for the three passes (counts, score ranges, AUC)
+    instead of scoring the test split three times.
+    """
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = metric_ops.rates(
+            metric_ops.confusion_counts(metric_ops.predict_label(scored, "probability", threshold), "label", "pred")
+        ).first()
+        auc = metric_ops.roc_auc(scored, "label", "probability").first()["auc"]
+    finally:
+        scored.unpersist()
     return {
         "accuracy": counts["accuracy"],
         "precision": counts["precision"],

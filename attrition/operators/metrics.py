@@ -105,13 +105,13 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     """One row per distinct score: ``threshold, tpr, fpr`` for predicting score >= threshold."""
     per_score = score_counts(df, label, score)
     ranked = with_counts_below(per_score, ("pos", "neg"))
-    totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    total_p = totals.select("P").scalar()
-    total_n = totals.select("N").scalar()
+    totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
+    total_p = F.lit(totals["P"] or 0).cast("double")
+    total_n = F.lit(totals["N"] or 0).cast("double")
     return ranked.select(
         F.col("score").alias("threshold"),
-        F.when(total_p > 0, (total_p - F.col("pos_below")) / total_p.cast("double")).alias("tpr"),
-        F.when(total_n > 0, (total_n - F.col("neg_below")) / total_n.cast("double")).alias("fpr"),
+        F.when(total_p > 0, (total_p - F.col("pos_below")) / total_p).alias("tpr"),
+        F.when(total_n > 0, (total_n - F.col("neg_below")) / total_n).alias("fpr"),
     )
 
 

@@ -67,6 +67,9 @@ JOBS = {
 
 SCALES = ["sf0.01", "odd"]
 
+# Physical operators that run Python code next to the JVM.
+PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
 
 @pytest.fixture(scope="module", params=SCALES)
 def scale(request):
@@ -78,7 +81,10 @@ def scale(request):
 def test_job_equals_reference_sql(spark, scale, name):
     folder, con = scale
     job, sql = JOBS[name]
-    actual = job(spark, folder).toPandas()
+    df = job(spark, folder)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not [op for op in PYTHON_OPERATORS if op in plan]
+    actual = df.toPandas()
     expected = con.execute(sql).df()
     problems = compare(actual, expected)
     assert not problems, "\n".join(problems)

@@ -51,14 +51,9 @@ def upsert_histograms(histograms: DataFrame, table: str) -> None:
     are replaced: replaying a batch leaves the table unchanged, and batches
     of whole days may arrive in any order.
     """
-    spark = histograms.sparkSession
     keyed = histograms.withColumn("window_day", F.to_date(F.col("window_start")))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        keyed.write.mode("overwrite").partitionBy("window_day").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Dynamic overwrite as a write option, so the session's setting is left alone.
+    keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(table)
 
 
 def read_histograms(spark: SparkSession, table: str) -> DataFrame:

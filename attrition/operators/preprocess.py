@@ -71,7 +71,22 @@ class Preprocessor:
         state = scaler_state(fit_scaler(train, sources))
         columns = roles.categorical([c for c in train.columns if c not in (roles.parsed_name, "label", "split")])
         vocab = collect_vocabulary(fit_vocabulary(train, columns))
-        return cls([(f, *state[f]) for f in roles.numeric], vocab, columns, roles)
+        fitted = cls([(f, *state[f]) for f in roles.numeric], vocab, columns, roles)
+        fitted.check_names()
+        return fitted
+
+    def check_names(self) -> None:
+        """Fail when two output features get the same name.
+
+        ``<column>_<value>`` can coincide across columns (column ``x`` with
+        value ``a_b`` and column ``x_a`` with value ``b``), which would make
+        the manifest ambiguous.
+        """
+        seen: dict[str, int] = {}
+        for position, name, _, _ in self.manifest():
+            if name in seen:
+                raise ValueError(f"features {seen[name]} and {position} are both named {name!r}")
+            seen[name] = position
 
     # ---- state as rows -------------------------------------------------
     def state_rows(self) -> list[tuple]:

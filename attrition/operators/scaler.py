@@ -25,6 +25,8 @@ def fit_scaler(df: DataFrame, features: Mapping[str, str] | Sequence[str]) -> Da
     list of column names).
     """
     mapping = dict(features) if isinstance(features, Mapping) else {c: c for c in features}
+    if not mapping:
+        return df.sparkSession.createDataFrame([], "feature string, n bigint, mean double, scale double")
     aggs = []
     for i, (_, col) in enumerate(mapping.items()):
         x = nan_to_null(F.col(quote_id(col)).cast("double"))

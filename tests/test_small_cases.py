@@ -217,3 +217,11 @@ def test_range_bins(spark):
 def test_schema_types_survive(spark):
     schema = T.StructType([T.StructField("x", T.StringType())])
     assert spark.createDataFrame([], schema).select(coerce_number(F.col("x")).alias("v")).schema["v"].dataType == T.DoubleType()
+
+
+def test_colliding_feature_names_are_rejected(spark):
+    # Both columns keep a value named x_a_b after their first value is dropped.
+    df = spark.createDataFrame([("0", "0", 1), ("a_b", "b", 2)], "x string, x_a string, id int")
+    roles = ColumnRoles(id="id", label="y", numeric=(), text_numeric=None)
+    with pytest.raises(ValueError, match="both named"):
+        Preprocessor.fit(df, roles)

@@ -101,3 +101,11 @@ def churn_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_churn")
     ).withColumn("churn_rate", F.col("n_churn") / F.col("n_rows"))
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+JOBS = (
+    "check_required_columns", "clean_training_accounts", "quarantine_invalid_accounts",
+    "coerce_total_charges", "encode_churn_label", "select_feature_columns", "accounts_quality_profile",
+    "duplicate_customer_report", "label_balance", "churn_rate_by_category",
+)

@@ -130,3 +130,10 @@ def categorical_drift_between_exports(spark: SparkSession, tables_dir: str) -> D
 
     dist = ops.distance_between(long(acc), long(cur), ["column_name"], value="value")
     return dist.select("column_name", "n_values", "n_new", "distance")
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+JOBS = (
+    "drift_between_exports", "window_histograms", "drift_over_windows", "drift_alerts", "daily_drift_alerts",
+    "drift_vs_training_baseline", "training_serving_skew", "categorical_drift_between_exports",
+)

@@ -99,3 +99,10 @@ def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         "auc": auc,
     }
     return record_run(spark, run_rows(STANDIN_RUN, BoostingParams(), metrics), new_run_name(STANDIN_RUN))
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+JOBS = (
+    "predict_label", "confusion_counts", "accuracy_score", "precision_score", "recall_score", "f1_score",
+    "roc_auc", "roc_curve_points", "quality_gate", "run_metrics",
+)

@@ -182,3 +182,11 @@ def preprocess_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
         for s in ("train", "test")
     ]
     return parts[0].unionByName(parts[1])
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+JOBS = (
+    "stratified_split", "split_class_counts", "fit_scaler", "apply_scaler", "fit_vocabulary",
+    "feature_manifest", "one_hot_strict", "one_hot_lenient", "unseen_category_counts", "fit_preprocessor",
+    "preprocess_splits",
+)

@@ -69,3 +69,9 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("__p1") == F.col("__p2")).alias("n_equal"),
         F.coalesce(F.max(F.abs(F.col("__p1") - F.col("__p2"))), F.lit(0.0)).alias("max_abs_diff"),
     )
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+JOBS = (
+    "score_drifted_accounts", "score_drifted_standin", "model_roundtrip",
+)

@@ -65,3 +65,11 @@ def sample_requests(spark: SparkSession, tables_dir: str, rate: float = DEFAULT_
     return ops.sample_by_key(load(spark, tables_dir, REQUEST_LOG), "request_id", rate, seed).select(
         "request_id", "ts", "customerID", "tenure", "MonthlyCharges"
     )
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+JOBS = (
+    "dedupe_request_log", "request_volume_by_hour", "late_arrival_report", "request_null_rates_by_day",
+    "approx_distinct_customers_per_day", "approx_feature_quantiles", "top_requesting_customers",
+    "sample_requests",
+)

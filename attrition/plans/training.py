@@ -281,3 +281,10 @@ def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of every test row from the trained model."""
     return held_out_scores(completed_run(spark, tables_dir), spark)
+
+
+# The jobs of this module, each a function of (spark, tables_dir).
+JOBS = (
+    "prepare_training_splits", "train_churn_model", "evaluate_and_gate", "churn_training_job",
+    "configured_training_job", "train_gbt", "predict_proba",
+)

@@ -102,3 +102,18 @@ def test_upsert_is_replay_safe(spark, log_parts, tmp_path):
     upsert_histograms(hist(first), table)
     upsert_histograms(hist(second), table)
     assert _same(read_histograms(spark, table), hist(log))
+
+
+def test_monitor_batch_replay_changes_nothing(spark, log_parts, tmp_path):
+    source, _, first, _, _ = log_parts
+    settings = load(spark, source, "drift_settings")
+    features = drift_ops.monitored_features(settings)
+    folders = StreamFolders(str(tmp_path / "replay"))
+    hist = drift_ops.window_histograms(drift_ops.request_feature_values(first, features))
+    monitor.monitor_batch(hist, 0, settings, folders, 0)
+    before_hist = spark.read.parquet(folders.table("histograms")).toPandas()
+    before_alerts = monitor.latest_alerts(spark, folders).toPandas()
+    # The same micro-batch delivered again after a failure.
+    monitor.monitor_batch(hist, 0, settings, folders, 0)
+    assert not compare(spark.read.parquet(folders.table("histograms")).toPandas(), before_hist)
+    assert not compare(monitor.latest_alerts(spark, folders).toPandas(), before_alerts)

@@ -139,9 +139,14 @@ def split_report(splits: dict[str, DataFrame], pre: Preprocessor, folder: str) -
     return parts[0].unionByName(parts[1])
 
 
-def held_out_scores(run: TrainingRun, spark: SparkSession) -> DataFrame:
-    """Test rows of a run with the candidate model's churn probability."""
-    pipeline, _ = load_model(spark, run.model_path)
+def held_out_scores(run: TrainingRun, spark: SparkSession, pipeline: PipelineModel | None = None) -> DataFrame:
+    """Test rows of a run with the candidate model's churn probability.
+
+    The test split is already preprocessed, so only the assembler and the
+    trees are applied; the saved model is loaded unless ``pipeline`` is given.
+    """
+    if pipeline is None:
+        pipeline, _ = load_model(spark, run.model_path)
     scorer = PipelineModel(stages=pipeline.stages[1:])
     test = spark.read.parquet(run.test_path)
     return scorer.transform(test).select(DEFAULT_ROLES.id, "label", churn_probability(None).alias("probability"))
@@ -184,8 +189,9 @@ def completed_run(spark: SparkSession, tables_dir: str, params: BoostingParams =
     run = TrainingRun(run_name, f"{base}/{run_name}", source)
     pre, splits = prepare(spark, tables_dir, run.folder, test_size, seed)
     model = fit_trees(spark.read.parquet(run.train_path), len(pre.feature_names), params)
-    save_model(spark, scoring_pipeline(pre, model), pre, run.model_path)
-    metrics = evaluate(held_out_scores(run, spark))
+    pipeline = scoring_pipeline(pre, model)
+    save_model(spark, pipeline, pre, run.model_path)
+    metrics = evaluate(held_out_scores(run, spark, pipeline))
     record_run(spark, run_rows(run_name, params, metrics))
     split_report(splits, pre, run.folder).coalesce(1).write.parquet(run.report_path)
     return run

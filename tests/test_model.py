@@ -116,3 +116,32 @@ def test_missing_required_column_stops_training(spark, folder, tmp_path):
     load(spark, folder, "accounts").drop("Churn").write.parquet(f"{broken}/accounts.parquet")
     with pytest.raises(ValueError, match="required columns"):
         training.prepare_training_splits(spark, broken)
+
+
+def test_prepared_splits_report(spark, folder):
+    from attrition.plans import features
+
+    report = {r["split"]: r for r in training.prepare_training_splits(spark, folder).collect()}
+    counts = features.split_class_counts(spark, folder).collect()
+    n_features = features.feature_manifest(spark, folder).count()
+    assert set(report) == {"train", "test"}
+    for split, row in report.items():
+        assert row["n_rows"] == sum(c["n_rows"] for c in counts if c["split"] == split)
+        assert row["n_churn"] == sum(c["n_rows"] for c in counts if c["split"] == split and c["label"] == 1)
+        written = spark.read.parquet(row["location"])
+        assert written.count() == row["n_rows"]
+        # Features and the label; the customer id is carried but not counted.
+        assert row["n_columns"] == len([c for c in written.columns if c != "customerID"])
+    assert report["train"]["n_columns"] == report["test"]["n_columns"]
+    # The manifest is fitted on all clean rows; the splits on train rows only.
+    assert report["train"]["n_columns"] <= n_features + 1
+
+
+def test_gate_auc_matches_pairwise_count(spark, folder, run):
+    gate = training.evaluate_and_gate(spark, folder, training.CONFIGURED_AUC_THRESHOLD).first()
+    rows = training.predict_proba(spark, folder).select("label", "probability").collect()
+    pos = [r["probability"] for r in rows if r["label"] == 1]
+    neg = [r["probability"] for r in rows if r["label"] == 0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    assert math.isclose(gate["auc"], wins / (len(pos) * len(neg)), rel_tol=1e-12)
+    assert gate["approved"] == (gate["auc"] > training.CONFIGURED_AUC_THRESHOLD)

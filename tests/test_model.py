@@ -26,7 +26,7 @@ def run(spark, folder):
     return training.completed_run(spark, folder)
 
 
-def _python_plan(df) -> str:
+def _executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -92,7 +92,7 @@ def test_batch_scoring(spark, folder, run):
 
 def test_scoring_plan_has_no_shuffle_or_python(spark, folder, run):
     pipeline, _ = load_model(spark, run.model_path)
-    plan = _python_plan(score(pipeline, load(spark, folder, "accounts_drifted"), ["customerID"]))
+    plan = _executed_plan(score(pipeline, load(spark, folder, "accounts_drifted"), ["customerID"]))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 

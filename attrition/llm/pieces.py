@@ -251,7 +251,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", name: str
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         rows = pa.RecordBatch.from_arrays([column], ["text"])
-        done = [encode_texts(part.column("text"), model_file) for part in slices(rows, "text")]
+        done = [encode_texts(part.column("text"), model_file) for part in slices(rows, "text", 1 << 20)]
         counts = np.concatenate([c for _, c in done]) if done else np.zeros(0, np.int64)
         ids = np.concatenate([i for i, _ in done]) if done else np.zeros(0, np.int32)
         limits = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

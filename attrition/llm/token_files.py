@@ -160,7 +160,7 @@ def write_token_files(df: DataFrame, path: str, tokenizer_file: str, end_id: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, run = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 1 << 20):
                 ids, lengths = encode_texts(rows.column("text"), tokenizer_file)
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 offsets, words = pack(ids.astype(np.uint64))

@@ -18,6 +18,8 @@ SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: White space, and with it every other ASCII character that is no letter or digit.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_KEYS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -78,18 +80,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a text column: lower-cased A-Z, split at ASCII white space.
+    """The words of a text column: lower-cased A-Z, split at ASCII white space or at the given ``gaps``.
 
     ``hashes`` has one 64-bit hash per word, in order; ``limits[i]`` and
     ``limits[i + 1]`` enclose the words of row i. ``starts`` and ``ends`` are
     byte positions in ``data``.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, gaps: np.ndarray = _SPACE):
         raw, bounds = text_bytes(column)
         self.data = _LOWER[raw]
         solid = np.ones(len(raw) + 2, bool)
-        solid[1:-1] = ~_SPACE[raw]
+        solid[1:-1] = ~gaps[raw]
         inner = solid[1:-1]
         opens, closes = ~solid[:-2], ~solid[2:]
         if len(raw):

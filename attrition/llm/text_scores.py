@@ -6,7 +6,8 @@ Bytes are coded bit by bit. Every bit has a binary estimator in each context of
 context tree weighs the estimates of all depths by how well each has predicted
 the training texts. Contexts do not reach into the word before, so a word's
 code length is the same everywhere, and the model's work grows with the number
-of distinct words.
+of distinct words. The deepest context is the whole word: known words are also
+predicted by their frequency, and the tree spells those that escape from it.
 
 No task needs the whole model. Documents are dealt into portions of bounded
 size. Each asks for the words and byte contexts that occur in it, the answers
@@ -169,7 +170,7 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
     * ``n_known``: how many of them occur in the training texts;
     * ``train_tokens``: all tokens of the training texts;
     * ``base_score``: log10 probability by smoothed word frequencies alone;
-    * ``score``: log10 probability by the context tree.
+    * ``score``: log10 probability by the context tree and whole words.
 
     A null or empty text is only its end. A null ``held_out`` counts as held
     out. Without training texts every bit costs one bit. Repeated rows give
@@ -207,6 +208,7 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
     words, grams = asked.where("is_word"), asked.where("not is_word")
     counted = words.groupBy("key").agg(F.sum("n").alias("n"))
     train_tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    escape = distinct / (train_tokens + distinct) if train_tokens else 1.0  # as if each known word had once been new
     bits = write_table(_gram_bits(grams.groupBy("key").agg(F.sum("n").alias("n"))), f"{folder}/bits")
     known = words.select("portion", "is_word", "key", F.sum("n").over(Window.partitionBy("key")).cast("double").alias("value"))
     answers = known.union(grams.join(bits, "key").select("portion", "is_word", "key", "value"))
@@ -218,6 +220,7 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
         count = value[is_word][KeyTable(keys[is_word]).find(words.hashes)]
         grams, word = words.grams()
         bits = np.bincount(word, weights=value[~is_word][KeyTable(keys[~is_word]).find(grams)])
+        whole = (1 - escape) * count / max(train_tokens, 1)
         base = np.log10((count + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
         return pa.table(
             {
@@ -227,7 +230,7 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
                 "n_known": words.sums((count > 0).astype(np.int64)),
                 "train_tokens": np.full(len(rows), train_tokens),
                 "base_score": words.sums(base),
-                "score": words.sums(-bits * np.log10(2)),
+                "score": words.sums(np.logaddexp2(np.log2(np.maximum(whole, 1e-300)), np.log2(escape) - bits) * np.log10(2)),
             }
         )
 

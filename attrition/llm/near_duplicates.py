@@ -8,9 +8,10 @@ and correcting for chance agreement estimates the similarity of two documents,
 and hopeless candidates are dropped before any text is read. The others are
 confirmed on their full sets.
 
-Large groups stay cheap. Equal sets count once. In a band's bucket all members
-are compared with the smallest one; only members that this leaves in different
-groups are compared with each other. Texts are compared in portions of bounded
+Large groups stay cheap. Equal sets count once. The smallest member of a band's
+bucket is its center; each document is compared with the center that it meets
+in most bands. Members of a bucket that this leaves in different groups are
+compared with each other if they share one of their rarest shingles. Texts are compared in portions of bounded
 size, so a large group is spread over many tasks.
 """
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.arrays import Words, mix, slices
@@ -28,10 +29,9 @@ from attrition.plans.common import write_table
 from attrition.session import run_folder
 from attrition.sources.tables import read_table
 
-HASHES, BAND_ROWS = 128, 5
-BANDS = HASHES // BAND_ROWS
-#: Five standard errors of the estimate; candidates further below the threshold are dropped unread.
-SLACK = 0.2
+HASHES, BAND_ROWS, BANDS = 256, 5, 25
+#: Four to five standard errors of the estimate; candidates further below the threshold are dropped unread.
+SLACK = 0.13
 #: Shingles that one task compares at once.
 PORTION = 2_000_000
 
@@ -120,6 +120,44 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int
     return read.groupBy("center", "portion").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _sharing_rare(near: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs of documents of different groups that could still be similar enough.
+
+    Order the shingles of each set from rare to frequent. Two sets that share
+    ``percent`` of their union also share one of their first
+    ``n - ceil(n * percent / 100) + 1`` shingles (Chaudhuri et al., 2006), and it
+    stands so early that enough shingles follow (Xiao et al., 2008). Copies
+    that were each changed in their own way begin with shingles of their own,
+    so even a large group of them gives few pairs.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                hashes, limits = Words(rows.column("text")).shingles(shingle)
+                for i in range(len(rows)):
+                    one = np.unique(hashes[limits[i] : limits[i + 1]])
+                    same = [pa.array(np.full(len(one), rows.column(c)[i].as_py())) for c in ("rep", "component")]
+                    size = pa.array(np.full(len(one), len(one)))
+                    yield pa.RecordBatch.from_arrays([*same, size, pa.array(one.view(np.int64))], ["rep", "component", "n", "shingle"])
+
+    read = near.join(texts, near.rep == texts.doc_id).select("rep", "component", "text").distinct()
+    sets = read.mapInArrow(explode, "rep bigint, component bigint, n bigint, shingle bigint")
+    counted = sets.withColumn("often", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    order = F.row_number().over(Window.partitionBy("rep").orderBy("often", "shingle"))
+    first = counted.withColumn("place", order).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    first = first.where("often > 1").select("rep", "component", "n", "shingle", "place")
+    a, b = first.alias("a"), first.alias("b")
+    both = (
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.rep") < F.col("b.rep"))
+        & (F.col("a.component") != F.col("b.component"))
+        # If this is the first shingle that they share, they share at most those from here on.
+        & ((100 + percent) * (1 + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))) >= percent * (F.col("a.n") + F.col("b.n")))
+    )
+    return a.join(b, both).select(F.col("a.rep").alias("center"), F.col("b.rep").alias("member")).distinct()
+
+
 def components(links: DataFrame, folder: str) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``: the smallest node that can be reached.
 
@@ -166,36 +204,26 @@ def near_duplicates(
     )
     members = sets.select("rep", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("rep").alias("center"), F.max("rep").alias("other")).where("center < other")
-    close = lambda a, b: estimated_similarity(a, b) >= percent / 100 - SLACK
     bits = lambda name: sets.select(F.col("rep").alias(name), F.col("bits").alias(f"{name}_bits"))
 
-    pairs = members.join(shared, "band").where("rep <> center").select("center", F.col("rep").alias("member")).distinct()
-    pairs = pairs.join(bits("center"), "center").join(bits("member"), "member").where(close(F.col("center_bits"), F.col("member_bits")))
-    pairs = write_table(pairs.select("center", "member"), f"{folder}/pairs")
-    first = write_table(_confirmed(pairs, sets, texts, shingle, percent), f"{folder}/links")
-    groups = components(first, f"{folder}/first")
+    met = members.join(shared, "band").where("rep <> center").groupBy("rep", "center").agg(F.count(F.lit(1)).alias("n"))
+    pairs = met.groupBy(F.col("rep").alias("member")).agg(F.max_by("center", F.struct("n", "center")).alias("center"))
+    rated = lambda some: some.join(bits("center"), "center").join(bits("member"), "member").select(
+        "center", "member", estimated_similarity(F.col("center_bits"), F.col("member_bits")).alias("likely")
+    )
+    pairs = rated(pairs).where(F.col("likely") >= percent / 100 - SLACK)
+    links = write_table(_confirmed(pairs.select("center", "member"), sets, texts, shingle, percent), f"{folder}/links-0")
+
+    groups = components(links, f"{folder}/groups-0")
 
-    # Members of one bucket that are still apart: compare those outside its largest group with all others.
+    # Buckets whose members are still in several groups.
     grouped = members.join(groups, members.rep == groups.node, "left").select("band", "rep", F.coalesce("component", "rep").alias("component"))
-    sizes = grouped.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    apart = grouped.join(split.where("groups > 1"), "band").join(sets.select("rep", "bits"), "rep")
-    a, b = apart.where("component <> main").alias("a"), apart.alias("b")
-    both = (
-        (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.component") != F.col("b.component"))
-        & ((F.col("b.component") == F.col("b.main")) | (F.col("a.rep") < F.col("b.rep")))
-        & close(F.col("a.bits"), F.col("b.bits"))
-    )
-    more = a.join(b, both).select(F.col("a.rep").alias("center"), F.col("b.rep").alias("member")).distinct()
-    more = more.join(pairs, ["center", "member"], "left_anti").join(
-        pairs.select(F.col("member").alias("center"), F.col("center").alias("member")), ["center", "member"], "left_anti"
-    )
-    more = write_table(more, f"{folder}/more-pairs")
-    if not more.isEmpty():
-        second = write_table(_confirmed(more, sets, texts, shingle, percent), f"{folder}/more-links")
-        if not second.isEmpty():
-            groups = components(first.union(second), f"{folder}/second")
+    split = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
+    near = grouped.join(split, "band").select("rep", "component").distinct()
+    rest = write_table(_sharing_rare(near, texts, shingle, percent), f"{folder}/rest")
+    last = write_table(_confirmed(rest, sets, texts, shingle, percent), f"{folder}/links-1")
+    if not last.isEmpty():
+        groups = components(links.union(last), f"{folder}/groups-1")
 
     found = sets.join(groups, sets.rep == groups.node, "left").select(*key, F.coalesce("component", "rep").alias("component_id"))
     result = sketches.select("doc_id", *key).join(found, key, "left")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from attrition.session import ensure_utc, path_exists, run_folder
+from attrition.session import ensure_utc, run_folder
 from attrition.sources.tables import table_path
 
 
@@ -29,8 +31,9 @@ class StreamFolders:
         return f"{self.root}/{name}"
 
 
-def new_stream_folders(spark: SparkSession, job: str) -> StreamFolders:
-    return StreamFolders(run_folder(spark, job))
+def stream_folders(spark: SparkSession, job: str, folder: str | None = None) -> StreamFolders:
+    """The given folder, from which a stream resumes, or a new one."""
+    return StreamFolders(folder or run_folder(spark, job))
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,17 +64,38 @@ def run_available(writer: DataStreamWriter, checkpoint: str, output: str | None
     query.awaitTermination()
 
 
-def write_batch_once(df: DataFrame, folder: str) -> None:
-    """Write a micro-batch's rows to its own folder; a replayed batch is skipped.
+def write_batch_once(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write a micro-batch's rows below ``table``; a batch that was written whole is skipped.
 
-    A batch whose folder was committed (``_SUCCESS`` present) is not written
-    again, so replays after a restart leave the table unchanged.
+    Every attempt has a folder of its own. What a stopped attempt left behind
+    stays there unread, so a replay after a crash can always write.
     """
-    spark = df.sparkSession
-    if path_exists(spark, f"{folder}/_SUCCESS"):
-        return
-    df.write.mode("errorifexists").parquet(folder)
+    if batch_id not in finished_batches(df.sparkSession, table):
+        df.write.partitionBy(*partition_by).parquet(f"{table}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table}/batch_id={batch_id:012d}"
+def finished_batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """The first finished attempt's folder of each batch."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [f.getPath().getParent().toString() for f in fs.globStatus(pattern) or []]
+    return {int(f.split("batch_id=")[-1].split("/")[0]): f for f in sorted(folders, reverse=True)}
+
+
+def read_batches(spark: SparkSession, table: str, before: float = float("inf")) -> DataFrame | None:
+    """The rows of all finished batches below a batch id, with their ``batch_id``; None if there are none."""
+    folders = [folder for batch, folder in finished_batches(spark, table).items() if batch < before]
+    return spark.read.option("basePath", table).parquet(*folders).drop("attempt") if folders else None
+
+
+def closed_windows(counts: DataFrame, keys: list[str], count: str, lateness: str = "1 hour") -> DataFrame:
+    """Add up the batches' partial counts and keep the windows that have closed.
+
+    ``counts`` has ``window_start, window_end`` and ``last_ts``, the largest
+    event time that its batch had seen. A window is closed when it ends at
+    least ``lateness`` before the largest of them. Rows of closed windows
+    count, too, whenever they arrive.
+    """
+    last = counts.agg(F.max("last_ts").alias("last"))  # one row
+    closed = counts.join(F.broadcast(last), F.col("window_end") <= F.col("last") - F.expr(f"INTERVAL {lateness}"))
+    return closed.groupBy("window_start", "window_end", *keys).agg(F.sum(count).alias(count))

@@ -12,28 +12,33 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from attrition.operators.traffic import first_logged_copies
-from attrition.session import path_exists
-from attrition.streaming.common import StreamFolders, batch_folder, new_stream_folders, run_available, table_stream
+from attrition.streaming.common import (
+    StreamFolders,
+    finished_batches,
+    read_batches,
+    run_available,
+    stream_folders,
+    table_stream,
+    write_batch_once,
+)
 
 
 def dedupe_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    target = batch_folder(table, batch_id)
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    if batch_id in finished_batches(spark, table):
         return
     columns = batch.columns
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = first_logged_copies(batch).select(*columns)
-        if path_exists(spark, table):
-            stored = spark.read.parquet(table).filter(F.col("batch_id") < batch_id).select("request_id")
+        stored = read_batches(spark, table, before=batch_id)
+        if stored is not None:
             ids = batch.select("request_id").distinct()
-            seen = stored.join(ids, "request_id", "left_semi").distinct()
+            seen = stored.join(ids, "request_id", "left_semi").select("request_id").distinct()
             first = first.join(seen, "request_id", "left_anti")
-        first.write.mode("errorifexists").parquet(target)
+        write_batch_once(first, table, batch_id)
     finally:
         batch.unpersist()
 
@@ -42,17 +47,17 @@ def run_dedupe(stream: DataFrame, folders: StreamFolders) -> DataFrame:
     table = folders.output
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: dedupe_batch(df, batch_id, table))
     run_available(writer, folders.checkpoint)
-    return stream.sparkSession.read.parquet(table).drop("batch_id")
+    return read_batches(stream.sparkSession, table).drop("batch_id")
 
 
 REPORT_COLUMNS = ["request_id", "ts", "logged_at", "model_version", "client", "customerID", "tenure", "MonthlyCharges"]
 
 
-def dedupe_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_request_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The first logged copy of every request, from the log as a stream.
 
     The deduplicated log keeps every column; the result shows the request's
     identity, timing, caller and the monitored features.
     """
-    deduped = run_dedupe(table_stream(spark, tables_dir, "request_log"), new_stream_folders(spark, "dedupe_stream"))
+    deduped = run_dedupe(table_stream(spark, tables_dir, "request_log"), stream_folders(spark, "dedupe_stream", folder))
     return deduped.select(*REPORT_COLUMNS)

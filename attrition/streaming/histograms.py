@@ -6,41 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import drift as drift_ops
-from attrition.operators.traffic import sample_by_key
+from attrition.operators.traffic import sample_by_key, utc_day
 from attrition.plans.common import DRIFT_SETTINGS, load
-from attrition.streaming.common import StreamFolders, new_stream_folders, run_available, table_stream
+from attrition.streaming.common import (
+    StreamFolders,
+    closed_windows,
+    read_batches,
+    run_available,
+    stream_folders,
+    table_stream,
+    write_batch_once,
+)
 
-LATENESS = "1 hour"
 WINDOW = "1 hour"
 
 
-def histogram_stream(stream: DataFrame, features: list[dict], window: str = WINDOW, lateness: str = LATENESS,
-                     rate: float = 1.0, seed: int = 42) -> DataFrame:
-    """Closed-window histograms of a request stream.
+def count_batch(batch: DataFrame, batch_id: int, features: list[dict], folders: StreamFolders) -> None:
+    """Store a micro-batch's requests that are new, and their histogram.
 
-    Requests are first sampled by id (``rate``, the same decision as on a
-    batch). Retries (equal id, event time and value per feature) are dropped
-    with state kept only up to the watermark, then counted per window,
-    feature and bin; append mode emits a window once it has closed.
+    A retry has the event time of its first copy, so only the stored requests
+    of the event days in the batch are read to find it, however late it comes.
     """
+    spark, seen = batch.sparkSession, folders.table("requests")
+    values = drift_ops.request_feature_values(batch, features).withColumn("day", utc_day(F.col("ts")))
+    stored = read_batches(spark, seen, before=batch_id)
+    if stored is not None:
+        days = [r.day for r in values.select("day").distinct().collect()]
+        known = stored.where(F.col("day").isin(days)).alias("known")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("feature", "request_id", "ts", "value")]
+        values = values.alias("new").join(known, same, "left_anti")
+    write_batch_once(values, seen, batch_id, ("day",))
+    last = batch.agg(F.max("ts")).first()[0]
+    written = read_batches(spark, seen)
+    if written is not None and last is not None:
+        counts = drift_ops.window_histograms(written.where(F.col("batch_id") == batch_id), WINDOW)
+        write_batch_once(counts.withColumn("last_ts", F.lit(last)), folders.table("histograms"), batch_id)
+
+
+def stored_histograms(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The histograms of all closed windows."""
+    return closed_windows(read_batches(spark, folders.table("histograms")), ["feature", "bin"], "n")
+
+
+def run_histograms(stream: DataFrame, features: list[dict], folders: StreamFolders, rate: float = 1.0, seed: int = 42) -> DataFrame:
+    """Histograms of a request stream, sampled by id at ``rate``; resumable from the checkpoint."""
     sampled = sample_by_key(stream, "request_id", rate, seed)
-    values = drift_ops.feature_values(sampled, features, keep=("request_id", "ts"))
-    deduped = values.withWatermark("ts", lateness).dropDuplicates(["feature", "request_id", "ts", "value"])
-    return drift_ops.window_histograms(deduped, window)
+    writer = sampled.writeStream.foreachBatch(lambda df, batch_id: count_batch(df, batch_id, features, folders))
+    run_available(writer, folders.checkpoint)
+    return stored_histograms(stream.sparkSession, folders)
 
 
-def run_histograms(stream: DataFrame, features: list[dict], folders: StreamFolders) -> DataFrame:
-    writer = histogram_stream(stream, features).writeStream.outputMode("append").format("parquet")
-    run_available(writer, folders.checkpoint, folders.output)
-    return stream.sparkSession.read.parquet(folders.output)
+def stream_window_histograms(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Hourly histograms of the monitored features for all closed windows, late rows included.
 
-
-def stream_window_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly histograms of the monitored features, emitted once each window has closed."""
+    A call with the ``folder`` of an earlier one goes on where that one stopped.
+    """
     features = drift_ops.monitored_features(load(spark, tables_dir, DRIFT_SETTINGS))
-    return run_histograms(
-        table_stream(spark, tables_dir, "request_log"), features, new_stream_folders(spark, "stream_histograms")
-    )
+    stream = table_stream(spark, tables_dir, "request_log")
+    return run_histograms(stream, features, stream_folders(spark, "stream_histograms", folder))
 
 
 def upsert_histograms(histograms: DataFrame, table: str) -> None:
@@ -51,7 +74,7 @@ def upsert_histograms(histograms: DataFrame, table: str) -> None:
     are replaced: replaying a batch leaves the table unchanged, and batches
     of whole days may arrive in any order.
     """
-    keyed = histograms.withColumn("window_day", F.to_date(F.col("window_start")))
+    keyed = histograms.withColumn("window_day", utc_day(F.col("window_start")))
     # Dynamic overwrite as a write option, so the session's setting is left alone.
     keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(table)
 

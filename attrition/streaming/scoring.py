@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrition.operators.model import load_model, score
 from attrition.plans.scoring import published_model_folder
-from attrition.streaming.common import StreamFolders, new_stream_folders, run_available, table_stream
+from attrition.streaming.common import StreamFolders, stream_folders, run_available, table_stream
 
 LOG_COLUMNS = ["request_id", "ts", "logged_at", "model_version", "customerID"]
 
@@ -19,7 +19,7 @@ def run_scoring(stream: DataFrame, model_folder: str, folders: StreamFolders) ->
     return stream.sparkSession.read.parquet(folders.output)
 
 
-def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Every logged request scored with the published model, written to the scored log."""
     model = published_model_folder(spark, tables_dir)
-    return run_scoring(table_stream(spark, tables_dir, "request_log"), model, new_stream_folders(spark, "score_stream"))
+    return run_scoring(table_stream(spark, tables_dir, "request_log"), model, stream_folders(spark, "score_stream", folder))

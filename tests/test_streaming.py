@@ -1,8 +1,8 @@
 """Streaming jobs: equal to batch on closed windows, and exactly once across restarts.
 
-The request log is copied into a table folder in two parts split by event
-day; the second part arrives after the first run stops, and the second run
-resumes from the same checkpoint.
+The request log is copied into a table folder in two parts split by the time
+of logging, so the second part holds late rows of windows that the first run
+has closed. The second run resumes from the same checkpoint.
 """
 
 import pytest
@@ -16,7 +16,7 @@ from attrition.streaming.common import StreamFolders, table_stream
 from attrition.streaming.histograms import read_histograms, upsert_histograms
 from tests.support import compare
 
-SPLIT_DAY = "2026-03-16"
+SPLIT_DAY = "2026-03-16 12:00:00"
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +26,8 @@ def log_parts(spark, tmp_path_factory):
     source = tables("sf0.01")
     root = str(tmp_path_factory.mktemp("log"))
     log = load(spark, source, "request_log")
-    first = log.filter(F.col("ts") < F.lit(SPLIT_DAY).cast("timestamp"))
-    second = log.filter(F.col("ts") >= F.lit(SPLIT_DAY).cast("timestamp"))
+    first = log.filter(F.col("logged_at") < F.lit(SPLIT_DAY).cast("timestamp"))
+    second = log.filter(F.col("logged_at") >= F.lit(SPLIT_DAY).cast("timestamp"))
     return source, root, first, second, log
 
 
@@ -70,7 +70,7 @@ def test_restarts(spark, log_parts, tmp_path):
     _add(second, root)
     out = run_all()
 
-    expected_volume = _closed(volume.request_volume(log), log)
+    expected_volume = _closed(volume.request_volume(log).drop("last_ts"), log)
     assert _same(out["volume"], expected_volume)
 
     values = drift_ops.request_feature_values(log, features)
@@ -91,29 +91,36 @@ def test_restarts(spark, log_parts, tmp_path):
 
 
 def test_upsert_is_replay_safe(spark, log_parts, tmp_path):
-    source, _, first, second, log = log_parts
+    source, _, _, _, log = log_parts
     features = drift_ops.monitored_features(load(spark, source, "drift_settings"))
     table = str(tmp_path / "histograms")
 
     def hist(part):
         return drift_ops.window_histograms(drift_ops.request_feature_values(part, features))
 
-    upsert_histograms(hist(second), table)
-    upsert_histograms(hist(first), table)
-    upsert_histograms(hist(second), table)
+    early, late = (log.filter((F.col("ts") < F.lit("2026-03-16").cast("timestamp")) == side) for side in (True, False))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for part in (late, early, late):
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # days stay UTC days
+        try:
+            upsert_histograms(hist(part), table)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
     assert _same(read_histograms(spark, table), hist(log))
 
 
 def test_monitor_batch_replay_changes_nothing(spark, log_parts, tmp_path):
     source, _, first, _, _ = log_parts
     settings = load(spark, source, "drift_settings")
-    features = drift_ops.monitored_features(settings)
     folders = StreamFolders(str(tmp_path / "replay"))
-    hist = drift_ops.window_histograms(drift_ops.request_feature_values(first, features))
-    monitor.monitor_batch(hist, 0, settings, folders, 0)
-    before_hist = spark.read.parquet(folders.table("histograms")).toPandas()
+    # A stopped attempt left half a batch behind.
+    (tmp_path / "replay/requests/batch_id=0/attempt=a0").mkdir(parents=True)
+    (tmp_path / "replay/requests/batch_id=0/attempt=a0/part-0.parquet").write_text("half")
+    monitor.monitor_batch(first, 0, settings, folders, 0)
+    before_hist = histograms.stored_histograms(spark, folders).toPandas()
     before_alerts = monitor.latest_alerts(spark, folders).toPandas()
+    assert len(before_hist) and len(before_alerts)
     # The same micro-batch delivered again after a failure.
-    monitor.monitor_batch(hist, 0, settings, folders, 0)
-    assert not compare(spark.read.parquet(folders.table("histograms")).toPandas(), before_hist)
+    monitor.monitor_batch(first, 0, settings, folders, 0)
+    assert not compare(histograms.stored_histograms(spark, folders).toPandas(), before_hist)
     assert not compare(monitor.latest_alerts(spark, folders).toPandas(), before_alerts)

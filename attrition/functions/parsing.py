@@ -33,11 +33,6 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def fill_missing(value: Column, fill: float = 0.0) -> Column:
-    """Replace NULL and NaN with ``fill``."""
-    return F.coalesce(nan_to_null(value), F.lit(float(fill)))
-
-
 def encode_label(text: Column, mapping: Mapping[str, int] = CHURN_LABELS) -> Column:
     """Map exact label text to an integer; other text, case and spacing included, is NULL."""
     expr = None

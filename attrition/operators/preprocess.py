@@ -200,9 +200,6 @@ class Preprocessor:
         named = [f"{e} AS {model_column(i)}" for i, e in enumerate(self.feature_sql(strict), start=1)]
         return "SELECT *, " + ", ".join(named) + " FROM __THIS__"
 
-    def model_columns(self) -> list[str]:
-        return [model_column(i) for i in range(1, len(self.feature_names) + 1)]
-
 
 def to_long(wide: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Unpivot positional feature columns to ``keys..., feature, value`` with manifest names."""

@@ -11,7 +11,7 @@ from attrition.operators.model import churn_probability, load_model, save_model,
 from attrition.plans.common import ACCOUNTS, DRIFTED, job_folder, load, write_table
 from attrition.plans.training import (
     CONFIGURED_AUC_THRESHOLD,
-    completed_run,
+    new_run,
     published_models,
     run_training_job,
 )
@@ -55,12 +55,9 @@ def score_drifted_standin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the trained model with its preprocessor, reload it and compare scores on the drifted rows."""
-    run = completed_run(spark, tables_dir)
-    in_memory, pre = load_model(spark, run.model_path)
-    target = f"{job_folder(spark, 'model_roundtrip')}/model"
-    save_model(spark, in_memory, pre, target)
-    reloaded, _ = load_model(spark, target)
+    """Train a model, reload its saved copy and compare both copies' scores on the drifted rows."""
+    run, in_memory = new_run(spark, tables_dir)
+    reloaded, _ = load_model(spark, run.model_path)
     rows = drifted_rows(spark, tables_dir)
     first = in_memory.transform(rows).select(*rows.columns, churn_probability(None).alias("__p1"))
     both = reloaded.transform(first).select("__p1", churn_probability(None).alias("__p2"))

@@ -183,8 +183,16 @@ def completed_run(spark: SparkSession, tables_dir: str, params: BoostingParams =
     if reuse:
         for name in reversed(list_folders(spark, base)):
             run = TrainingRun(name, f"{base}/{name}", source)
-            if path_exists(spark, run.report_path):
+            if path_exists(spark, f"{run.report_path}/_SUCCESS"):
                 return run
+    return new_run(spark, tables_dir, params, test_size, seed)[0]
+
+
+def new_run(spark: SparkSession, tables_dir: str, params: BoostingParams = BoostingParams(), test_size: float = TEST_SIZE,
+            seed: int = SEED) -> tuple[TrainingRun, PipelineModel]:
+    """Prepare, train, save, evaluate and record; returns the run and its model as trained."""
+    source, key = _fingerprints(spark, tables_dir, params, test_size, seed)
+    base = f"{_root(spark)}/training/{key}"
     run_name = new_run_name("churn")
     run = TrainingRun(run_name, f"{base}/{run_name}", source)
     pre, splits = prepare(spark, tables_dir, run.folder, test_size, seed)
@@ -194,7 +202,7 @@ def completed_run(spark: SparkSession, tables_dir: str, params: BoostingParams =
     metrics = evaluate(held_out_scores(run, spark, pipeline))
     record_run(spark, run_rows(run_name, params, metrics))
     split_report(splits, pre, run.folder).coalesce(1).write.parquet(run.report_path)
-    return run
+    return run, pipeline
 
 
 def run_metrics_frame(spark: SparkSession, run: TrainingRun) -> DataFrame:
@@ -213,7 +221,7 @@ def prepare_training_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train boosted trees on the train split, measure them on test, and return the run record."""
-    run = completed_run(spark, tables_dir)
+    run, _ = new_run(spark, tables_dir)
     return run_metrics_frame(spark, run).filter(F.col("name") != "auc")
 
 
@@ -238,9 +246,10 @@ def published_models(spark: SparkSession, source_fingerprint: str) -> list[str]:
 
 
 def run_training_job(spark: SparkSession, tables_dir: str, auc_threshold: float = DEFAULT_AUC_THRESHOLD,
-                     params: BoostingParams = BoostingParams()) -> tuple[TrainingRun, dict, bool]:
+                     params: BoostingParams = BoostingParams(), test_size: float = TEST_SIZE,
+                     seed: int = SEED) -> tuple[TrainingRun, dict, bool]:
     """Prepare, train, evaluate and gate; publish the model only when approved."""
-    run = completed_run(spark, tables_dir, params)
+    run, _ = new_run(spark, tables_dir, params, test_size, seed)
     metrics = {r["name"]: r["value_num"] for r in run_metrics_frame(spark, run).filter("kind = 'metric'").collect()}
     auc = metrics.get("auc")
     approved = auc is not None and auc > auc_threshold
@@ -251,10 +260,10 @@ def run_training_job(spark: SparkSession, tables_dir: str, auc_threshold: float
     return run, metrics, approved
 
 
-def churn_training_job(spark: SparkSession, tables_dir: str,
-                       auc_threshold: float = DEFAULT_AUC_THRESHOLD) -> DataFrame:
-    """The whole training job; always returns its report row, publishing only when approved."""
-    run, metrics, approved = run_training_job(spark, tables_dir, auc_threshold)
+def churn_training_job(spark: SparkSession, tables_dir: str, auc_threshold: float = DEFAULT_AUC_THRESHOLD,
+                       params: BoostingParams = BoostingParams(), test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+    """The whole training job; always trains and returns its report row, publishing only when approved."""
+    run, metrics, approved = run_training_job(spark, tables_dir, auc_threshold, params, test_size, seed)
     report = spark.read.parquet(run.report_path)
     counts = report.agg(
         F.sum(F.when(F.col("split") == "train", F.col("n_rows"))).alias("n_train"),

@@ -96,20 +96,18 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def content_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the paths, sizes and modification times of input tables.
+    """A short digest of the path, size and modification time of every file of the input tables.
 
     Used to recognise an earlier run over the same inputs (step caching).
     """
     import hashlib
 
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for path in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        qualified = fs.makeQualified(hpath)
-        summary = fs.getContentSummary(qualified)
-        status = fs.getFileStatus(qualified)
-        parts.append(f"{qualified.toString()}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+        files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]

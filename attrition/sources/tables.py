@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Files whose offsets are sent to every task; at a few hundred bytes each, some 30 MB.
+BROADCAST_FILES = 100_000
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -20,9 +24,9 @@ def with_file_position(df: DataFrame, name: str = "row_number") -> DataFrame:
 
     Uses Parquet's ``_metadata.row_index``; per-file row counts (one row per file)
     give each file's offset, so no task ever sees more than its own split.
-    The offsets table has one row per file; the planner broadcasts it when it
-    is under the broadcast threshold. ``df`` must come straight from a
-    Parquet scan.
+    The offsets table has one row per file. It is broadcast for up to
+    ``BROADCAST_FILES`` files, so the rows themselves are not shuffled. ``df``
+    must come straight from a Parquet scan.
     """
     located = df.select(
         "*",
@@ -34,6 +38,8 @@ def with_file_position(df: DataFrame, name: str = "row_number") -> DataFrame:
     offsets = files.select(
         "__file", F.coalesce(F.sum("__rows").over(order), F.lit(0)).alias("__offset")
     )
+    if len(df.inputFiles()) <= BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return (
         located.join(offsets, "__file")
         .withColumn(name, F.col("__offset") + F.col("__row_index") + F.lit(1))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators.metrics import roc_auc
-from attrition.operators.model import load_model, score
+from attrition.operators.model import BoostingParams, load_model, score
 from attrition.plans import scoring, training
 from attrition.plans.accounts import clean_set
 from attrition.plans.common import load
@@ -16,6 +16,10 @@ from tests.support import tables
 SF = "sf0.01"
 
 
+# Every call of a training job trains, so tests of the steps around it use a small model.
+FEW_TREES = BoostingParams(n_estimators=5)
+
+
 @pytest.fixture(scope="module")
 def folder():
     return tables(SF)
@@ -33,19 +37,20 @@ def _executed_plan(df) -> str:
 def test_report_row_and_gate(spark, folder, run):
     n_clean = clean_set(spark, folder).count()
     for threshold in (training.DEFAULT_AUC_THRESHOLD, training.CONFIGURED_AUC_THRESHOLD):
-        row = training.churn_training_job(spark, folder, threshold).first()
+        row = training.churn_training_job(spark, folder, threshold, FEW_TREES).first()
+        assert row["run_name"] != run.run_name
         assert row["n_train"] + row["n_test"] == n_clean
         assert row["n_test"] == math.ceil(0.2 * n_clean)
         assert row["approved"] == (row["auc"] > threshold)
         assert row["model_saved"] == row["approved"]
         assert 0.0 <= row["f1"] <= 1.0
     # The configured bar is met at this scale.
-    assert training.churn_training_job(spark, folder, training.CONFIGURED_AUC_THRESHOLD).first()["approved"]
+    assert training.evaluate_and_gate(spark, folder, training.CONFIGURED_AUC_THRESHOLD).first()["approved"]
 
 
 def test_failed_gate_publishes_nothing(spark, folder, run):
     before = training.published_models(spark, run.input_fingerprint)
-    _, _, approved = training.run_training_job(spark, folder, auc_threshold=1.0)
+    _, _, approved = training.run_training_job(spark, folder, 1.0, FEW_TREES)
     assert not approved
     assert training.published_models(spark, run.input_fingerprint) == before
 

@@ -246,7 +246,8 @@ def extract_text(df: DataFrame, page_id: str = "page_id", url: str = "url", html
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     pages = df.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     groups = pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_A_WRAPPER).alias("groups"))
-    dealt = pages.join(groups, "host").withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.col("groups"))
+    dealt = pages.join(groups, "host").withColumn("group", F.concat_ws(" ", part, "host"))
 
     def extract(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("page_id", "ascending"), ("url", "ascending")])
@@ -254,7 +255,7 @@ def extract_text(df: DataFrame, page_id: str = "page_id", url: str = "url", html
         return pa.table({"page_id": rows.column("page_id"), "url": rows.column("url"), "text": pa.array(texts, pa.string())})
 
     kind = df.schema[page_id].dataType.simpleString()
-    found = dealt.groupBy("host", "group").applyInArrow(extract, f"page_id {kind}, url string, text string")
+    found = dealt.groupBy("group").applyInArrow(extract, f"page_id {kind}, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

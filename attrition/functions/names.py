@@ -2,7 +2,8 @@
 
 Category values come from the data, so generated names and literals are
 always quoted: a backtick in a name is doubled, and quotes, backslashes and
-control characters in text are escaped.
+control characters in text are escaped. So are dollar signs, since Spark
+replaces ``${name}`` in SQL text by a setting.
 """
 
 
@@ -15,5 +16,6 @@ def quote_text(value: str) -> str:
     """A string as a Spark SQL literal."""
     escaped = (
         value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\r", "\\r").replace("\t", "\\t")
+        .replace("$", "\\u0024")
     )
     return f"'{escaped}'"

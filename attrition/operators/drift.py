@@ -21,15 +21,10 @@ from attrition.functions.binning import range_bin
 from attrition.functions.divergence import js_divergence
 from attrition.functions.names import quote_id
 
-MAX_FEATURES = 1000
 
-
-def monitored_features(settings: DataFrame) -> list[dict]:
-    """Drift settings on the driver: ``feature, threshold, lo, hi`` per feature (size-checked)."""
-    rows = settings.limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} monitored features")
-    return [r.asDict() for r in rows]
+def monitored_features(settings: DataFrame, columns: Sequence[str]) -> list[dict]:
+    """The settings ``feature, threshold, lo, hi`` of those ``columns`` that have any."""
+    return [r.asDict() for r in settings.where(F.col("feature").isin(list(columns))).dropDuplicates(["feature"]).collect()]
 
 
 def feature_values(df: DataFrame, features: Sequence[dict], keep: Sequence[str] = ()) -> DataFrame:
@@ -110,10 +105,7 @@ def drift_over_windows(hist: DataFrame) -> DataFrame:
 
 def drift_alerts(distances: DataFrame, settings: DataFrame, min_rows: int = 0) -> DataFrame:
     """Windows whose distance is strictly above the feature's threshold."""
-    monitored_features(settings)
-    # One row per monitored feature, at most MAX_FEATURES (checked above): a bounded broadcast.
-    thresholds = F.broadcast(settings.select("feature", "threshold"))
-    out = distances.join(thresholds, "feature").filter(F.col("distance") > F.col("threshold"))
+    out = distances.join(settings.select("feature", "threshold"), "feature").filter(F.col("distance") > F.col("threshold"))
     if min_rows:
         out = out.filter(F.col("n_rows") >= F.lit(min_rows))
     return out.select("window_start", "feature", "distance", "threshold", "n_rows")
@@ -151,36 +143,19 @@ def distance_between(baseline: DataFrame, current: DataFrame, keys: Sequence[str
     )
 
 
-MAX_BASELINE_BINS = 100_000
-
-
 def distance_to_baseline(baseline_hist: DataFrame, current_hist: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Divergence of each ``keys`` group of ``current_hist`` from a fixed baseline histogram.
 
     ``baseline_hist``: ``feature, bin, n`` (one row per feature and bin);
     ``current_hist``: ``keys..., bin, n`` with ``feature`` among the keys.
     Returns ``keys..., n_rows, distance``.
-
-    The baseline is aggregated once and brought to the driver (its size is
-    features times bins, checked), then broadcast with its totals; the
-    current histogram is read once, its group totals being window sums.
     """
-    spark = baseline_hist.sparkSession
-    rows = baseline_hist.select("feature", "bin", "n").limit(MAX_BASELINE_BINS + 1).collect()
-    if len(rows) > MAX_BASELINE_BINS:
-        raise ValueError(f"baseline histogram has more than {MAX_BASELINE_BINS} bins")
-    totals: dict = {}
-    for r in rows:
-        totals[r["feature"]] = totals.get(r["feature"], 0) + r["n"]
-    base = spark.createDataFrame(
-        [(r["feature"], r["bin"], r["n"], totals[r["feature"]]) for r in rows],
-        "feature string, bin int, p long, p_total long",
-    )
-    base_totals = spark.createDataFrame(list(totals.items()), "feature string, p_total long")
+    base = baseline_hist.select("feature", "bin", F.col("n").alias("p"))
+    totals = base.groupBy("feature").agg(F.sum("p").alias("p_total"))
     bins = (
         current_hist.select(*keys, "bin", F.col("n").alias("q"), F.sum("n").over(Window.partitionBy(*keys)).alias("q_total"))
-        .join(F.broadcast(base.select("feature", "bin", "p")), ["feature", "bin"], "left")
-        .join(F.broadcast(base_totals), "feature")
+        .join(base, ["feature", "bin"], "left")
+        .join(totals, "feature")
         .withColumn("p", F.coalesce(F.col("p"), F.lit(0)))
     )
     return js_divergence(bins, keys).select(*keys, F.col("q_total").alias("n_rows"), "distance")

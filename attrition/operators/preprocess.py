@@ -158,7 +158,8 @@ class Preprocessor:
             return f"CASE WHEN {src} IS NULL THEN 1.0D ELSE 0.0D END"
         return f"CASE WHEN CAST({src} AS STRING) = {quote_text(cat['value'])} THEN 1.0D ELSE 0.0D END"
 
-    def _unseen_checks(self) -> list[str]:
+    def _known_sql(self) -> str:
+        """True for rows whose categories are all known; raises for others."""
         checks = []
         for column in self.categorical_columns:
             known = [c for c in self.categories if c["column_name"] == column]
@@ -172,16 +173,12 @@ class Preprocessor:
                 parts.append(f"{src} IS NOT NULL")
             message = f"concat('unseen category in ' , {quote_text(column)}, ': ', coalesce(CAST({src} AS STRING), 'nan'))"
             checks.append(f"WHEN {' OR '.join(parts)} THEN raise_error({message})")
-        return checks
+        return f"CASE {' '.join(checks)} ELSE true END" if checks else "true"
 
-    def feature_sql(self, strict: bool) -> list[str]:
+    def feature_sql(self) -> list[str]:
         """One SQL expression per manifest feature, in manifest order."""
         exprs = [self._numeric_sql(f, m, s) for f, m, s in self.scales]
         exprs += [self._indicator_sql(c) for c in self.categories if not c["dropped"]]
-        if strict and exprs:
-            checks = self._unseen_checks()
-            if checks:
-                exprs[0] = f"CASE {' '.join(checks)} ELSE {exprs[0]} END"
         return exprs
 
     def transform(self, df: DataFrame, strict: bool, keep: Sequence[str] = ()) -> DataFrame:
@@ -190,15 +187,18 @@ class Preprocessor:
         Manifest names can differ only in case (``Partner_Yes`` and
         ``Partner_yes``), which Spark's case-insensitive resolution cannot
         hold as two columns, so wide frames use ``model_column`` names and
-        the manifest maps them to feature names.
+        the manifest maps them to feature names. In strict mode the check is a
+        filter, so it runs whichever of the columns are read.
         """
-        named = [f"{e} AS {model_column(i)}" for i, e in enumerate(self.feature_sql(strict), start=1)]
+        if strict:
+            df = df.where(self._known_sql())
+        named = [f"{e} AS {model_column(i)}" for i, e in enumerate(self.feature_sql(), start=1)]
         return df.selectExpr(*[quote_id(k) for k in keep], *named)
 
     def model_statement(self, strict: bool = False) -> str:
         """A ``SQLTransformer`` statement adding positional feature columns."""
-        named = [f"{e} AS {model_column(i)}" for i, e in enumerate(self.feature_sql(strict), start=1)]
-        return "SELECT *, " + ", ".join(named) + " FROM __THIS__"
+        named = [f"{e} AS {model_column(i)}" for i, e in enumerate(self.feature_sql(), start=1)]
+        return "SELECT *, " + ", ".join(named) + " FROM __THIS__" + (f" WHERE {self._known_sql()}" if strict else "")
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:

@@ -8,26 +8,32 @@ ordered by the MD5 of ``'<seed>:<key>'`` (then the key) and the first
 and the key -- never on partitioning or row order.
 
 A window partitioned by the label alone would rank each class in one task.
-Instead rows are counted per class and 16-bit hash prefix; running counts
-over that small table show which prefix buckets go wholly to test or train,
-and only rows of the one boundary bucket per class are ranked.
+Instead rows are counted per class and hash prefix. Running counts over that
+small table show in which prefix the last test row of each class lies, and only
+the rows of that prefix are ranked. The result is one cut-off per class, and
+each row is assigned by comparing its own hash with it.
+
+Rows can be held back for training (``last_row_of_each_value``), so that an
+encoder fitted on the train split knows every category of the test split.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.functions.hashing import hash_prefix, seeded_md5
+from attrition.functions.hashing import seeded_md5
+from attrition.functions.names import quote_id
 
-PREFIX_BITS = 16
 MAX_CLASSES = 1000
-# Bucket tables up to this many rows (16 classes) are broadcast; larger ones
-# are joined by a shuffle on (label, prefix).
-MAX_BROADCAST_BUCKETS = 16 * 2**PREFIX_BITS
+# Hex digits of the hash by which rows are counted: 65,536 buckets a class.
+PREFIX_DIGITS = 4
+# Sorts after every hash, so rows held back for training come last.
+HELD_MARK = "~"
 
 
 def split_quotas(class_counts: dict, test_size: float) -> dict:
@@ -63,6 +69,44 @@ def class_counts(df: DataFrame, label: str) -> dict:
     return {r[label]: r["count"] for r in counts}
 
 
+def _order(key: str, seed: int) -> Column:
+    return F.concat(seeded_md5(F.col(quote_id(key)), seed), F.col(quote_id(key)).cast("string"))
+
+
+def last_row_of_each_value(df: DataFrame, columns: Sequence[str], key: str = "customerID", seed: int = 42) -> DataFrame:
+    """The ``key`` of one row for each value of each of ``columns``: the last one in the split's order."""
+    cells = [F.struct(F.lit(c).alias("name"), F.col(quote_id(c)).cast("string").alias("value")) for c in columns]
+    rows = df.select(F.col(quote_id(key)).alias("__key"), _order(key, seed).alias("__order"), F.inline(F.array(*cells)))
+    last = rows.groupBy("name", "value").agg(F.max_by("__key", "__order").alias(key))
+    return last.select(quote_id(key)).distinct()
+
+
+def _per_class(label: str, values: dict) -> Column:
+    """The value of the row's class; null for classes that have none."""
+    out = F.lit(None)
+    for k, v in values.items():
+        out = F.when(F.col(label) == F.lit(k), F.lit(v)).otherwise(out)
+    return out
+
+
+def _cut_offs(ordered: DataFrame, label: str, quotas: dict) -> dict:
+    """Per class, the place in the order of its last test row."""
+    running = Window.partitionBy(label).orderBy("__prefix").rowsBetween(Window.unboundedPreceding, 0)
+    quota = _per_class(label, quotas)
+    tagged = ordered.select(label, "__order", F.substring("__order", 1, PREFIX_DIGITS).alias("__prefix"))
+    last = (
+        tagged.groupBy(label, "__prefix")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.sum("n").over(running) - F.col("n"))
+        .where((F.col("before") < quota) & (F.col("before") + F.col("n") >= quota))
+        .collect()  # one row per class
+    )
+    inside = tagged.where(F.col("__prefix") == _per_class(label, {r[label]: r["__prefix"] for r in last}))
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("__order"))
+    rest = _per_class(label, {r[label]: quotas[r[label]] - r["before"] for r in last})
+    return {r[label]: r["__order"] for r in inside.withColumn("rank", rank).where(F.col("rank") == rest).collect()}
+
+
 def stratified_split(
     df: DataFrame,
     label: str = "label",
@@ -70,37 +114,20 @@ def stratified_split(
     test_size: float = 0.2,
     seed: int = 42,
     split_col: str = "split",
-    counts: dict | None = None,
+    held: DataFrame | None = None,
 ) -> DataFrame:
-    """``df`` with a ``split`` column of 'train' or 'test'. ``key`` must be unique."""
-    counts = counts if counts is not None else class_counts(df, label)
-    quotas = split_quotas(counts, test_size)
-    quota = None
-    for k, v in quotas.items():
-        quota = (F.when if quota is None else quota.when)(F.col(label) == F.lit(k), F.lit(v))
-
-    digest = seeded_md5(F.col(key), seed)
-    tagged = df.withColumn("__digest", digest).withColumn("__prefix", hash_prefix(F.col("__digest"), PREFIX_BITS))
-    running = Window.partitionBy(label).orderBy("__prefix").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = (
-        tagged.groupBy(label, "__prefix")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__before", F.sum("__n").over(running) - F.col("__n"))
-        .withColumn("__take", F.least(F.col("__n"), F.greatest(F.lit(0), quota - F.col("__before"))))
-        .select(label, "__prefix", "__n", "__take")
-    )
-    # At most one row per class and prefix: broadcast when that bound is small.
-    if len(quotas) * 2**PREFIX_BITS <= MAX_BROADCAST_BUCKETS:
-        buckets = F.broadcast(buckets)
-    joined = tagged.join(buckets, [label, "__prefix"])
-    whole = joined.filter((F.col("__take") == 0) | (F.col("__take") == F.col("__n"))).withColumn(
-        split_col, F.when(F.col("__take") == F.col("__n"), F.lit("test")).otherwise(F.lit("train"))
-    )
-    rank = Window.partitionBy(label, "__prefix").orderBy("__digest", key)
-    boundary = (
-        joined.filter((F.col("__take") > 0) & (F.col("__take") < F.col("__n")))
-        .withColumn("__rank", F.row_number().over(rank))
-        .withColumn(split_col, F.when(F.col("__rank") <= F.col("__take"), F.lit("test")).otherwise(F.lit("train")))
-        .drop("__rank")
-    )
-    return whole.unionByName(boundary).drop("__digest", "__prefix", "__n", "__take")
+    """``df`` with a ``split`` column of 'train' or 'test'. ``key`` must be unique.
+
+    Rows whose key is in ``held`` go to test only if their class has no other
+    rows left for it. ``df`` is read three times to find the cut-offs, so pass
+    a written table rather than a long plan.
+    """
+    quotas = split_quotas(class_counts(df, label), test_size)
+    order = _order(key, seed)
+    if held is not None:
+        df = df.join(held.select(quote_id(key), F.lit(HELD_MARK).alias("__held")), key, "left")
+        order = F.concat(F.coalesce("__held", F.lit("")), order)
+    ordered = df.withColumn("__order", order)
+    cut = _per_class(label, _cut_offs(ordered, label, quotas))
+    test = F.coalesce(F.col("__order") <= cut, F.lit(False))
+    return ordered.withColumn(split_col, F.when(test, "test").otherwise("train")).drop("__order", "__held")

@@ -18,7 +18,7 @@ MONITORED = ["MonthlyCharges", "tenure"]
 
 def _settings(spark, tables_dir) -> tuple[DataFrame, list[dict]]:
     settings = load(spark, tables_dir, DRIFT_SETTINGS)
-    return settings, ops.monitored_features(settings)
+    return settings, ops.monitored_features(settings, load(spark, tables_dir, REQUEST_LOG).columns)
 
 
 def request_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def drift_vs_training_baseline(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.lit(1)).alias("n")
     )
     dist = ops.distance_to_baseline(_baseline_histogram(spark, tables_dir, features), days, ["day", "feature"])
-    return dist.join(F.broadcast(settings.select("feature", "threshold")), "feature").select(
+    return dist.join(settings.select("feature", "threshold"), "feature").select(
         "day", "feature", "n_rows", "distance", (F.col("distance") > F.col("threshold")).alias("skewed")
     )
 
@@ -80,7 +80,7 @@ def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = ops.feature_values(acc, features).select("feature", "bin")
     serving = request_values(spark, tables_dir).select("feature", "bin")
     dist = ops.distance_between(base, serving, ["feature"])
-    return dist.join(F.broadcast(settings.select("feature", "threshold")), "feature").select(
+    return dist.join(settings.select("feature", "threshold"), "feature").select(
         "feature",
         "n_baseline",
         F.col("n_current").alias("n_serving"),

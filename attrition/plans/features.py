@@ -10,7 +10,7 @@ from attrition.operators import split as split_ops
 from attrition.operators.preprocess import Preprocessor, to_long
 from attrition.operators.roles import DEFAULT_ROLES
 from attrition.operators.scaler import apply_scaler as scale_columns, fit_scaler as fit_scaler_stats, scaler_state
-from attrition.operators.vocabulary import check_vocabulary_size, collect_vocabulary, fit_vocabulary as fit_vocab
+from attrition.operators.vocabulary import collect_vocabulary, fit_vocabulary as fit_vocab
 from attrition.plans.accounts import clean_set
 from attrition.plans.common import DRIFTED, REQUEST_LOG, job_folder, load, write_table
 from attrition.sources.tables import with_file_position
@@ -27,13 +27,18 @@ def _categorical(df: DataFrame) -> list[str]:
     return DEFAULT_ROLES.categorical([c for c in df.columns if c not in (DEFAULT_ROLES.parsed_name, "label", "split")])
 
 
-def split_clean_set(clean: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    return split_ops.stratified_split(clean, "label", DEFAULT_ROLES.id, test_size, seed)
+def split_clean_set(clean: DataFrame, folder: str, test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+    """Split a written clean set; every category keeps a row in train, so both splits encode strictly."""
+    held = split_ops.last_row_of_each_value(clean, _categorical(clean), DEFAULT_ROLES.id, seed)
+    held = write_table(held, f"{folder}/held_for_training")
+    return split_ops.stratified_split(clean, "label", DEFAULT_ROLES.id, test_size, seed, held=held)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact, repeatable stratified train/test assignment of the clean set."""
-    return split_clean_set(clean_set(spark, tables_dir)).select(DEFAULT_ROLES.id, "label", "split")
+    folder = job_folder(spark, "stratified_split")
+    clean = write_table(clean_set(spark, tables_dir), f"{folder}/clean")
+    return split_clean_set(clean, folder).select(DEFAULT_ROLES.id, "label", "split")
 
 
 def class_counts_by_split(assigned: DataFrame) -> DataFrame:
@@ -122,9 +127,7 @@ def unseen_values(df: DataFrame, source: str, vocab: DataFrame, columns: list[st
         .groupBy("column_name", "value", "is_null")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    # Checked to hold at most MAX_CATEGORIES values per column: a bounded broadcast.
-    check_vocabulary_size(vocab)
-    known = F.broadcast(vocab.select("column_name", "value", "is_null"))
+    known = vocab.select("column_name", "value", "is_null")
     return counts.join(known, ["column_name", "value", "is_null"], "left_anti").select(
         F.lit(source).alias("source"), "column_name", "value", "n_rows"
     )
@@ -134,8 +137,7 @@ def unseen_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values of the drifted export and the request log that training never saw."""
     clean = clean_set(spark, tables_dir)
     columns = _categorical(clean)
-    vocab = fit_vocab(clean, columns).persist()
-    vocab.count()
+    vocab = write_table(fit_vocab(clean, columns), f"{job_folder(spark, 'unseen_category_counts')}/vocabulary")
     return unseen_values(load(spark, tables_dir, DRIFTED), DRIFTED, vocab, columns).unionByName(
         unseen_values(load(spark, tables_dir, REQUEST_LOG), REQUEST_LOG, vocab, columns)
     )
@@ -143,7 +145,8 @@ def unseen_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assigned_clean_set(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     """The clean set with its split, written once so later steps read a fixed table."""
-    return write_table(split_clean_set(clean_set(spark, tables_dir)), f"{folder}/assigned")
+    clean = write_table(clean_set(spark, tables_dir), f"{folder}/clean")
+    return write_table(split_clean_set(clean, folder), f"{folder}/assigned")
 
 
 def fit_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,19 +158,16 @@ def fit_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.select("kind", "column_name", "value", "position", "dropped", "mean", "scale")
 
 
-def transform_splits(assigned: DataFrame, pre: Preprocessor, folder: str, strict_test: bool = False) -> dict:
+def transform_splits(assigned: DataFrame, pre: Preprocessor, folder: str) -> dict:
     """Write each split preprocessed with the train-fitted state; returns the written tables.
 
-    Train rows are encoded strictly (their values are the vocabulary). A test
-    value unseen in train fails the job when ``strict_test``; otherwise it
-    encodes as all zeros, like the dropped category, so every test row is
-    kept. Rare dirty variants often occur in test only.
+    The columns are the customer id, the features and the label. A test value
+    unseen in train fails the job.
     """
     out = {}
     for split in ("train", "test"):
-        strict = split == "train" or strict_test
-        wide = pre.transform(assigned.filter(F.col("split") == split), strict=strict, keep=[DEFAULT_ROLES.id, "label"])
-        out[split] = write_table(wide, f"{folder}/{split}")
+        wide = pre.transform(assigned.filter(F.col("split") == split), strict=True, keep=[DEFAULT_ROLES.id, "label"])
+        out[split] = write_table(wide.select(*[c for c in wide.columns if c != "label"], "label"), f"{folder}/{split}")
     return out
 
 

@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the split and preprocessing jobs, used to test them.
 
 The split is reproduced exactly: within each class rows are ordered by the
-MD5 of ``'42:<customerID>'`` and the first ``quota`` rows go to test.
+MD5 of ``'42:<customerID>'`` and the first ``quota`` rows go to test. The last
+row of each category value comes after all others.
 """
 
 from attrition.plans.accounts_sql import CLEAN_SET_CTE, PARSED_TOTAL_CHARGES
@@ -11,6 +12,17 @@ CATEGORICALS = ["SeniorCitizen", "Partner", "Dependents", "PhoneService", "Inter
                 "Contract", "PaperlessBilling", "PaymentMethod", "Region"]
 NUMERIC_SORTED = {"SeniorCitizen"}
 
+
+def _long_values(source: str, keys: str) -> str:
+    parts = [
+        f"SELECT {keys}, '{c}' AS column_name, {i} AS col_order, "
+        f"{f'CAST({c} AS DOUBLE)' if c in NUMERIC_SORTED else 'CAST(NULL AS DOUBLE)'} AS sort_num, "
+        f"CAST({c} AS VARCHAR) AS text FROM {source}"
+        for i, c in enumerate(CATEGORICALS)
+    ]
+    return "\n  UNION ALL ".join(parts)
+
+
 _SPLIT_CTE = f"""{CLEAN_SET_CTE},
 cls AS (SELECT label, count(*) AS n FROM clean GROUP BY label),
 tot AS (SELECT CAST(ceil(sum(n) * 0.2) AS BIGINT) AS n_test FROM cls),
@@ -18,8 +30,13 @@ fl AS (SELECT label, n, CAST(floor(n * 0.2) AS BIGINT) AS base, n * 0.2 - floor(
 rk AS (SELECT *, row_number() OVER (ORDER BY frac DESC, label) AS r FROM fl),
 quota AS (SELECT label, n, base + CASE WHEN r <= (SELECT n_test FROM tot) - (SELECT sum(base) FROM fl)
                                   THEN 1 ELSE 0 END AS q FROM rk),
-ranked AS (SELECT clean.*, row_number() OVER (PARTITION BY label ORDER BY md5('42:' || customerID), customerID) AS pos
-           FROM clean),
+c_long AS ({_long_values('clean', 'customerID')}),
+held AS (SELECT DISTINCT arg_max(customerID, md5('42:' || customerID) || customerID) AS customerID
+         FROM c_long GROUP BY column_name, text),
+marked AS (SELECT clean.*, customerID IN (SELECT customerID FROM held) AS is_held FROM clean),
+ranked AS (SELECT * EXCLUDE (is_held),
+                  row_number() OVER (PARTITION BY label ORDER BY is_held, md5('42:' || customerID), customerID) AS pos
+           FROM marked),
 assigned AS (SELECT ranked.* EXCLUDE (pos), CASE WHEN pos <= q THEN 'test' ELSE 'train' END AS split
              FROM ranked JOIN quota USING (label)),
 train AS (SELECT * FROM assigned WHERE split = 'train')"""
@@ -45,16 +62,6 @@ stats AS (
   FROM s_long GROUP BY feature)"""
 
 
-def _long_values(source: str, keys: str) -> str:
-    parts = [
-        f"SELECT {keys}, '{c}' AS column_name, {i} AS col_order, "
-        f"{f'CAST({c} AS DOUBLE)' if c in NUMERIC_SORTED else 'CAST(NULL AS DOUBLE)'} AS sort_num, "
-        f"CAST({c} AS VARCHAR) AS text FROM {source}"
-        for i, c in enumerate(CATEGORICALS)
-    ]
-    return "\n  UNION ALL ".join(parts)
-
-
 def _vocab(source: str) -> str:
     return f"""v_long AS ({_long_values(source, 'NULL AS k')}),
 v_distinct AS (SELECT DISTINCT column_name, col_order, sort_num, text FROM v_long),

@@ -39,10 +39,9 @@ from attrition.operators.model import (
 )
 from attrition.operators.preprocess import Preprocessor
 from attrition.operators.roles import DEFAULT_ROLES
-from attrition.operators.split import class_counts, stratified_split
 from attrition.plans.accounts import clean_and_quarantine
 from attrition.plans.common import ACCOUNTS, load, write_table
-from attrition.plans.features import TEST_SIZE, SEED, transform_splits
+from attrition.plans.features import TEST_SIZE, SEED, split_clean_set, transform_splits
 from attrition.session import APP_FOLDER, content_fingerprint, list_folders, new_run_name, path_exists, shared_folder
 from attrition.sources.tables import table_path
 
@@ -108,20 +107,17 @@ def record_run(spark: SparkSession, rows: list[tuple], folder_name: str | None =
     return write_table(spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1), f"{_root(spark)}/runs/{folder_name}")
 
 
-def prepare(spark: SparkSession, tables_dir: str, folder: str, test_size: float = TEST_SIZE, seed: int = SEED,
-            strict_test: bool = False) -> tuple[Preprocessor, dict[str, DataFrame]]:
+def prepare(spark: SparkSession, tables_dir: str, folder: str, test_size: float = TEST_SIZE,
+            seed: int = SEED) -> tuple[Preprocessor, dict[str, DataFrame]]:
     """Check, clean, quarantine, split, fit on train only, transform and write both splits."""
     raw = load(spark, tables_dir, ACCOUNTS)
     role_ops.assert_required(role_ops.training_requirements(raw.schema), "training")
     clean, _ = clean_and_quarantine(raw, folder)
-    assigned = write_table(
-        stratified_split(clean, "label", DEFAULT_ROLES.id, test_size, seed, counts=class_counts(clean, "label")),
-        f"{folder}/assigned",
-    )
+    assigned = write_table(split_clean_set(clean, folder, test_size, seed), f"{folder}/assigned")
     pre = Preprocessor.fit(assigned.filter(F.col("split") == "train"))
     write_table(pre.state_frame(spark).coalesce(1), f"{folder}/preprocessor")
     pre.manifest_frame(spark).coalesce(1).write.parquet(f"{folder}/manifest")
-    return pre, transform_splits(assigned, pre, folder, strict_test)
+    return pre, transform_splits(assigned, pre, folder)
 
 
 def split_report(splits: dict[str, DataFrame], pre: Preprocessor, folder: str) -> DataFrame:

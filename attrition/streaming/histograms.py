@@ -61,8 +61,8 @@ def stream_window_histograms(spark: SparkSession, tables_dir: str, folder: str |
 
     A call with the ``folder`` of an earlier one goes on where that one stopped.
     """
-    features = drift_ops.monitored_features(load(spark, tables_dir, DRIFT_SETTINGS))
     stream = table_stream(spark, tables_dir, "request_log")
+    features = drift_ops.monitored_features(load(spark, tables_dir, DRIFT_SETTINGS), stream.columns)
     return run_histograms(stream, features, stream_folders(spark, "stream_histograms", folder))
 
 

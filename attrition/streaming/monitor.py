@@ -19,7 +19,7 @@ from attrition.streaming.histograms import count_batch, stored_histograms
 
 def monitor_batch(batch: DataFrame, batch_id: int, settings: DataFrame, folders: StreamFolders, min_rows: int) -> None:
     """Count a micro-batch of the request log and write the alerts that now hold."""
-    count_batch(batch, batch_id, drift_ops.monitored_features(settings), folders)
+    count_batch(batch, batch_id, drift_ops.monitored_features(settings, batch.columns), folders)
     if read_batches(batch.sparkSession, folders.table("histograms")) is None:
         return
     stored = stored_histograms(batch.sparkSession, folders)

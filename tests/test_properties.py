@@ -114,8 +114,8 @@ def test_drift_over_windows_matches_dense_grid(spark, cells):
         assert math.isclose(got[w][2], distance, rel_tol=1e-9, abs_tol=1e-12)
 
 
-def test_fit_ignores_test_rows(spark):
-    assigned = split_clean_set(clean_set(spark, tables("sf0.01"))).cache()
+def test_fit_ignores_test_rows(spark, tmp_path):
+    assigned = split_clean_set(clean_set(spark, tables("sf0.01")), str(tmp_path)).cache()
     state = Preprocessor.fit(assigned.filter("split = 'train'")).state_rows()
     changed = assigned.withColumn(
         "MonthlyCharges", F.when(F.col("split") == "test", F.lit(1e6)).otherwise(F.col("MonthlyCharges"))

@@ -13,7 +13,7 @@ from attrition.operators import metrics
 from attrition.operators.preprocess import Preprocessor
 from attrition.operators.roles import ColumnRoles
 from attrition.operators.scaler import apply_scaler, fit_scaler, scaler_state
-from attrition.operators.split import stratified_split, split_quotas
+from attrition.operators.split import last_row_of_each_value, split_quotas, stratified_split
 from attrition.operators.vocabulary import collect_vocabulary, fit_vocabulary
 
 
@@ -78,6 +78,23 @@ def test_split_rejects_single_row_class(spark):
         stratified_split(_labelled(spark, {0: 9, 1: 1}))
 
 
+def test_split_holds_a_row_of_each_value_for_training(spark):
+    rows = [(f"k{i}", i % 2, "common" if i % 10 else f"rare{i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "customerID string, label int, kind string")
+    held = last_row_of_each_value(df, ["kind"])
+    assert held.count() == 41
+    out = stratified_split(df, held=held)
+    values = {s: {r["kind"] for r in out.where(F.col("split") == s).collect()} for s in ("train", "test")}
+    assert values["test"] <= values["train"] and len(values["train"]) == 41
+    assert out.where("split = 'test'").groupBy("label").count().where("count = 40").count() == 2
+
+
+def test_split_tests_held_rows_when_a_class_has_no_others(spark):
+    df = _labelled(spark, {0: 10, 1: 10})
+    out = stratified_split(df, test_size=0.5, held=df.select("customerID"))
+    assert out.where("split = 'test'").count() == 10
+
+
 def test_scaler_population_deviation(spark):
     df = spark.createDataFrame([(0.0,), (2.0,), (4.0,), (6.0,)], "x double")
     state = scaler_state(fit_scaler(df, ["x"]))
@@ -115,6 +132,8 @@ def test_one_hot_unseen_value(spark):
     unseen = spark.createDataFrame([("z",)], "x string")
     with pytest.raises(Exception, match="unseen category"):
         enc.transform(unseen, strict=True).collect()
+    with pytest.raises(Exception, match="unseen category"):  # also when no feature is read
+        enc.transform(unseen, strict=True).count()
     row = enc.transform(unseen, strict=False).first()
     assert (row[0], row[1]) == (0.0, 0.0)
 
@@ -129,12 +148,14 @@ def test_one_hot_integers_sort_numerically_and_null_last(spark):
 
 def test_one_hot_keeps_text_exact(spark):
     decomposed = "Su\u0308d"
-    enc = _encoder(spark, [("Ost",), ("Ost ",), ("Süd",), (decomposed,), ("it's",)], "x string")
+    enc = _encoder(spark, [("Ost",), ("Ost ",), ("Süd",), (decomposed,), ("it's",), ("z${spark.app.name}",)], "x string")
     # Code-point order, no trimming or Unicode normalisation; the first value is dropped.
-    assert enc.feature_names == ["x_Ost ", f"x_{decomposed}", "x_Süd", "x_it's"]
-    wide = enc.transform(spark.createDataFrame([("it's",), (decomposed,)], "x string"), strict=True, keep=["x"])
+    assert enc.feature_names == ["x_Ost ", f"x_{decomposed}", "x_Süd", "x_it's", "x_z${spark.app.name}"]
+    wide = enc.transform(spark.createDataFrame([("it's",), (decomposed,), ("z${spark.app.name}",)], "x string"), strict=True, keep=["x"])
     got = {r["x"]: tuple(r[1:]) for r in wide.collect()}
-    assert got == {"it's": (0.0, 0.0, 0.0, 1.0), decomposed: (0.0, 1.0, 0.0, 0.0)}
+    assert got == {
+        "it's": (0.0, 0.0, 0.0, 1.0, 0.0), decomposed: (0.0, 1.0, 0.0, 0.0, 0.0), "z${spark.app.name}": (0.0, 0.0, 0.0, 0.0, 1.0)
+    }
 
 
 METRIC_LABELS = [1, 1, 1, 0, 0, 0, 0, 1]

@@ -49,7 +49,7 @@ def _same(a, b):
 def test_restarts(spark, log_parts, tmp_path):
     source, root, first, second, log = log_parts
     settings = load(spark, source, "drift_settings")
-    features = drift_ops.monitored_features(settings)
+    features = drift_ops.monitored_features(settings, log.columns)
     runs = {
         "volume": StreamFolders(str(tmp_path / "volume")),
         "hist": StreamFolders(str(tmp_path / "hist")),
@@ -92,7 +92,7 @@ def test_restarts(spark, log_parts, tmp_path):
 
 def test_upsert_is_replay_safe(spark, log_parts, tmp_path):
     source, _, _, _, log = log_parts
-    features = drift_ops.monitored_features(load(spark, source, "drift_settings"))
+    features = drift_ops.monitored_features(load(spark, source, "drift_settings"), log.columns)
     table = str(tmp_path / "histograms")
 
     def hist(part):

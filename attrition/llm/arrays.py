@@ -190,7 +190,7 @@ class SpanMemory:
     64-bit hashes. When more than ``most`` are known, the memory starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 500_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
         self._encode, self._most = encode, most
         self._forget()
 

@@ -35,6 +35,9 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
 
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)])
+#: ASCII letters 1, digits 2, signs 3; white space and bytes beyond ASCII 0.
+_KIND = np.array([1 if c.isalpha() else 2 if c.isdigit() else 3 for c in map(chr, range(128))] + [0] * 128, np.uint8)
+_KIND[_WHITE] = 0
 
 FILE_SCHEMA = "part int, run int, doc_ids array<bigint>, lengths array<bigint>, offsets array<int>, words binary"
 
@@ -105,11 +108,13 @@ def unpack(offsets: np.ndarray, words: np.ndarray, total: int) -> np.ndarray:
 
 
 def chunks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where texts can be cut without changing their ids: at their starts, and at lone spaces.
+    """Where texts can be cut without changing their ids: at their starts, at lone spaces, and between kinds of characters.
 
     The split pattern of byte-level BPE begins a new token at a space between
     two characters that are no white space. Characters beyond ASCII whose
-    first byte can begin white space (C2, E1 to E3) count as white here.
+    first byte can begin white space (C2, E1 to E3) count as white here. It
+    also begins one where ASCII letters, digits and signs meet, except after
+    an apostrophe, which can belong to the letters that follow (``'s``).
     """
     white, wide = _WHITE[data], (data >= 0xE1) & (data <= 0xE3)
     after = white | wide | (data == 0xC2)
@@ -118,6 +123,8 @@ def chunks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     before[2:] |= wide[:-2]
     cut = np.zeros(len(data), bool)
     cut[1:-1] = (data[1:-1] == 0x20) & ~before[:-2] & ~after[2:]
+    kind = _KIND[data]
+    cut[1:] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & (data[:-1] != 0x27)
     cut[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     return np.flatnonzero(cut)
 

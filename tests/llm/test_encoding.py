@@ -1,6 +1,7 @@
 """Token files, piece ids and chat formatting: exact round trips and comparison with the libraries."""
 
 import os
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ def test_chunked_ids_equal_the_tokenizer(spark):
 
     tokenizer = Tokenizer.from_file(BPE)
     tokenizer.encode_special_tokens = True
-    rows = texts(spark)
+    # Made-up texts in which letters, digits, signs and white space meet in every way.
+    rows = texts(spark) + ["".join(p) for p in product(["'", "s", "re", "7", ",", "é", " ", "\x1c"], repeat=4)]
     ids, counts = token_files.encode_texts(pa.array(rows), BPE)
     for text, own in zip(rows, np.split(ids, np.cumsum(counts)[:-1])):
         assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids

@@ -14,4 +14,4 @@ Layout:
 * ``streaming`` -- Structured Streaming jobs over the request log.
 """
 
-__version__ = "0.1.2"
+__version__ = "0.1.3"

@@ -115,6 +115,38 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score") -> Data
     )
 
 
+def in_equal_groups(ranged: DataFrame, order: Sequence[str], groups: int, part: str = "part") -> DataFrame:
+    """Number the rows' groups from 1: consecutive in ``order``, sizes at most one apart, larger ones first.
+
+    ``ranged`` is a written table whose ``part`` numbers consecutive ranges of
+    the order, so that each task ranks one range only.
+    """
+    sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))  # one row per range
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(part, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    small, larger = divmod(ranged.count(), groups)
+    rank = F.col("__before") + F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    in_larger = larger * (small + 1)
+    group = F.when(F.col("__rank") <= in_larger, F.ceil(F.col("__rank") / (small + 1))).otherwise(
+        larger + F.ceil((F.col("__rank") - in_larger) / max(small, 1))
+    )
+    ranked = ranged.join(sizes, part).withColumn("__rank", rank)
+    return ranked.withColumn("group", group.cast("int")).drop("__before", "__rank", part)
+
+
+def calibration(grouped: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
+    """Predicted probability and observed rate of label 1 per ``group``."""
+    churners = F.count_if(F.col(label) == 1)
+    return grouped.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        churners.alias("n_churn"),
+        F.min(score).alias("min_probability"),
+        F.max(score).alias("max_probability"),
+        F.avg(score).alias("mean_probability"),
+        (churners / F.count(F.lit(1))).alias("churn_rate"),
+    )
+
+
 def quality_gate(auc: F.Column, threshold: F.Column) -> F.Column:
     """Approved exactly when AUC is strictly above the threshold; NULL AUC never is."""
     return F.coalesce(auc > threshold, F.lit(False))

@@ -90,6 +90,17 @@ def tree_summary(spark: SparkSession, model: GBTClassificationModel) -> DataFram
     return spark.createDataFrame(rows, schema)
 
 
+def feature_importance(spark: SparkSession, run_name: str, pre: Preprocessor, model: GBTClassificationModel) -> DataFrame:
+    """Each feature's share of the trees' error reduction, ranked from 1; ties by position."""
+    shares = model.featureImportances.toArray().tolist()
+    named = [(position, name, shares[position - 1]) for position, name, _, _ in pre.manifest()]
+    ranked = sorted(named, key=lambda f: (-f[2], f[0]))
+    return spark.createDataFrame(
+        [(run_name, *f, rank) for rank, f in enumerate(ranked, start=1)],
+        "run_name string, position int, feature string, importance double, importance_rank int",
+    )
+
+
 def scoring_pipeline(pre: Preprocessor, model: GBTClassificationModel, strict: bool = False) -> PipelineModel:
     """Raw export rows in, ``probability`` and ``prediction`` out."""
     return PipelineModel(

@@ -9,7 +9,7 @@ instead of retraining, as a pipeline with step caching would.
 Folders below the shared folder:
 
 * ``training/<fingerprint>/<run_name>/`` -- splits, quarantine, preprocessor,
-  candidate model and the run report (written last, marking completion).
+  candidate model, feature importance, calibration and the run report (written last, marking completion).
 * ``published/<input fingerprint>/<run_name>/`` -- models that passed the gate.
 * ``runs/<run_name>/`` -- the run table, one folder per run.
 """
@@ -31,6 +31,7 @@ from attrition.operators import roles as role_ops
 from attrition.operators.model import (
     BoostingParams,
     churn_probability,
+    feature_importance as feature_shares,
     load_model,
     save_model,
     scoring_pipeline,
@@ -171,6 +172,15 @@ def evaluate(scored: DataFrame, threshold: float = 0.5) -> dict[str, float]:
     }
 
 
+def calibration_report(scores: DataFrame, folder: str) -> DataFrame:
+    """Write how well the probabilities of ten equal groups of customers match their churn rates."""
+    order = ["probability", DEFAULT_ROLES.id]
+    ranged = scores.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    grouped = metric_ops.in_equal_groups(write_table(ranged, f"{folder}/ranged_scores"), order, 10)
+    report = metric_ops.calibration(grouped).withColumnRenamed("group", "decile")
+    return write_table(report.coalesce(1), f"{folder}/calibration")
+
+
 def completed_run(spark: SparkSession, tables_dir: str, params: BoostingParams = BoostingParams(),
                   test_size: float = TEST_SIZE, seed: int = SEED, reuse: bool = True) -> TrainingRun:
     """The latest completed training run over these inputs, training one if there is none."""
@@ -195,8 +205,11 @@ def new_run(spark: SparkSession, tables_dir: str, params: BoostingParams = Boost
     model = fit_trees(spark.read.parquet(run.train_path), len(pre.feature_names), params)
     pipeline = scoring_pipeline(pre, model)
     save_model(spark, pipeline, pre, run.model_path)
-    metrics = evaluate(held_out_scores(run, spark, pipeline))
+    scores = held_out_scores(run, spark, pipeline)
+    metrics = evaluate(scores)
     record_run(spark, run_rows(run_name, params, metrics))
+    feature_shares(spark, run_name, pre, model).coalesce(1).write.parquet(f"{run.folder}/importance")
+    calibration_report(scores, run.folder)
     split_report(splits, pre, run.folder).coalesce(1).write.parquet(run.report_path)
     return run, pipeline
 
@@ -289,6 +302,16 @@ def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree_summary(spark, pipeline.stages[-1])
 
 
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature contributes to the trained model, as stored with its run."""
+    return spark.read.parquet(f"{completed_run(spark, tables_dir).folder}/importance")
+
+
+def calibration_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted probability against observed churn rate per tenth of the test customers, as stored with the run."""
+    return spark.read.parquet(f"{completed_run(spark, tables_dir).folder}/calibration")
+
+
 def predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of every test row from the trained model."""
     return held_out_scores(completed_run(spark, tables_dir), spark)
@@ -297,5 +320,5 @@ def predict_proba(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The jobs of this module, each a function of (spark, tables_dir).
 JOBS = (
     "prepare_training_splits", "train_churn_model", "evaluate_and_gate", "churn_training_job",
-    "configured_training_job", "train_gbt", "predict_proba",
+    "configured_training_job", "train_gbt", "predict_proba", "feature_importance", "calibration_by_decile",
 )

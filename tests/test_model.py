@@ -79,6 +79,32 @@ def test_held_out_auc(spark, folder, run):
     assert roc_auc(proba, "label", "probability").first()["auc"] > 0.70
 
 
+def test_feature_importance(spark, folder, run):
+    rows = sorted(training.feature_importance(spark, folder).collect(), key=lambda r: r["position"])
+    assert [r["feature"] for r in rows[:3]] == ["tenure", "MonthlyCharges", "TotalCharges"]
+    assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    assert {r["run_name"] for r in rows} == {run.run_name}
+    assert math.isclose(sum(r["importance"] for r in rows), 1.0) and min(r["importance"] for r in rows) >= 0
+    ranked = sorted(rows, key=lambda r: (-r["importance"], r["position"]))
+    assert [r["importance_rank"] for r in ranked] == list(range(1, len(rows) + 1))
+
+
+def test_calibration_equals_sorted_slices(spark, folder, run):
+    scored = sorted((r["probability"], r["customerID"], r["label"]) for r in training.predict_proba(spark, folder).collect())
+    report = sorted(training.calibration_by_decile(spark, folder).collect())
+    small, larger = divmod(len(scored), 10)
+    at = 0
+    for i, row in enumerate(report):
+        part = scored[at : at + small + (i < larger)]
+        at += len(part)
+        churned = sum(r[2] for r in part)
+        assert (row["decile"], row["n_rows"], row["n_churn"]) == (i + 1, len(part), churned)
+        assert (row["min_probability"], row["max_probability"]) == (part[0][0], part[-1][0])
+        assert math.isclose(row["mean_probability"], sum(r[0] for r in part) / len(part))
+        assert math.isclose(row["churn_rate"], churned / len(part))
+    assert at == len(scored)
+
+
 def test_model_roundtrip_is_exact(spark, folder, run):
     row = scoring.model_roundtrip(spark, folder).first()
     assert row["n_rows"] == load(spark, folder, "accounts_drifted").count()

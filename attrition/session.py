@@ -47,18 +47,11 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder from ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required. A local-mode session (one machine
-    holds the driver and every executor) that leaves it unset gets a fresh
-    folder of its own, which is then set as the session's checkpoint folder.
+    The setting is required; a checkpoint folder set on the session itself also counts.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="attrition-"))
-        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

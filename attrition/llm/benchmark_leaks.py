@@ -1,16 +1,16 @@
 """Benchmark items that leaked into training text.
 
-Every run of ``SEED_WORDS`` words of an item could point to a copy of it, but
-common phrases point everywhere. So the runs are counted over the whole corpus
-first, and only the rarer half of each item's runs that occur become seeds. Where a text
-holds a seed, the item is aligned with the words around it (Smith and
-Waterman, 1981), which also scores copies with changed, added or missing words.
+Every pair of neighbouring words of an item is a seed that could point to a copy
+of it, but common phrases point everywhere. A copy with few enough edits keeps
+many of the item's pairs, at nearly the same distance from where the item would
+begin. So the item is aligned with the words of a text (Smith and Waterman,
+1981) only where so many of its seeds lie together that the alignment can reach
+the score asked for. The alignment also scores copies with changed, added or
+missing words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +22,13 @@ from attrition.plans.common import write_table
 from attrition.session import run_folder
 from attrition.sources.tables import read_table
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+#: Shorter items are only found word for word, and those of fewer than three words only as a whole text.
+LEAST_EDITED = 4
 #: What a changed, added or missing word costs; a word in common counts 1.
 PENALTY = 0.5
+#: Places of seeds that are looked at together; a text with more is taken whole.
+MOST_PLACES = 2_000_000
 #: Text of benchmark items that is sent to the tasks at once. A larger benchmark is searched for in several blocks.
 BLOCK_BYTES = 16_000_000
 
@@ -51,38 +55,15 @@ class Items:
     def __init__(self, texts: pa.Array):
         words = _words(texts)
         self.words = [words.hashes[a:b] for a, b in zip(words.limits[:-1], words.limits[1:])]
+        self.size = np.diff(words.limits)
         runs, limits = words.shingles(SEED_WORDS)
-        item = np.repeat(np.arange(len(texts)), np.diff(limits))
-        self._use(runs, item, np.arange(len(runs)) - limits[item])
-
-    def _use(self, runs: np.ndarray, item: np.ndarray, at: np.ndarray) -> None:
-        """Seed i stands in ``item`` and ``at`` from ``first[i]`` on, ``count[i]`` times."""
         order = np.argsort(runs, kind="stable")
-        self.item, self.at, self.runs = item[order], at[order], runs[order]
-        keys, self.first, self.count = np.unique(self.runs, return_index=True, return_counts=True)
+        self.item = np.repeat(np.arange(len(texts)), np.diff(limits))[order]
+        self.at = order - limits[self.item]
+        #: Seed i stands in ``item`` and ``at`` from ``first[i]`` on, ``count[i]`` times.
+        keys, self.first, self.count = np.unique(runs[order], return_index=True, return_counts=True)
         self.seeds = KeyTable(keys)
 
-    def keep_rare(self, texts_with: np.ndarray) -> None:
-        """Keep the rarer half of each item's seeds that occur at all, given how many texts hold each one; ties stay."""
-        often = np.repeat(texts_with, self.count)
-        self._use(self.runs[often > 0], self.item[often > 0], self.at[often > 0])
-        often = often[often > 0]
-        order = np.lexsort((often, self.item))
-        first = np.searchsorted(self.item[order], np.arange(len(self.words)))
-        size = np.bincount(self.item, minlength=len(self.words))
-        middle = order[np.minimum(first + (size - 1) // 2, len(order) - 1)] if len(order) else first
-        kept = often <= often[middle][self.item] if len(order) else np.zeros(0, bool)
-        self._use(self.runs[kept], self.item[kept], self.at[kept])
-
-    def texts_with(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The seeds that occur, and in how many texts each does."""
-        runs, limits = _words(texts).shingles(SEED_WORDS)
-        seed = self.seeds.find(runs)
-        hit = np.flatnonzero(seed >= 0)
-        row = np.searchsorted(limits, hit, "right") - 1
-        once = np.unique(row * (len(self.first) + 1) + seed[hit])
-        return np.unique(once % (len(self.first) + 1), return_counts=True)
-
     def found(self, texts: pa.Array, least: float) -> list[list[tuple[int, float]]]:
         """For each text the items that align with a part of it, with their scores."""
         out: list[list[tuple[int, float]]] = [[] for _ in range(len(texts))]
@@ -92,27 +73,51 @@ class Items:
         hit = np.flatnonzero(seed >= 0)
         if not len(hit):
             return out
-        places = ranges(self.first[seed[hit]], self.count[seed[hit]])
-        hit = np.repeat(hit, self.count[seed[hit]])
-        row, item = np.searchsorted(limits, hit, "right") - 1, self.item[places]
-        start = hit - limits[row] - self.at[places]  # where the item would begin in the text
+        row, seed = np.searchsorted(limits, hit, "right") - 1, seed[hit]
+        part = (np.cumsum(self.count[seed]) // MOST_PLACES)[np.searchsorted(row, row)]  # that of the text's first hit
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=part[-1] + 1))
+        for a, b in zip(edges[:-1], edges[1:]):
+            for r, i, score in self._aligned(words, row[a:b], hit[a:b] - limits[row[a:b]], seed[a:b], least):
+                out[r].append((i, score))
+        return out
+
+    def _aligned(self, words: Words, row: np.ndarray, place: np.ndarray, seed: np.ndarray, least: float) -> list[tuple[int, int, float]]:
+        """Texts, items and scores, given the seeds at these places of the texts.
+
+        With m words in common and e edits, an alignment scores m - e / 2. It has at most e + 1 unbroken stretches,
+        so at least m - e - 1 pairs. A score of ``least`` times the item's n words thus takes at least
+        (2 * least - 1) * n - 1 pairs and at most 2 * (1 - least) * n edits, which bound how far the pairs shift.
+        """
+        count = self.count[seed]
+        places = ranges(self.first[seed], count)
+        row, item = np.repeat(row, count), self.item[places]
+        start = np.repeat(place, count) - self.at[places]  # where the item would begin in the text
+        whole = (self.size[item] > 2) | (self.size[item] == np.diff(words.limits)[row])
+        row, item, start = row[whole], item[whole], start[whole]
         order = np.lexsort((start, item, row))
         row, item, start = row[order], item[order], start[order]
-        size = np.array([len(w) for w in self.words])[item]
+        asked = np.where(self.size < LEAST_EDITED, 1.0, least)
+        shift = np.ceil(2 * (1 - asked) * self.size).astype(np.int64)
+        pairs = np.maximum(np.ceil((2 * asked - 1) * self.size - 1 - 1e-9), 1).astype(np.int64)
+        last = np.arange(len(row)) + pairs[item] - 1
+        first = np.flatnonzero(last < len(row))
+        last = last[first]
+        near = (row[last] == row[first]) & (item[last] == item[first]) & (start[last] - start[first] <= shift[item[first]])
+        cover = np.bincount(first[near], minlength=len(row) + 1) - np.bincount(last[near] + 1, minlength=len(row) + 1)
+        dense = np.cumsum(cover)[:-1] > 0
+        row, item, start = row[dense], item[dense], start[dense]
         apart = np.ones(len(row) + 1, bool)
-        apart[1:-1] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > 2 * size[1:])
+        apart[1:-1] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > shift[item[1:]])
         edges = np.flatnonzero(apart)
         best: dict[tuple[int, int], float] = {}
         for a, b in zip(edges[:-1], edges[1:]):
-            r, i, n = int(row[a]), int(item[a]), int(size[a])
-            begin = max(int(start[a]) - n, 0) + words.limits[r]
-            end = min(int(start[b - 1]) + 2 * n + words.limits[r], words.limits[r + 1])
+            r, i = int(row[a]), int(item[a])
+            begin = max(int(start[a] - shift[i]), 0) + words.limits[r]
+            end = min(int(start[b - 1] + self.size[i] + shift[i]) + words.limits[r], words.limits[r + 1])
             score = align(self.words[i], words.hashes[begin:end])
-            if score >= least:
+            if score >= asked[i]:
                 best[r, i] = max(score, best.get((r, i), 0.0))
-        for (r, i), score in sorted(best.items()):
-            out[r].append((i, score))
-        return out
+        return [(r, i, score) for (r, i), score in sorted(best.items())]
 
 
 def add_leaks(
@@ -123,9 +128,11 @@ def add_leaks(
     A score is the alignment's share of a perfect one, and at least ``least``:
     about one word in four may differ. Case and punctuation do not count. A
     null or empty text and one without a copy have an empty array; null and
-    wordless items are never found. An item of fewer than ``SEED_WORDS`` words
-    is only found as a whole text. Items with equal texts are all reported. A
-    column named ``leaks`` is replaced; rows and other columns stay as they are.
+    wordless items are never found. An item of three words is only found word for
+    word, and a shorter one only as a whole text. A copy has two neighbouring
+    words in common with its item; from six words on, 0.6 cannot be reached
+    without. Items with equal texts are all reported. A column named ``leaks`` is
+    replaced; rows and other columns stay as they are.
     """
     spark = df.sparkSession
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).where("text is not null")
@@ -141,23 +148,7 @@ def add_leaks(
         if not chosen.num_rows:
             continue
         ids = chosen.column("item_id").combine_chunks()
-        known = Items(chosen.column("text").combine_chunks())
-        candidates = spark.sparkContext.broadcast(known)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                total = np.zeros(len(candidates.value.first), np.int64)
-                for rows in slices(batch, "text"):
-                    seeds, n = candidates.value.texts_with(rows.column("text"))
-                    total[seeds] += n
-                seeds = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(total[seeds])], ["seed", "n"])
-
-        counted = df.select(F.col(text).alias("text")).mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-        texts_with = np.zeros(len(known.first), np.int64)
-        texts_with[counted.column("seed").to_numpy()] = counted.column("n").to_numpy()
-        known.keep_rare(texts_with)
-        shared = spark.sparkContext.broadcast(known)
+        shared = spark.sparkContext.broadcast(Items(chosen.column("text").combine_chunks()))
 
         @F.arrow_udf(schema)
         def search(column: pa.Array) -> pa.Array:

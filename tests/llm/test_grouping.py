@@ -100,3 +100,20 @@ def test_edited_benchmark_copies_are_found_and_clean_texts_are_not(spark):
     found = add_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, leak.item_id) for r in found for leak in r.leaks} == {(i, i) for i in range(20)}
     assert len(found) == len(texts)
+
+
+def test_an_edited_copy_is_found_beside_exact_ones(spark):
+    item, filler = prose(40), lambda: " ".join(prose(200))
+    every_fifth = " ".join("other" if k % 5 == 4 else w for k, w in enumerate(item))
+    with_added = " ".join(w + " added" * (k % 2) for k, w in enumerate(item))  # never three of its words in a row
+    texts = [f"{filler()} {copy} {filler()}" for copy in (" ".join(item), " ".join(item), every_fifth, with_added, " ".join(item[:20]))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = add_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: [leak.item_id for leak in r.leaks] for r in found} == {0: [7], 1: [7], 2: [7], 3: [7], 4: []}
+
+
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame(list(enumerate(["one", "one two", "one two three", "one two three four"])), "item_id long, text string")
+    texts = ["One", "one, two", "so one two", "so one two three", "one two", "one two or four", "one three"]
+    found = add_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert {r.doc_id: [leak.item_id for leak in r.leaks] for r in found} == {0: [0], 1: [1], 2: [], 3: [2, 3], 4: [1], 5: [3], 6: []}

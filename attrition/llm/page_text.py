@@ -3,11 +3,10 @@
 Pages of one host share a template. Each page becomes a tree of its elements
 in which equal siblings count once (all paragraphs of an article are one
 node). The trees of a host's pages are aligned by simple tree matching (Yang,
-1991) and joined into a wrapper. Nodes with the same text on every page belong
-to the template; the others are slots. The element that encloses most of the
-slots' text is where the host keeps its articles, and its blocks are the main
-text. Menus, adverts and the like often vary too, so elements that are marked
-as such are never part of it.
+1991) and joined into a wrapper. What a node says on every page belongs to the
+template; the rest is content. A page's main text is what the innermost
+container around all of its content says. Menus, adverts and the like often vary
+too, so elements that are marked as such are left out.
 """
 
 from __future__ import annotations
@@ -38,10 +37,10 @@ LISTS = frozenset("ul ol dl table select".split())
 CONTAINERS = frozenset("html body div main article section center table tbody tr td".split())
 #: Elements that are never part of the main text.
 ASIDE = frozenset(
-    "head nav footer aside form script style noscript template iframe object button select textarea svg dialog menu".split()
+    "head title nav footer aside script style noscript template iframe object button select textarea svg dialog menu".split()
 )
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
-#: First words of class names and ids that mark such parts.
+#: First words of class names and ids that mark such parts. So do forms.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adsense sponsor sponsored promo banner menu nav navbar navigation sidebar footer header "
     "masthead breadcrumb breadcrumbs pagination pager cookie cookies consent gdpr notice popup modal overlay newsletter "
@@ -52,35 +51,47 @@ ASIDE_NAMES = frozenset(
 class Node:
     """An element of a page or wrapper. Siblings with one label share a node, but for the first containers."""
 
-    __slots__ = ("label", "tag", "aside", "parent", "children", "said", "chars", "texts", "pages")
+    __slots__ = ("label", "tag", "aside", "named", "parent", "children", "said", "always", "subjects")
 
-    def __init__(self, label: str, tag: str, aside: bool, parent: Node | None):
-        self.label, self.tag, self.aside, self.parent = label, tag, aside, parent
+    def __init__(self, label: str, tag: str, aside: bool, named: bool, parent: Node | None):
+        self.label, self.tag, self.aside, self.named, self.parent = label, tag, aside, named, parent
         self.children: list[Node] = []
         self.said: list[str] = []  # of a page's node: its own blocks
-        self.chars, self.texts, self.pages = 0, set(), 0  # of a wrapper's node: over all its pages
+        self.always: set[str] | None = None  # of a wrapper's node: the blocks that all its pages have there
+        self.subjects: set[str] = set()  # and what these pages are about
 
-    def child(self, label: str, tag: str, aside: bool) -> Node:
+    def child(self, label: str, tag: str, aside: bool, named: bool) -> Node:
         if tag not in CONTAINERS or len(self.children) >= MOST_CONTAINERS:
             for known in self.children:
-                if known.label == label and known.aside == aside:
+                if known.label == label and known.aside == aside and known.named == named:
                     return known
-        self.children.append(Node(label, tag, aside, self))
+        self.children.append(Node(label, tag, aside, named, self))
         return self.children[-1]
 
+    def path(self) -> list[Node]:
+        """The nodes from the root to this one."""
+        out, at = [], self
+        while at is not None:
+            out.append(at)
+            at = at.parent
+        return out[::-1]
+
 
 class Page(HTMLParser):
     """Reads a page into a tree of nodes and a list of text blocks with their nodes."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", False, None)
+        self.root = Node("", "", False, False, None)
         self.blocks: list[tuple[Node, str]] = []
+        self._headings: list[str] = []
         self._open = [("", self.root)]
         self._words: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
+        #: Copies of one article have the same headings; a page without any stands for itself.
+        self.subject = "\n".join(self._headings) or html
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i)
@@ -92,6 +103,8 @@ class Page(HTMLParser):
             node = self._open[-1][1]
             node.said.append(text)
             self.blocks.append((node, text))
+            if self._open[-1][0] in ("title", "h1"):
+                self._headings.append(text)
 
     def _close(self, tags: tuple[str, ...], limits: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of these tags, and all inside it, unless a limit is open in between."""
@@ -117,14 +130,14 @@ class Page(HTMLParser):
         above = self._open[-1][1]
         known = dict(attrs)
         names = [n for key in ("class", "id") for n in (known.get(key) or "").lower().split()]
-        aside = above.aside or tag in ASIDE or "hidden" in known
+        aside, named = above.aside or tag in ASIDE or "hidden" in known, tag == "form"
         if tag not in ("html", "body", "main", "article"):
             aside = aside or (known.get("role") or "").lower() in ASIDE_ROLES
-            aside = aside or any(n.replace("_", "-").split("-")[0] in ASIDE_NAMES for n in names)
+            named = named or any(n.replace("_", "-").split("-")[0] in ASIDE_NAMES for n in names)
             if tag == "header":  # an article's own header holds its title
                 aside = aside or not any(t in ("article", "main") for t, _ in self._open)
-        deep = len(self._open) > MOST_LEVELS and aside == above.aside
-        self._open.append((tag, above if deep else above.child(" ".join([tag, *names[:1]]), tag, aside)))
+        deep = len(self._open) > MOST_LEVELS and aside == above.aside and named <= above.named
+        self._open.append((tag, above if deep else above.child(" ".join([tag, *names[:1]]), tag, aside, named)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in VOID:
@@ -142,7 +155,7 @@ def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         row = [(0, None)]
         for j, y in enumerate(b.children):
             best = max(rows[-1][j + 1], row[j], key=lambda c: c[0])
-            if x.label == y.label:
+            if x.label == y.label and x.named == y.named:
                 size, pairs = match(x, y)
                 if rows[-1][j][0] + size > best[0]:
                     best = (rows[-1][j][0] + size, (rows[-1][j], pairs))
@@ -160,7 +173,7 @@ class Wrapper:
     """The joined tree of several pages."""
 
     def __init__(self) -> None:
-        self.root = Node("", "", False, None)
+        self.root = Node("", "", False, False, None)
 
     def add(self, page: Page) -> dict[int, Node]:
         """Align a page; returns the wrapper's node for each of its nodes (by identity)."""
@@ -172,64 +185,37 @@ class Wrapper:
             before = -1
             for child in node.children:
                 if id(child) not in place:  # new to the wrapper: put it after its neighbour
-                    new = Node(child.label, child.tag, child.aside, own)
+                    new = Node(child.label, child.tag, child.aside, child.named, own)
                     own.children.insert(before + 1, new)
                     place[id(child)] = new
                 before = own.children.index(place[id(child)])
             waiting += node.children
-            text = "\n".join(node.said)
-            own.pages += 1
-            own.chars += len(text)
-            if len(own.texts) < 2:
-                own.texts.add(text)
+            own.always = set(node.said) if own.always is None else own.always.intersection(node.said)
+            own.subjects.add(page.subject)
         return place
 
-    def article(self, of: set[int] | None = None) -> Node:
-        """The innermost container with more than half of the slots' text, among the nodes ``of`` one page if given."""
-
-        def weigh(slots_only: bool) -> dict[int, int]:
-            weight: dict[int, int] = {}
-            waiting, order = [self.root], []
-            while waiting:
-                node = waiting.pop()
-                order.append(node)
-                waiting += node.children
-            for node in reversed(order):
-                own = not node.aside and (of is None or id(node) in of)
-                own = own and (not slots_only or len(node.texts) > 1 or node.pages == 1)
-                weight[id(node)] = node.chars * own + sum(weight[id(c)] for c in node.children)
-            return weight
-
-        weight = weigh(True)
-        if not weight[id(self.root)]:
-            weight = weigh(False)
-        at = self.root
-        while inner := [c for c in at.children if c.tag in CONTAINERS and 2 * weight[id(c)] > weight[id(at)]]:
-            at = inner[0]
-        return at
-
 
 def main_texts(pages: list[str | None]) -> list[str]:
     """The main text of each page, given pages of one host."""
-    read = [Page(html or "") for html in pages]
+    read = {html: Page(html) for html in dict.fromkeys(html or "" for html in pages)}
     wrapper = Wrapper()
-    places = [wrapper.add(page) for page in read]
-    shared = wrapper.article()
+    places = [wrapper.add(page) for page in read.values()]
+    blocks = [[(place[id(n)], text) for n, text in page.blocks if not n.aside] for page, place in zip(read.values(), places)]
+
+    def is_template(node: Node, text: str) -> bool:
+        return text in node.always and len(node.subjects) >= 2
 
-    def within(node: Node | None, top: Node) -> bool:
-        while node is not None and node is not top:
-            node = node.parent
-        return node is top
+    paths = {node: node.path() for page in blocks for node, _ in page}
+    marked = {node for node, path in paths.items() if any(n.named for n in path)}
 
-    out = []
-    for page, place in zip(read, places):
-        blocks = [(place[id(node)], text) for node, text in page.blocks if not node.aside]
-        kept = [text for node, text in blocks if within(node, shared)]
-        if blocks and not kept:  # a page of another layout
-            own = wrapper.article({id(node) for node in place.values()})
-            kept = [text for node, text in blocks if within(node, own)]
-        out.append("\n".join(kept))
-    return out
+    out = {}
+    for html, page in zip(read, blocks):
+        page = [(node, text) for node, text in page if node not in marked]
+        around = [paths[node] for node in {node for node, text in page if not is_template(node, text)}] or [[wrapper.root]]
+        shared = [level[0] for level in zip(*around) if len(set(level)) == 1]
+        top = next((node for node in reversed(shared) if node.tag in CONTAINERS), wrapper.root)
+        out[html] = "\n".join(text for node, text in page if top in paths[node])
+    return [out[html or ""] for html in pages]
 
 
 def extract_text(df: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -245,9 +231,9 @@ def extract_text(df: DataFrame, page_id: str = "page_id", url: str = "url", html
     """
     host = F.coalesce(F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     pages = df.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    groups = pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_A_WRAPPER).alias("groups"))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.col("groups"))
-    dealt = pages.join(groups, "host").withColumn("group", F.concat_ws(" ", part, "host"))
+    groups = pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / PAGES_A_WRAPPER).alias("groups")).where("groups > 1")
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
+    dealt = pages.join(F.broadcast(groups), "host", "left").withColumn("group", F.concat_ws(" ", part, "host"))
 
     def extract(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("page_id", "ascending"), ("url", "ascending")])

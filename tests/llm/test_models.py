@@ -51,6 +51,15 @@ def test_main_text_without_marked_article():
     assert rest == ["", "", "plain <![x] text"]
 
 
+def test_main_text_has_all_parts_of_an_article():
+    # Made-up pages of one site.
+    parts = "<body><article><h1>Title {0}</h1><p>Lead {0}</p><div>{1}</div></article></body>"
+    assert main_texts([parts.format(k, f"body {k} " * 50) for k in range(5)])[3].startswith("Title 3\nLead 3\nbody 3 body")
+    sections = "<body><article>{}</article></body>"
+    pages = [sections.format("".join(f"<section><p>part {j} of {k}</p></section>" for j in range(1 + 3 * (k == 0)))) for k in range(9)]
+    assert main_texts(pages)[:2] == ["part 0 of 0\npart 1 of 0\npart 2 of 0\npart 3 of 0", "part 0 of 1"]
+
+
 def test_pipeline_keeps_rows_and_columns_of_documents(spark):
     documents = spark.read.parquet(f"{tables('sf0.001')}/documents.parquet")
     kept = corpus_pipeline.run(spark, tables("sf0.001"))

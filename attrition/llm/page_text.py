@@ -5,12 +5,15 @@ in which equal siblings count once (all paragraphs of an article are one
 node). The trees of a host's pages are aligned by simple tree matching (Yang,
 1991) and joined into a wrapper. What a node says on every page belongs to the
 template; the rest is content. A page's main text is what the innermost
-container around all of its content says. Menus, adverts and the like often vary
-too, so elements that are marked as such are left out.
+container around all of its content says, without the template's blocks.
+Menus, adverts and the like often vary too, so elements that are marked as such
+are left out. A class name or id can mislead, though: it does not count on an
+element that holds most of the host's content.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,6 +25,9 @@ from attrition.sources.tables import read_table
 #: Pages of one host that are aligned with each other; larger hosts have several wrappers.
 PAGES_A_WRAPPER = 64
 
+#: Pages about different things that must all say a block before it is left out as template.
+SEVERAL = 3
+
 #: Containers that keep nodes of their own inside one parent, and levels of a tree; what is beyond joins the nodes there.
 MOST_CONTAINERS, MOST_LEVELS = 64, 100
 
@@ -40,7 +46,7 @@ ASIDE = frozenset(
     "head title nav footer aside script style noscript template iframe object button select textarea svg dialog menu".split()
 )
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu".split())
-#: First words of class names and ids that mark such parts. So do forms.
+#: First words of class names and ids that mark such parts, unless most of the content is there. So do forms.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adsense sponsor sponsored promo banner menu nav navbar navigation sidebar footer header "
     "masthead breadcrumb breadcrumbs pagination pager cookie cookies consent gdpr notice popup modal overlay newsletter "
@@ -202,19 +208,24 @@ def main_texts(pages: list[str | None]) -> list[str]:
     places = [wrapper.add(page) for page in read.values()]
     blocks = [[(place[id(n)], text) for n, text in page.blocks if not n.aside] for page, place in zip(read.values(), places)]
 
-    def is_template(node: Node, text: str) -> bool:
-        return text in node.always and len(node.subjects) >= 2
+    def is_template(node: Node, text: str, least: int) -> bool:
+        return text in node.always and len(node.subjects) >= least
 
     paths = {node: node.path() for page in blocks for node, _ in page}
-    marked = {node for node, path in paths.items() if any(n.named for n in path)}
+    content: Counter[Node] = Counter()
+    for page in blocks:
+        for node, text in page:
+            if not is_template(node, text, 2):
+                content.update(dict.fromkeys(paths[node], len(text)))
+    marked = {node for node, path in paths.items() if any(n.named and 2 * content[n] <= content[wrapper.root] for n in path)}
 
     out = {}
     for html, page in zip(read, blocks):
         page = [(node, text) for node, text in page if node not in marked]
-        around = [paths[node] for node in {node for node, text in page if not is_template(node, text)}] or [[wrapper.root]]
+        around = [paths[node] for node in {node for node, text in page if not is_template(node, text, 2)}] or [[wrapper.root]]
         shared = [level[0] for level in zip(*around) if len(set(level)) == 1]
         top = next((node for node in reversed(shared) if node.tag in CONTAINERS), wrapper.root)
-        out[html] = "\n".join(text for node, text in page if top in paths[node])
+        out[html] = "\n".join(text for node, text in page if top in paths[node] and not is_template(node, text, SEVERAL))
     return [out[html or ""] for html in pages]
 
 

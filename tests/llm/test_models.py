@@ -60,6 +60,15 @@ def test_main_text_has_all_parts_of_an_article():
     assert main_texts(pages)[:2] == ["part 0 of 0\npart 1 of 0\npart 2 of 0\npart 3 of 0", "part 0 of 1"]
 
 
+def test_main_text_is_what_varies():
+    # Made-up pages of one site.
+    page = "<title>{0}</title><body><article><p>News of {0}</p><div>Buy our book</div><p>More of {0}</p><p>All rights reserved</p></article></body>"
+    assert main_texts([page.format(k) for k in "abcd"]) == [f"News of {k}\nMore of {k}" for k in "abcd"]
+    assert main_texts([page.format("a") + f"<!-- {k} -->" for k in "1234"])[0].count("\n") == 3  # copies of one page do not show a template
+    named = "<body><div class='social-policy'><p>A long text on {0} and {0}</p><div class=share>Send {0}</div></div><p>{0}</p></body>"
+    assert main_texts([named.format(k) for k in "abcd"])[1] == "A long text on b and b\nb"
+
+
 def test_pipeline_keeps_rows_and_columns_of_documents(spark):
     documents = spark.read.parquet(f"{tables('sf0.001')}/documents.parquet")
     kept = corpus_pipeline.run(spark, tables("sf0.001"))

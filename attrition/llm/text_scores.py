@@ -2,78 +2,73 @@
 
 A text is its words, each followed by a space, and a last space for its end.
 Bytes are coded bit by bit. Every bit has a binary estimator in each context of
-0 to ``ORDER`` preceding bytes of the word (Krichevsky and Trofimov's), and the
-context tree weighs the estimates of all depths by how well each has predicted
-the training texts. Contexts do not reach into the word before, so a word's
-code length is the same everywhere, and the model's work grows with the number
-of distinct words. The deepest context is the whole word: known words are also
-predicted by their frequency, and the tree spells those that escape from it.
+0 to ``ORDER`` preceding bytes (Krichevsky and Trofimov's), and the context tree
+weighs the estimates of all depths by how well each has predicted the training
+texts. Contexts reach across the space into the words before, so the order of
+the words counts. A context that no training text has is predicted by the
+longest one inside it that some have.
 
 No task needs the whole model. Documents are dealt into portions of bounded
-size. Each asks for the words and byte contexts that occur in it, the answers
+size. Each asks for the distinct words and byte contexts that occur in it, the answers
 are joined in Spark, and they come back to the portion.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attrition.llm.arrays import KeyTable, Words, ranges, slices
+from attrition.llm.arrays import KeyTable, Words, byte_grams, ranges, slices
 from attrition.plans.common import write_table
 from attrition.session import run_folder
 from attrition.sources.tables import read_table
 
-ORDER = 4
+ORDER = 6
 #: Bytes of text in a portion, on average.
 PORTION_BYTES = 32_000_000
+#: Bytes of a portion's text whose contexts are listed at once.
+LISTED_BYTES = 1 << 21
 
 
-class Vocabulary:
-    """The distinct words of a portion; word 0 is the end of a text."""
+class Tokens:
+    """The words and ends of texts, and their bytes in context."""
 
     def __init__(self, texts: pa.Array):
-        self._table = KeyTable(np.zeros(1, np.uint64))
-        spelt, sizes, tokens, counts = [], [np.zeros(1, np.int64)], [], []
-        hashes = [np.zeros(1, np.uint64)]
-        for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-            words = Words(rows.column("text"))
-            at = self._table.find(words.hashes)
-            if (at < 0).any():
-                new, first = np.unique(np.where(at < 0, words.hashes, np.uint64(0)), return_index=True)
-                new, first = new[at[first] < 0], first[at[first] < 0]
-                self._table.add(new)
-                at = self._table.find(words.hashes)
-                size = (words.ends - words.starts)[first]
-                spelt.append(words.data[ranges(words.starts[first], size)])
-                sizes.append(size)
-                hashes.append(new)
-            tokens.append(at)
-            counts.append(np.diff(words.limits))
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        self.hashes, self.sizes, self.spelt = np.concatenate(hashes), np.concatenate(sizes), join(spelt, np.uint8)
-        #: Every text's words by their place in the vocabulary, without the ends.
-        self.tokens, self.counts = join(tokens, np.int32), join(counts, np.int64)
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """For each text the sum of its tokens' values, its end included."""
-        total = np.concatenate([[0], np.cumsum(values[self.tokens])])
-        limits = np.concatenate([[0], np.cumsum(self.counts)])
-        return total[limits[1:]] - total[limits[:-1]] + values[0]
-
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each byte of each word, and its last space, with its context; and the word that it is from."""
-        word = np.repeat(np.arange(len(self.sizes)), self.sizes + 1)
-        place = ranges(np.zeros(len(self.sizes), np.int64), self.sizes + 1)
-        data = np.insert(self.spelt, np.cumsum(self.sizes), 0x20).astype(np.uint64)
-        out = data.copy()
-        for k in range(1, ORDER + 1):
-            before = np.full(len(data), 0x20, np.uint64)
-            before[k:] = np.where(place[k:] >= k, data[:-k], np.uint64(0x20))
-            out |= before << np.uint64(8 * k)
-        return out, word
+        words = Words(texts)
+        ends = words.limits[1:]
+        #: Every text's words, and 0 for its end.
+        self.hashes = np.insert(words.hashes, ends, 0)
+        #: Where each text begins in the tokens, and each token in ``grams``.
+        self.texts = words.limits[:-1] + np.arange(len(texts))
+        sizes, starts = np.insert(words.ends - words.starts, ends, 0), np.insert(words.starts, ends, 0)
+        self.first = np.cumsum(sizes + 1) - sizes - 1
+        room = sizes + 1
+        room[ends + np.arange(len(texts))] += ORDER  # spaces before the next text
+        at = ORDER + np.cumsum(room) - room
+        line = np.full(ORDER + room.sum(), 0x20, np.uint8)
+        line[ranges(at, sizes)] = words.data[ranges(starts, sizes)]
+        #: Each byte of each word, and its space, with its context.
+        self.grams = byte_grams(line, ORDER + 1)[ranges(at, sizes + 1)]
+
+
+def parts(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """Runs of texts, with the same rows of the other columns."""
+    names = ["text", *(str(i) for i in range(len(others)))]
+    for rows in slices(pa.RecordBatch.from_arrays([texts, *others], names), "text", LISTED_BYTES):
+        yield tuple(rows.columns)
+
+
+def tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sums of their counts."""
+    key, n = np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *counts])
+    order = np.argsort(key)
+    key, n = key[order], n[order]
+    first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    return key[first], np.add.reduceat(n, first) if len(first) else n
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -115,7 +110,7 @@ def tree_bits(grams: np.ndarray, counts: np.ndarray, root: dict[str, np.ndarray]
         node, bit = (symbol | 256) >> (8 - k), symbol >> (7 - k) & 1
         order = np.lexsort((reverse, node))
         n, b, at, m = counts[order].astype(float), bit[order], reverse[order], node[order]
-        place, chance, weight = [], [], []
+        place, chance, weight, seen = [], [], [], []
         starts, deeper = None, None
         for depth in range(ORDER, 0, -1):
             key = at >> np.uint64(8 * (ORDER - depth))
@@ -129,14 +124,16 @@ def tree_bits(grams: np.ndarray, counts: np.ndarray, root: dict[str, np.ndarray]
             place.append(run)
             chance.append((ones + 0.5) / (zeros + ones + 1))
             weight.append(own)
+            seen.append(zeros + ones > 0)
             starts, deeper = first, log_p
         sums[m[starts]] += np.stack([zeros, ones, deeper], axis=1)
-        mixed = np.zeros(len(n))
-        for run, p, w in zip(place, chance, weight):
-            mixed = w[run] * np.where(b == 1, p[run], 1 - p[run]) + (1 - w[run]) * mixed
+        mixed, known = np.zeros(len(n)), np.zeros(len(n), bool)  # by the deeper contexts, if they are known
+        for run, p, w, s in zip(place, chance, weight, seen):
+            w = np.where(known, w[run], 1)
+            mixed, known = w * np.where(b == 1, p[run], 1 - p[run]) + (1 - w) * mixed, s[run]
         if root is not None:
-            own = np.where(b == 1, root["one"][m], 1 - root["one"][m])
-            mixed = root["weight"][m] * own + (1 - root["weight"][m]) * mixed
+            w = np.where(known, root["weight"][m], 1)
+            mixed = w * np.where(b == 1, root["one"][m], 1 - root["one"][m]) + (1 - w) * mixed
         bits[order] -= np.log2(mixed)
     return bits, sums
 
@@ -170,7 +167,7 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
     * ``n_known``: how many of them occur in the training texts;
     * ``train_tokens``: all tokens of the training texts;
     * ``base_score``: log10 probability by smoothed word frequencies alone;
-    * ``score``: log10 probability by the context tree and whole words.
+    * ``score``: log10 probability by the context tree.
 
     A null or empty text is only its end. A null ``held_out`` counts as held
     out. Without training texts every bit costs one bit. Repeated rows give
@@ -185,19 +182,22 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
     dealt = texts.withColumn("portion", portion)
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
-        words = Vocabulary(rows.column("text").combine_chunks())
-        trained = ~rows.column("held_out").to_numpy()
-        learned = words.tokens[np.repeat(trained, words.counts)]
-        n = np.bincount(learned, minlength=len(words.hashes))
-        n[0] = trained.sum()
-        grams, word = words.grams()
-        keys, of = np.unique(grams, return_inverse=True)
-        counts = np.bincount(of, weights=n[word], minlength=len(keys)).astype(np.int64)
+        found = {True: ([], []), False: ([], [])}
+        for text, held in parts(rows.column("text").combine_chunks(), rows.column("held_out").combine_chunks()):
+            trained = ~held.to_numpy(zero_copy_only=False)
+            for learned in (True, False):
+                if (trained == learned).any():
+                    tokens = Tokens(text.filter(pa.array(trained == learned)))
+                    for is_word, listed in ((True, tokens.hashes), (False, tokens.grams)):
+                        new, times = np.unique(listed, return_counts=True)
+                        found[is_word][0].append(new)
+                        found[is_word][1].append(times * learned)
+        (words, n), (keys, counts) = tally(*found[True]), tally(*found[False])
         return pa.table(
             {
                 "portion": np.full(len(n) + len(keys), key[0].as_py(), np.int32),
                 "is_word": np.repeat([True, False], [len(n), len(keys)]),
-                "key": np.concatenate([words.hashes, keys]).view(np.int64),
+                "key": np.concatenate([words, keys]).view(np.int64),
                 "n": np.concatenate([n, counts]),
             }
         )
@@ -208,29 +208,33 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
     words, grams = asked.where("is_word"), asked.where("not is_word")
     counted = words.groupBy("key").agg(F.sum("n").alias("n"))
     train_tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    escape = distinct / (train_tokens + distinct) if train_tokens else 1.0  # as if each known word had once been new
     bits = write_table(_gram_bits(grams.groupBy("key").agg(F.sum("n").alias("n"))), f"{folder}/bits")
     known = words.select("portion", "is_word", "key", F.sum("n").over(Window.partitionBy("key")).cast("double").alias("value"))
     answers = known.union(grams.join(bits, "key").select("portion", "is_word", "key", "value"))
 
     def score(rows: pa.Table, told: pa.Table) -> pa.Table:
-        words = Vocabulary(rows.column("text").combine_chunks())
         is_word = told.column("is_word").to_numpy()
         keys, value = told.column("key").to_numpy().view(np.uint64), told.column("value").to_numpy()
-        count = value[is_word][KeyTable(keys[is_word]).find(words.hashes)]
-        grams, word = words.grams()
-        bits = np.bincount(word, weights=value[~is_word][KeyTable(keys[~is_word]).find(grams)])
-        whole = (1 - escape) * count / max(train_tokens, 1)
+        words, count = KeyTable(keys[is_word]), value[is_word]
+        grams, bits = KeyTable(keys[~is_word]), value[~is_word]
         base = np.log10((count + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
+        sums = []
+        for (text,) in parts(rows.column("text").combine_chunks()):
+            tokens = Tokens(text)
+            word = words.find(tokens.hashes)
+            each = np.diff(tokens.texts, append=len(word)), np.add.reduceat((count[word] > 0).astype(np.int64), tokens.texts)
+            length = np.add.reduceat(bits[grams.find(tokens.grams)], tokens.first[tokens.texts])
+            sums.append((*each, np.add.reduceat(base[word], tokens.texts), -np.log10(2) * length))
+        n_tokens, n_known, base_score, score = (np.concatenate(part) for part in zip(*sums)) if sums else np.zeros((4, 0))
         return pa.table(
             {
                 "doc_id": rows.column("doc_id"),
                 "held_out": rows.column("held_out"),
-                "n_tokens": words.counts + 1,
-                "n_known": words.sums((count > 0).astype(np.int64)),
+                "n_tokens": pa.array(n_tokens, pa.int64()),
+                "n_known": pa.array(n_known, pa.int64()),
                 "train_tokens": np.full(len(rows), train_tokens),
-                "base_score": words.sums(base),
-                "score": words.sums(np.logaddexp2(np.log2(np.maximum(whole, 1e-300)), np.log2(escape) - bits) * np.log10(2)),
+                "base_score": base_score,
+                "score": score,
             }
         )
 

@@ -43,6 +43,13 @@ def test_scores_of_known_and_unknown_texts(spark):
     assert score_texts(df.limit(0), F.col("held")).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    line = "the old dog sleeps by the warm door and the cat looks on"
+    rows = [(k, line, False) for k in range(20)] + [(100, line, True), (101, " ".join(sorted(line.split())), True)]
+    found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held")).collect()}
+    assert math.isclose(found[100].base_score, found[101].base_score) and found[100].score > found[101].score + 5
+
+
 def test_main_text_without_marked_article():
     # Made-up pages of one site.
     page = "<html><body><div class=menu>Home</div><div id=c><h2>{0}</h2><p>aa  {0} &amp; c<p>dd<ul><li>one<li>two</ul></div><div class=comments>no</div><p>Imprint</p>"

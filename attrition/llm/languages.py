@@ -104,17 +104,20 @@ def train(df: DataFrame, text: str = "text", lang: str = "lang", sample_bytes: i
     """Learn from the rows that have a language and a text.
 
     A language with more than ``sample_bytes`` of text gives a random sample of
-    whole documents with about that size, chosen by the text's hash. The counts
-    are summed in Spark; the driver gets at most one row for each sampled byte.
+    whole documents with about that size, chosen by the text's hash, and at
+    least the one with the smallest hash. The counts are summed in Spark; the
+    driver gets at most one row for each sampled byte.
     """
     labelled = df.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).where("bytes > 0")
-    shares = {r.lang: min(1.0, sample_bytes / r.bytes) for r in sizes.collect()}
-    languages = sorted(shares)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    size = F.octet_length("text")
+    sizes = labelled.groupBy("lang").agg(F.sum(size).alias("bytes"), F.min(F.when(size > 0, place)).alias("least")).where("bytes > 0")
+    limits = {r.lang: max(min(1.0, sample_bytes / r.bytes) * (1 << 30), r.least + 1.0) for r in sizes.collect()}
+    languages = sorted(limits)
     if not languages:
         return ContextTrees([], np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0))
-    share = F.coalesce(*(F.when(F.col("lang") == k, F.lit(v)) for k, v in shares.items()), F.lit(0.0))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    limit = F.coalesce(*(F.when(F.col("lang") == k, F.lit(v)) for k, v in limits.items()), F.lit(0.0))
+    sample = labelled.where(place < limit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

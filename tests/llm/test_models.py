@@ -26,6 +26,12 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in identify(rows, train(learned.limit(0))).collect()} == {"und"}
 
 
+def test_a_language_of_few_large_texts_is_learned(spark):
+    rows = [(f"hello there {k}", "en") for k in range(9)] + [(f"où est-il né {k}", "fr") for k in range(9)] + [("", "en"), ("", "fr")]
+    learned = spark.createDataFrame(rows, "text string, lang string")
+    assert [r.lang_pred for r in identify(learned.limit(10), train(learned, sample_bytes=1)).collect()] == ["en"] * 9 + ["fr"]
+
+
 def test_scores_of_known_and_unknown_texts(spark):
     assert np.allclose(log_gamma(np.array([0.5, 1, 7.5, 1e6])), [math.lgamma(x) for x in (0.5, 1, 7.5, 1e6)])
     rows = [(1, "the cat sat", False), (2, "The cat ran", False), (3, "the cat sat", True), (4, "xq zzv", True), (5, None, True), (6, "a", None)]

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the library by name; each takes a session and a tables folder."""
-    from attrition.plans import accounts, drift, evaluation, features, scoring, traffic, training
-    from attrition.streaming import dedupe, histograms, monitor, scoring as stream_scoring, volume
+    from attrition.plans import accounts, drift, evaluation, exports, features, quality, retraining, scoring, traffic, training
+    from attrition.streaming import audience, dedupe, histograms, monitor, scheduled, scoring as stream_scoring, volume
 
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (accounts, features, evaluation, traffic, drift, training, scoring):
+    for module in (accounts, features, evaluation, traffic, drift, training, scoring, exports, quality, retraining):
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     out.update({
@@ -32,6 +32,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "dedupe_request_stream": dedupe.dedupe_request_stream,
         "score_request_stream": stream_scoring.score_request_stream,
         "drift_monitor_stream": monitor.drift_monitor_stream,
+        "scheduled_drift_monitor": scheduled.scheduled_drift_monitor,
+        "distinct_customers_over_days": audience.distinct_customers_over_days,
     })
     return out
 

@@ -32,8 +32,8 @@ def js_divergence(
     total is 0 get a NULL distance. ``extra`` aggregates are computed in the
     same pass and returned after the distance.
     """
-    pi = F.col(p).cast("double") / F.col(p_total)
-    qi = F.col(q).cast("double") / F.col(q_total)
+    pi = F.try_divide(F.col(p).cast("double"), F.col(p_total).cast("double"))
+    qi = F.try_divide(F.col(q).cast("double"), F.col(q_total).cast("double"))
     mi = (pi + qi) / F.lit(2.0)
     term = F.coalesce(F.when(pi > 0, pi * F.log2(pi / mi)), F.lit(0.0)) + F.coalesce(
         F.when(qi > 0, qi * F.log2(qi / mi)), F.lit(0.0)

@@ -50,6 +50,13 @@ def request_feature_values(log: DataFrame, features: Sequence[dict], ts: str = "
     return values.dropDuplicates(["feature", request_id, ts, "value"])
 
 
+def first_request_feature_values(log: DataFrame, features: Sequence[dict], ts: str = "ts", request_id: str = "request_id",
+                                 logged_at: str = "logged_at") -> DataFrame:
+    """As ``request_feature_values``, with the time at which each request was first logged."""
+    values = feature_values(log, features, keep=(request_id, ts, logged_at))
+    return values.groupBy("feature", request_id, ts, "value", "bin").agg(F.min(logged_at).alias(logged_at))
+
+
 def window_histograms(values: DataFrame, interval: str = "1 hour", ts: str = "ts") -> DataFrame:
     """``window_start, window_end, feature, bin, n`` for tumbling, epoch-aligned windows (UTC)."""
     return (
@@ -65,11 +72,12 @@ def window_histograms(values: DataFrame, interval: str = "1 hour", ts: str = "ts
     )
 
 
-def drift_over_windows(hist: DataFrame) -> DataFrame:
+def drift_over_windows(hist: DataFrame, first: bool = False) -> DataFrame:
     """Distance of each window from all earlier windows, per feature.
 
     One row per feature and window with at least one earlier window:
-    ``window_start, feature, n_rows, n_history, distance``.
+    ``window_start, feature, n_rows, n_history, distance``. With ``first``,
+    each feature's first window is kept too, with a NULL distance.
 
     The histogram is read once: window sums over it give each bin's history
     (per feature and bin, earlier windows only), the window's own total (per
@@ -93,7 +101,9 @@ def drift_over_windows(hist: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n").over(earlier_bin), F.lit(0)).alias("p"),
         F.sum("n").over(this_window).alias("q_total"),
         (F.sum("n").over(up_to_window) - F.sum("n").over(this_window)).alias("p_total"),
-    ).filter(F.col("p_total") > 0)
+    )
+    if not first:
+        bins = bins.filter(F.col("p_total") > 0)
     return js_divergence(bins, ["window_start", "feature"]).select(
         "window_start",
         "feature",
@@ -159,3 +169,13 @@ def distance_to_baseline(baseline_hist: DataFrame, current_hist: DataFrame, keys
         .withColumn("p", F.coalesce(F.col("p"), F.lit(0)))
     )
     return js_divergence(bins, keys).select(*keys, F.col("q_total").alias("n_rows"), "distance")
+
+
+def probability_bin(probability: F.Column) -> F.Column:
+    """One of ten equal bins, numbered from 1; a probability of 1 is in the last."""
+    return range_bin(probability, F.lit(0.0), F.lit(1.0))
+
+
+def probability_histogram(scored: DataFrame, probability: str = "probability") -> DataFrame:
+    """``bin, n``: rows per ``probability_bin``."""
+    return scored.groupBy(probability_bin(F.col(probability)).alias("bin")).agg(F.count(F.lit(1)).alias("n"))

@@ -35,7 +35,8 @@ def confusion_counts(df: DataFrame, label: str = "label", pred: str = "pred") ->
     ).withColumn("n", F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
 
 
-def _ratio(num, den):
+def ratio(num: F.Column, den: F.Column) -> F.Column:
+    """``num / den``; 0.0 when undefined."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
@@ -44,36 +45,50 @@ def rates(counts: DataFrame) -> DataFrame:
     tp, fp, fn, tn, n = (F.col(c) for c in ("tp", "fp", "fn", "tn", "n"))
     return counts.select(
         "*",
-        _ratio(tp + tn, n).alias("accuracy"),
-        _ratio(tp, tp + fp).alias("precision"),
-        _ratio(tp, tp + fn).alias("recall"),
-        _ratio(F.lit(2) * tp, F.lit(2) * tp + fp + fn).alias("f1"),
+        ratio(tp + tn, n).alias("accuracy"),
+        ratio(tp, tp + fp).alias("precision"),
+        ratio(tp, tp + fn).alias("recall"),
+        ratio(F.lit(2) * tp, F.lit(2) * tp + fp + fn).alias("f1"),
     )
 
 
-def score_counts(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Positives and negatives per distinct score (pre-aggregated before the shuffle)."""
-    return df.groupBy(F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
-    )
+def score_counts(df: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = (),
+                 weight: str | None = None) -> DataFrame:
+    """Positives and negatives per distinct score (pre-aggregated before the shuffle).
+
+    ``by`` counts each group of these columns on its own; ``weight`` is a
+    column saying how many rows a row stands for.
+    """
+    rows = F.lit(1) if weight is None else F.col(weight)
+
+    def total(value):
+        return F.sum(F.when(F.col(label) == value, rows).otherwise(0))
+
+    return df.groupBy(*by, F.col(score).alias("score")).agg(total(1).alias("pos"), total(0).alias("neg"))
 
 
-def with_counts_below(per_score: DataFrame, cols: Sequence[str] = ("pos", "neg")) -> DataFrame:
-    """Add ``<col>_below``: the sum of ``col`` over all strictly lower scores."""
+def with_counts_below(per_score: DataFrame, cols: Sequence[str] = ("pos", "neg"), by: Sequence[str] = ()) -> DataFrame:
+    """Add ``<col>_below``: the sum of ``col`` over all strictly lower scores, of the same group with ``by``."""
     cuts = per_score.approxQuantile("score", [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)], 1.0 / (4 * SCORE_BUCKETS))
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="__bucket", handleInvalid="keep").transform(per_score)
-    totals = bucketed.groupBy("__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
-    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket (at most SCORE_BUCKETS + 1): a bounded broadcast.
+    totals = bucketed.groupBy(*by, "__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
+    earlier = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "__bucket", *[F.coalesce(F.sum(f"__t_{c}").over(earlier), F.lit(0)).alias(f"__o_{c}") for c in cols]
+        *[F.col(c).alias(f"__by_{c}") for c in by],
+        F.col("__bucket").alias("__range"),
+        *[F.coalesce(F.sum(f"__t_{c}").over(earlier), F.lit(0)).alias(f"__o_{c}") for c in cols],
     )
-    within = Window.partitionBy("__bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    if not by:
+        offsets = F.broadcast(offsets)  # one row per bucket, at most SCORE_BUCKETS + 1
+    same = F.col("__bucket") == F.col("__range")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"__by_{c}"))
+    within = Window.partitionBy(*by, "__bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        bucketed.join(F.broadcast(offsets), "__bucket")
+        bucketed.join(offsets, same)
         .select(
             *per_score.columns,
             *[(F.col(f"__o_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_below") for c in cols],
@@ -81,13 +96,16 @@ def with_counts_below(per_score: DataFrame, cols: Sequence[str] = ("pos", "neg")
     )
 
 
-def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """One row: exact ``auc`` (ties count half), ``n_pos``, ``n_neg``; NULL with one class.
+def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = (),
+            weight: str | None = None) -> DataFrame:
+    """Exact ``auc`` (ties count half), ``n_pos``, ``n_neg``; NULL with one class.
 
-    Per distinct score, AUC = sum(pos * (neg_below + neg / 2)) / (P * N).
+    One row, or one per group of the columns ``by``; all groups are computed
+    in the same pass, and a large group is spread over the score ranges. Per
+    distinct score, AUC = sum(pos * (neg_below + neg / 2)) / (P * N).
     """
-    ranked = with_counts_below(score_counts(df, label, score), ("neg",))
-    agg = ranked.agg(
+    ranked = with_counts_below(score_counts(df, label, score, by, weight), ("neg",), by)
+    agg = ranked.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))).alias("__area"),
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
@@ -95,6 +113,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFr
     p = F.coalesce(F.col("n_pos"), F.lit(0)).cast("long")
     n = F.coalesce(F.col("n_neg"), F.lit(0)).cast("long")
     return agg.select(
+        *by,
         F.when((p > 0) & (n > 0), F.col("__area") / (p.cast("double") * n.cast("double"))).alias("auc"),
         p.alias("n_pos"),
         n.alias("n_neg"),

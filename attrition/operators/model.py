@@ -13,8 +13,11 @@ differ from XGBoost's for the same settings; quality is comparable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -25,6 +28,9 @@ from pyspark.sql import types as T
 
 from attrition.operators.preprocess import Preprocessor, model_column, quote_id
 
+# Models fitted at the same time; each needs the driver for every level of every tree.
+SIDE_BY_SIDE = 4
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -54,29 +60,43 @@ def train_gbt(train: DataFrame, n_features: int, params: BoostingParams = Boosti
               label: str = "label") -> GBTClassificationModel:
     """Fit boosted trees with logistic loss on positional feature columns.
 
-    No class weights, tuning or early stopping. The training rows are
-    cached for the duration of the fit, since every iteration rescans them.
+    No class weights, tuning or early stopping.
+    """
+    return train_several(train, n_features, [params], label)[0]
+
+
+def train_several(train: DataFrame, n_features: int, settings: Sequence[BoostingParams],
+                  label: str = "label") -> list[GBTClassificationModel]:
+    """Fit one model for each of the ``settings``, ``SIDE_BY_SIDE`` at a time.
+
+    The assembled training rows are cached once for all fits, since every
+    iteration rescans them.
     """
     assembled = _assembler(n_features).transform(train).select("features", F.col(label).cast("double").alias("label"))
     assembled = assembled.persist()
     try:
-        gbt = GBTClassifier(
-            featuresCol="features",
-            labelCol="label",
-            lossType="logistic",
-            maxIter=params.n_estimators,
-            maxDepth=params.max_depth,
-            stepSize=params.learning_rate,
-            seed=params.seed,
-            maxBins=params.max_bins,
-            cacheNodeIds=False,
-            checkpointInterval=10,
-        )
-        return gbt.fit(assembled)
+        with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+            fit = inheritable_thread_target(train.sparkSession)(lambda params: _trees(params).fit(assembled))
+            return list(pool.map(fit, settings))
     finally:
         assembled.unpersist()
 
 
+def _trees(params: BoostingParams) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol="features",
+        labelCol="label",
+        lossType="logistic",
+        maxIter=params.n_estimators,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        seed=params.seed,
+        maxBins=params.max_bins,
+        cacheNodeIds=False,
+        checkpointInterval=10,
+    )
+
+
 def tree_summary(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
     """One row per tree: ``tree_index, n_nodes, weight``."""
     rows = [(i, int(t.numNodes), float(w)) for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))]

@@ -53,6 +53,22 @@ def first_logged_copies(log: DataFrame, request_id: str = "request_id", logged_a
     )
 
 
+def distinct_requests(log: DataFrame, logged_at: str = "logged_at") -> DataFrame:
+    """The log without repeats: rows equal in every column but the time of logging are one request."""
+    return log.drop(logged_at).distinct()
+
+
+def latest_by_customer(log: DataFrame, columns: Sequence[str], key: str = "customerID", ts: str = "ts") -> DataFrame:
+    """``key`` and ``columns`` of each customer's newest request; ties go to the largest values.
+
+    The largest struct led by ``ts`` is found in each task before the shuffle,
+    so a customer with very many requests sends one row per task.
+    """
+    newest = F.max(F.struct(F.col(quote_id(ts)), *[F.col(quote_id(c)) for c in columns if c != ts])).alias("__newest")
+    named = log.where(F.col(quote_id(key)).isNotNull()).groupBy(quote_id(key)).agg(newest)
+    return named.select(quote_id(key), *[F.col(f"__newest.{quote_id(c)}").alias(c) for c in columns])
+
+
 def volume_by_hour(log: DataFrame) -> DataFrame:
     """Distinct requests, rows and distinct customers per UTC hour, model version and client."""
     return log.groupBy(utc_hour(F.col("ts")).alias("hour_start"), "model_version", "client").agg(

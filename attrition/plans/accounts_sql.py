@@ -137,3 +137,24 @@ SELECT r.table_name, r.column_name, r.required, t.column_name IS NOT NULL AS pre
        coalesce(t.numeric OR (t.text AND r.column_name NOT IN ('tenure', 'MonthlyCharges')), false) AS type_ok
 FROM req r LEFT JOIN typed t ON t.table_name = r.table_name AND t.column_name = r.column_name
 """
+
+_FEATURES = [
+    "SeniorCitizen", "Partner", "Dependents", "PhoneService", "InternetService", "StreamingTV", "Contract",
+    "PaperlessBilling", "PaymentMethod", "Region", "tenure", "MonthlyCharges", "TotalCharges",
+]
+_CHANGED = ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM a.{c} THEN '{c}' END" for c in _FEATURES)
+
+CUSTOMER_CHANGES_SQL = f"""WITH
+before AS (SELECT DISTINCT customerID, {', '.join(_FEATURES)} FROM accounts WHERE customerID IS NOT NULL),
+after AS (SELECT DISTINCT customerID, {', '.join(_FEATURES)} FROM accounts_drifted WHERE customerID IS NOT NULL),
+twice AS (SELECT customerID FROM before GROUP BY ALL HAVING count(*) > 1
+          UNION SELECT customerID FROM after GROUP BY ALL HAVING count(*) > 1),
+compared AS (
+  SELECT coalesce(b.customerID, a.customerID) AS customerID, b.customerID IS NULL AS added, a.customerID IS NULL AS missing,
+         list_filter([{_CHANGED}], c -> c IS NOT NULL) AS changed
+  FROM before b FULL JOIN after a ON a.customerID = b.customerID
+  WHERE coalesce(b.customerID, a.customerID) NOT IN (SELECT customerID FROM twice))
+SELECT customerID, CASE WHEN added THEN 'added' WHEN missing THEN 'missing' WHEN len(changed) > 0 THEN 'changed' ELSE 'unchanged' END
+       AS status, CASE WHEN added OR missing THEN [] ELSE changed END AS changed_columns
+FROM compared UNION ALL SELECT customerID, 'ambiguous', [] FROM twice
+"""

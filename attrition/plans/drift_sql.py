@@ -140,3 +140,18 @@ sizes AS (SELECT column_name, count(*)::BIGINT AS n_values, count(*) FILTER (WHE
           FROM counts GROUP BY column_name)
 SELECT column_name, n_values, n_new, distance FROM sizes JOIN dist USING (column_name)
 """
+
+# Hourly runs by time of logging: each request counts in the run that covers its first copy.
+SCHEDULED_DRIFT_MONITOR_SQL = f"""WITH first AS (
+  SELECT s.feature, {_feature_value('r')} AS value, min(r.logged_at) AS ts, any_value(s.lo) AS lo, any_value(s.hi) AS hi
+  FROM request_log r, drift_settings s GROUP BY s.feature, r.request_id, r.ts, value),
+binned AS (SELECT feature, ts, {_bin()} AS bin FROM first),
+hist AS (SELECT {_bucket(_HOUR_US)} + INTERVAL 1 HOUR AS window_start, feature, bin, count(*) AS n FROM binned GROUP BY ALL),
+{_over_windows(_HOUR_US).split('FROM binned GROUP BY ALL),', 1)[1]}
+SELECT h.run_at, h.feature, h.n_rows, coalesce(d.p_total, 0)::BIGINT AS n_history, d.distance,
+       coalesce(d.distance > s.threshold, false) AS alert
+FROM (SELECT window_start AS run_at, feature, sum(n)::BIGINT AS n_rows FROM hist GROUP BY ALL) h
+LEFT JOIN dist d ON d.window_start = h.run_at AND d.feature = h.feature
+JOIN drift_settings s ON s.feature = h.feature
+WHERE h.run_at <= (SELECT max(logged_at) FROM request_log)
+"""

@@ -10,7 +10,7 @@ Folders below the shared folder:
 
 * ``training/<fingerprint>/<run_name>/`` -- splits, quarantine, preprocessor,
   candidate model, feature importance, calibration and the run report (written last, marking completion).
-* ``published/<input fingerprint>/<run_name>/`` -- models that passed the gate.
+* ``published/<input fingerprint>/<run_name>/`` -- models that passed the gate, each with its baseline of test scores.
 * ``runs/<run_name>/`` -- the run table, one folder per run.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition import __version__
+from attrition.operators import drift as drift_ops
 from attrition.operators import metrics as metric_ops
 from attrition.operators import roles as role_ops
 from attrition.operators.model import (
@@ -108,10 +109,10 @@ def record_run(spark: SparkSession, rows: list[tuple], folder_name: str | None =
     return write_table(spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1), f"{_root(spark)}/runs/{folder_name}")
 
 
-def prepare(spark: SparkSession, tables_dir: str, folder: str, test_size: float = TEST_SIZE,
+def prepare(raw: DataFrame, folder: str, test_size: float = TEST_SIZE,
             seed: int = SEED) -> tuple[Preprocessor, dict[str, DataFrame]]:
     """Check, clean, quarantine, split, fit on train only, transform and write both splits."""
-    raw = load(spark, tables_dir, ACCOUNTS)
+    spark = raw.sparkSession
     role_ops.assert_required(role_ops.training_requirements(raw.schema), "training")
     clean, _ = clean_and_quarantine(raw, folder)
     assigned = write_table(split_clean_set(clean, folder, test_size, seed), f"{folder}/assigned")
@@ -198,20 +199,34 @@ def new_run(spark: SparkSession, tables_dir: str, params: BoostingParams = Boost
             seed: int = SEED) -> tuple[TrainingRun, PipelineModel]:
     """Prepare, train, save, evaluate and record; returns the run and its model as trained."""
     source, key = _fingerprints(spark, tables_dir, params, test_size, seed)
-    base = f"{_root(spark)}/training/{key}"
     run_name = new_run_name("churn")
-    run = TrainingRun(run_name, f"{base}/{run_name}", source)
-    pre, splits = prepare(spark, tables_dir, run.folder, test_size, seed)
+    run = TrainingRun(run_name, f"{_root(spark)}/training/{key}/{run_name}", source)
+    pre, splits = prepare(load(spark, tables_dir, ACCOUNTS), run.folder, test_size, seed)
+    return run, fit_and_measure(spark, run, pre, splits, params)
+
+
+def run_on_export(raw: DataFrame, source: str, params: BoostingParams = BoostingParams(), test_size: float = TEST_SIZE,
+                  seed: int = SEED) -> tuple[TrainingRun, PipelineModel]:
+    """A training run on a labelled export read from elsewhere; ``source`` names its content."""
+    spark, run_name = raw.sparkSession, new_run_name("churn")
+    run = TrainingRun(run_name, f"{_root(spark)}/training/{source}/{run_name}", source)
+    pre, splits = prepare(raw, run.folder, test_size, seed)
+    return run, fit_and_measure(spark, run, pre, splits, params)
+
+
+def fit_and_measure(spark: SparkSession, run: TrainingRun, pre: Preprocessor, splits: dict[str, DataFrame],
+                    params: BoostingParams) -> PipelineModel:
+    """Train on the run's prepared train split, save the model, measure it on the test split and record the run."""
     model = fit_trees(spark.read.parquet(run.train_path), len(pre.feature_names), params)
     pipeline = scoring_pipeline(pre, model)
     save_model(spark, pipeline, pre, run.model_path)
     scores = held_out_scores(run, spark, pipeline)
     metrics = evaluate(scores)
-    record_run(spark, run_rows(run_name, params, metrics))
-    feature_shares(spark, run_name, pre, model).coalesce(1).write.parquet(f"{run.folder}/importance")
+    record_run(spark, run_rows(run.run_name, params, metrics))
+    feature_shares(spark, run.run_name, pre, model).coalesce(1).write.parquet(f"{run.folder}/importance")
     calibration_report(scores, run.folder)
     split_report(splits, pre, run.folder).coalesce(1).write.parquet(run.report_path)
-    return run, pipeline
+    return pipeline
 
 
 def run_metrics_frame(spark: SparkSession, run: TrainingRun) -> DataFrame:
@@ -224,7 +239,7 @@ def run_metrics_frame(spark: SparkSession, run: TrainingRun) -> DataFrame:
 def prepare_training_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, split, fit on train only, transform and write both splits; one row per split."""
     folder = f"{_root(spark)}/prepare/{new_run_name('prepare')}"
-    pre, splits = prepare(spark, tables_dir, folder)
+    pre, splits = prepare(load(spark, tables_dir, ACCOUNTS), folder)
     return split_report(splits, pre, folder)
 
 
@@ -249,9 +264,36 @@ def evaluate_and_gate(spark: SparkSession, tables_dir: str, auc_threshold: float
     ).withColumn("approved", metric_ops.quality_gate(F.col("auc"), F.col("auc_threshold")))
 
 
+def recorded_metrics(spark: SparkSession, run: TrainingRun) -> dict[str, float]:
+    return {r["name"]: r["value_num"] for r in run_metrics_frame(spark, run).filter("kind = 'metric'").collect()}
+
+
+def publish(spark: SparkSession, pipeline: PipelineModel, pre: Preprocessor, scores: DataFrame, source: str) -> str:
+    """Put a model in service for the inputs that ``source`` names; returns its folder.
+
+    The histogram of its ``scores`` on the test customers goes with it, as the
+    baseline that later predictions are compared with.
+    """
+    target = f"{_root(spark)}/published/{source}/{new_run_name('model')}"
+    write_table(drift_ops.probability_histogram(scores).coalesce(1), f"{target}/baseline")
+    save_model(spark, pipeline, pre, target)
+    return target
+
+
+def publish_run(spark: SparkSession, run: TrainingRun, auc_threshold: float) -> bool:
+    """Publish a run's model if its AUC is strictly above the threshold; returns whether it is."""
+    auc = recorded_metrics(spark, run).get("auc")
+    approved = auc is not None and auc > auc_threshold
+    if approved:
+        pipeline, pre = load_model(spark, run.model_path)
+        publish(spark, pipeline, pre, held_out_scores(run, spark, pipeline), run.input_fingerprint)
+    return approved
+
+
 def published_models(spark: SparkSession, source_fingerprint: str) -> list[str]:
     base = f"{_root(spark)}/published/{source_fingerprint}"
-    return [f"{base}/{name}" for name in list_folders(spark, base)]
+    folders = [f"{base}/{name}" for name in list_folders(spark, base)]
+    return [f for f in folders if path_exists(spark, f"{f}/preprocessor/_SUCCESS")]  # written last
 
 
 def run_training_job(spark: SparkSession, tables_dir: str, auc_threshold: float = DEFAULT_AUC_THRESHOLD,
@@ -259,14 +301,7 @@ def run_training_job(spark: SparkSession, tables_dir: str, auc_threshold: float
                      seed: int = SEED) -> tuple[TrainingRun, dict, bool]:
     """Prepare, train, evaluate and gate; publish the model only when approved."""
     run, _ = new_run(spark, tables_dir, params, test_size, seed)
-    metrics = {r["name"]: r["value_num"] for r in run_metrics_frame(spark, run).filter("kind = 'metric'").collect()}
-    auc = metrics.get("auc")
-    approved = auc is not None and auc > auc_threshold
-    if approved:
-        target = f"{_root(spark)}/published/{run.input_fingerprint}/{new_run_name('model')}"
-        pipeline, pre = load_model(spark, run.model_path)
-        save_model(spark, pipeline, pre, target)
-    return run, metrics, approved
+    return run, recorded_metrics(spark, run), publish_run(spark, run, auc_threshold)
 
 
 def churn_training_job(spark: SparkSession, tables_dir: str, auc_threshold: float = DEFAULT_AUC_THRESHOLD,
@@ -296,9 +331,8 @@ def configured_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trained trees: node count and weight of each, saved in the run's model folder."""
-    run = completed_run(spark, tables_dir)
-    pipeline, _ = load_model(spark, run.model_path)
+    """Train the trees: node count and weight of each, saved in the run's model folder."""
+    _, pipeline = new_run(spark, tables_dir)
     return tree_summary(spark, pipeline.stages[-1])
 
 

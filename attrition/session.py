@@ -89,7 +89,7 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def content_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the path, size and modification time of every file of the input tables.
+    """A short digest of the path, size and modification time of every file of the inputs (globs allowed).
 
     Used to recognise an earlier run over the same inputs (step caching).
     """
@@ -99,8 +99,10 @@ def content_fingerprint(spark: SparkSession, *paths: str) -> str:
     parts = []
     for path in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
-        while files.hasNext():
-            f = files.next()
-            parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for found in fs.globStatus(hpath):
+            files = fs.listFiles(found.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                parts.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from attrition.session import ensure_utc, run_folder
@@ -82,10 +83,18 @@ def finished_batches(spark: SparkSession, table: str) -> dict[int, str]:
     return {int(f.split("batch_id=")[-1].split("/")[0]): f for f in sorted(folders, reverse=True)}
 
 
-def read_batches(spark: SparkSession, table: str, before: float = float("inf")) -> DataFrame | None:
-    """The rows of all finished batches below a batch id, with their ``batch_id``; None if there are none."""
+def read_batches(spark: SparkSession, table: str, schema: T.StructType | str, before: float = float("inf")) -> DataFrame:
+    """The rows of all finished batches below a batch id, with their ``batch_id``.
+
+    ``schema`` is that of the rows; a batch without rows may have left no file
+    that says it, and there may be no batch yet.
+    """
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    full = T.StructType([*fields, T.StructField("batch_id", T.LongType())])
     folders = [folder for batch, folder in finished_batches(spark, table).items() if batch < before]
-    return spark.read.option("basePath", table).parquet(*folders).drop("attempt") if folders else None
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", table).parquet(*folders).select(*full.names)
 
 
 def closed_windows(counts: DataFrame, keys: list[str], count: str, lateness: str = "1 hour") -> DataFrame:

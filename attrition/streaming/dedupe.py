@@ -33,12 +33,10 @@ def dedupe_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = first_logged_copies(batch).select(*columns)
-        stored = read_batches(spark, table, before=batch_id)
-        if stored is not None:
-            ids = batch.select("request_id").distinct()
-            seen = stored.join(ids, "request_id", "left_semi").select("request_id").distinct()
-            first = first.join(seen, "request_id", "left_anti")
-        write_batch_once(first, table, batch_id)
+        ids = batch.select("request_id").distinct()
+        stored = read_batches(spark, table, batch.schema, before=batch_id)
+        seen = stored.join(ids, "request_id", "left_semi").select("request_id").distinct()
+        write_batch_once(first.join(seen, "request_id", "left_anti").select(*columns), table, batch_id)
     finally:
         batch.unpersist()
 
@@ -47,7 +45,7 @@ def run_dedupe(stream: DataFrame, folders: StreamFolders) -> DataFrame:
     table = folders.output
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: dedupe_batch(df, batch_id, table))
     run_available(writer, folders.checkpoint)
-    return read_batches(stream.sparkSession, table).drop("batch_id")
+    return read_batches(stream.sparkSession, table, stream.schema).drop("batch_id")
 
 
 REPORT_COLUMNS = ["request_id", "ts", "logged_at", "model_version", "client", "customerID", "tenure", "MonthlyCharges"]

@@ -19,33 +19,37 @@ from attrition.streaming.common import (
 )
 
 WINDOW = "1 hour"
+HISTOGRAMS = "window_start timestamp, window_end timestamp, feature string, bin int, n bigint, last_ts timestamp"
 
 
-def count_batch(batch: DataFrame, batch_id: int, features: list[dict], folders: StreamFolders) -> None:
-    """Store a micro-batch's requests that are new, and their histogram.
+def store_new_requests(batch: DataFrame, batch_id: int, features: list[dict], folders: StreamFolders) -> DataFrame:
+    """Store a micro-batch's requests that no earlier batch has, and return them as stored.
 
-    A retry has the event time of its first copy, so only the stored requests
-    of the event days in the batch are read to find it, however late it comes.
+    One row per request and feature, with the earliest time of logging in the
+    batch. A retry has the event time of its first copy, so only the stored
+    requests of the event days in the batch are read to find it, however late
+    it comes.
     """
     spark, seen = batch.sparkSession, folders.table("requests")
-    values = drift_ops.request_feature_values(batch, features).withColumn("day", utc_day(F.col("ts")))
-    stored = read_batches(spark, seen, before=batch_id)
-    if stored is not None:
-        days = [r.day for r in values.select("day").distinct().collect()]
-        known = stored.where(F.col("day").isin(days)).alias("known")
-        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("feature", "request_id", "ts", "value")]
-        values = values.alias("new").join(known, same, "left_anti")
-    write_batch_once(values, seen, batch_id, ("day",))
+    values = drift_ops.first_request_feature_values(batch, features).withColumn("day", utc_day(F.col("ts")))
+    days = [r.day for r in values.select("day").distinct().collect()]
+    known = read_batches(spark, seen, values.schema, before=batch_id).where(F.col("day").isin(days)).alias("known")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("feature", "request_id", "ts", "value")]
+    write_batch_once(values.alias("new").join(known, same, "left_anti"), seen, batch_id, ("day",))
+    return read_batches(spark, seen, values.schema, before=batch_id + 1).where(F.col("batch_id") == batch_id)
+
+
+def count_batch(batch: DataFrame, batch_id: int, features: list[dict], folders: StreamFolders) -> None:
+    """Store a micro-batch's new requests and their histogram."""
+    written = store_new_requests(batch, batch_id, features, folders)
     last = batch.agg(F.max("ts")).first()[0]
-    written = read_batches(spark, seen)
-    if written is not None and last is not None:
-        counts = drift_ops.window_histograms(written.where(F.col("batch_id") == batch_id), WINDOW)
-        write_batch_once(counts.withColumn("last_ts", F.lit(last)), folders.table("histograms"), batch_id)
+    counts = drift_ops.window_histograms(written, WINDOW)
+    write_batch_once(counts.withColumn("last_ts", F.lit(last).cast("timestamp")), folders.table("histograms"), batch_id)
 
 
 def stored_histograms(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The histograms of all closed windows."""
-    return closed_windows(read_batches(spark, folders.table("histograms")), ["feature", "bin"], "n")
+    return closed_windows(read_batches(spark, folders.table("histograms"), HISTOGRAMS), ["feature", "bin"], "n")
 
 
 def run_histograms(stream: DataFrame, features: list[dict], folders: StreamFolders, rate: float = 1.0, seed: int = 42) -> DataFrame:

@@ -16,20 +16,20 @@ from attrition.plans.common import DRIFT_SETTINGS, load
 from attrition.streaming.common import StreamFolders, finished_batches, read_batches, run_available, stream_folders, table_stream, write_batch_once
 from attrition.streaming.histograms import count_batch, stored_histograms
 
+ALERTS = "window_start timestamp, feature string, distance double, threshold double, n_rows bigint"
+
 
 def monitor_batch(batch: DataFrame, batch_id: int, settings: DataFrame, folders: StreamFolders, min_rows: int) -> None:
     """Count a micro-batch of the request log and write the alerts that now hold."""
     count_batch(batch, batch_id, drift_ops.monitored_features(settings, batch.columns), folders)
-    if read_batches(batch.sparkSession, folders.table("histograms")) is None:
-        return
     stored = stored_histograms(batch.sparkSession, folders)
     alerts = drift_ops.drift_alerts(drift_ops.drift_over_windows(stored), settings, min_rows)
     write_batch_once(alerts, folders.table("alerts"), batch_id)
 
 
 def latest_alerts(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    alerts = read_batches(spark, folders.table("alerts"))
-    last = max(finished_batches(spark, folders.table("alerts")))
+    alerts = read_batches(spark, folders.table("alerts"), ALERTS)
+    last = max(finished_batches(spark, folders.table("alerts")), default=-1)
     return alerts.filter(F.col("batch_id") == last).drop("batch_id")
 
 

@@ -16,6 +16,7 @@ from attrition.streaming.common import (
 )
 
 WINDOW = "1 hour"
+VOLUME = "window_start timestamp, window_end timestamp, model_version string, n_rows bigint, last_ts timestamp"
 
 
 def request_volume(log: DataFrame, window: str = WINDOW) -> DataFrame:
@@ -31,7 +32,7 @@ def run_request_volume(stream: DataFrame, folders: StreamFolders) -> DataFrame:
     """Store each micro-batch's counts and return the closed windows' sums; resumable from the checkpoint."""
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: write_batch_once(request_volume(df), folders.output, batch_id))
     run_available(writer, folders.checkpoint)
-    return closed_windows(read_batches(stream.sparkSession, folders.output), ["model_version"], "n_rows")
+    return closed_windows(read_batches(stream.sparkSession, folders.output, VOLUME), ["model_version"], "n_rows")
 
 
 def stream_request_volume(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -86,6 +86,8 @@ def _plain(v):
         return int(ts.value // 1000)
     if isinstance(v, dt.date):
         return int(pd.Timestamp(v).value // 1000)
+    if isinstance(v, (list, np.ndarray)):
+        return str([_plain(x) for x in v])
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.floating,)):

@@ -6,9 +6,9 @@ repeats and repeated keys); results must be equal as bags of rows.
 
 import pytest
 
-from attrition.plans import accounts, drift, evaluation, features, scoring, traffic
+from attrition.plans import accounts, drift, evaluation, exports, features, scoring, traffic
 from attrition.plans import accounts_sql, drift_sql, evaluation_sql, features_sql, traffic_sql
-from attrition.streaming import dedupe, histograms, monitor, volume
+from attrition.streaming import dedupe, histograms, monitor, scheduled, volume
 from tests.support import compare, duckdb_views, tables
 
 JOBS = {
@@ -22,6 +22,7 @@ JOBS = {
     "label_balance": (accounts.label_balance, accounts_sql.LABEL_BALANCE_SQL),
     "churn_rate_by_category": (accounts.churn_rate_by_category, accounts_sql.CHURN_RATE_BY_CATEGORY_SQL),
     "accounts_quality_profile": (accounts.accounts_quality_profile, accounts_sql.ACCOUNTS_QUALITY_PROFILE_SQL),
+    "customer_changes_between_exports": (exports.customer_changes_between_exports, accounts_sql.CUSTOMER_CHANGES_SQL),
     "stratified_split": (features.stratified_split, features_sql.STRATIFIED_SPLIT_SQL),
     "split_class_counts": (features.split_class_counts, features_sql.SPLIT_CLASS_COUNTS_SQL),
     "fit_scaler": (features.fit_scaler, features_sql.FIT_SCALER_SQL),
@@ -62,6 +63,7 @@ JOBS = {
     "stream_request_volume": (volume.stream_request_volume, traffic_sql.STREAM_REQUEST_VOLUME_SQL),
     "stream_window_histograms": (histograms.stream_window_histograms, drift_sql.STREAM_WINDOW_HISTOGRAMS_SQL),
     "dedupe_request_stream": (dedupe.dedupe_request_stream, traffic_sql.DEDUPE_REQUEST_STREAM_SQL),
+    "scheduled_drift_monitor": (scheduled.scheduled_drift_monitor, drift_sql.SCHEDULED_DRIFT_MONITOR_SQL),
     "drift_monitor_stream": (monitor.drift_monitor_stream, drift_sql.DRIFT_MONITOR_STREAM_SQL),
 }
 

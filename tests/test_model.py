@@ -83,7 +83,7 @@ def test_feature_importance(spark, folder, run):
     rows = sorted(training.feature_importance(spark, folder).collect(), key=lambda r: r["position"])
     assert [r["feature"] for r in rows[:3]] == ["tenure", "MonthlyCharges", "TotalCharges"]
     assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
-    assert {r["run_name"] for r in rows} == {run.run_name}
+    assert {r["run_name"] for r in rows} == {training.completed_run(spark, folder).run_name}
     assert math.isclose(sum(r["importance"] for r in rows), 1.0) and min(r["importance"] for r in rows) >= 0
     ranked = sorted(rows, key=lambda r: (-r["importance"], r["position"]))
     assert [r["importance_rank"] for r in ranked] == list(range(1, len(rows) + 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from attrition.operators import drift as drift_ops
 from attrition.operators.traffic import first_logged_copies
 from attrition.plans.common import load
-from attrition.streaming import dedupe, histograms, monitor, volume
+from attrition.streaming import audience, dedupe, histograms, monitor, scheduled, volume
 from attrition.streaming.common import StreamFolders, table_stream
 from attrition.streaming.histograms import read_histograms, upsert_histograms
 from tests.support import compare
@@ -124,3 +124,41 @@ def test_monitor_batch_replay_changes_nothing(spark, log_parts, tmp_path):
     monitor.monitor_batch(first, 0, settings, folders, 0)
     assert not compare(histograms.stored_histograms(spark, folders).toPandas(), before_hist)
     assert not compare(monitor.latest_alerts(spark, folders).toPandas(), before_alerts)
+
+
+STREAMS = [
+    scheduled.scheduled_drift_monitor, audience.distinct_customers_over_days, histograms.stream_window_histograms,
+    monitor.drift_monitor_stream, dedupe.dedupe_request_stream, volume.stream_request_volume,
+]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda j: j.__name__)
+def test_empty_log_then_rows_in_parts(spark, log_parts, tmp_path, job):
+    """An empty first batch gives an empty result; what comes later counts as if it had come at once."""
+    source, _, first, second, log = log_parts
+    tables_dir, state = str(tmp_path), str(tmp_path / "state")
+    load(spark, source, "drift_settings").write.parquet(f"{tables_dir}/drift_settings.parquet")
+    _add(log.limit(0), tables_dir)
+    assert job(spark, tables_dir, state).count() == 0
+    _add(first, tables_dir)
+    job(spark, tables_dir, state)
+    _add(second, tables_dir)
+    # Estimated counts depend on the order in which sketches are merged.
+    assert _same(job(spark, tables_dir, state).drop("n_customers"), job(spark, source).drop("n_customers"))
+
+
+def test_distinct_customers_within_five_percent(spark, log_parts):
+    source, _, _, _, log = log_parts
+    exact = log.selectExpr("CAST(ts AS DATE) AS d", "customerID")
+    for row in audience.distinct_customers_over_days(spark, source).collect():
+        period = exact.where(F.col("d").between(F.date_sub(F.lit(row["day"]), row["n_days"] - 1), F.lit(row["day"])))
+        if row["day"].day % 9 == 0:
+            n_rows, n_customers = period.agg(F.count("*"), F.countDistinct("customerID")).first()
+            assert row["n_rows"] == n_rows and abs(row["n_customers"] - n_customers) <= 0.05 * n_customers
+
+
+def test_runs_cover_whole_intervals(spark):
+    at = spark.sql("SELECT timestamp'2026-03-01 05:00:00' AS a, timestamp'2026-03-01 04:59:59.999999' AS b")
+    runs = at.select(scheduled.covering_run(F.col("a")), scheduled.covering_run(F.col("b")),
+                     scheduled.covering_run(F.col("b"), 24, 2)).first()
+    assert [r.isoformat(" ") for r in runs] == ["2026-03-01 06:00:00", "2026-03-01 05:00:00", "2026-03-02 02:00:00"]

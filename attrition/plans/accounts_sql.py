@@ -151,7 +151,7 @@ twice AS (SELECT customerID FROM before GROUP BY ALL HAVING count(*) > 1
           UNION SELECT customerID FROM after GROUP BY ALL HAVING count(*) > 1),
 compared AS (
   SELECT coalesce(b.customerID, a.customerID) AS customerID, b.customerID IS NULL AS added, a.customerID IS NULL AS missing,
-         list_filter([{_CHANGED}], c -> c IS NOT NULL) AS changed
+         list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS changed
   FROM before b FULL JOIN after a ON a.customerID = b.customerID
   WHERE coalesce(b.customerID, a.customerID) NOT IN (SELECT customerID FROM twice))
 SELECT customerID, CASE WHEN added THEN 'added' WHEN missing THEN 'missing' WHEN len(changed) > 0 THEN 'changed' ELSE 'unchanged' END

@@ -84,11 +84,12 @@ class Words:
 
     ``hashes`` has one 64-bit hash per word, in order; ``limits[i]`` and
     ``limits[i + 1]`` enclose the words of row i. ``starts`` and ``ends`` are
-    byte positions in ``data``.
+    byte positions in ``data``, and in ``raw``, the text as written.
     """
 
     def __init__(self, column: pa.Array, gaps: np.ndarray = _SPACE):
         raw, bounds = text_bytes(column)
+        self.raw = raw
         self.data = _LOWER[raw]
         solid = np.ones(len(raw) + 2, bool)
         solid[1:-1] = ~gaps[raw]

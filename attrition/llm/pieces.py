@@ -212,19 +212,29 @@ def _compiled(model_file: str) -> tuple[PieceTransducer, SpanMemory]:
     return transducer, SpanMemory(transducer.encode)
 
 
+class SpacedWords:
+    """The words of texts with the spaces before them; each text that is not empty gets one space in front."""
+
+    def __init__(self, texts: pa.Array):
+        data, bounds = text_bytes(texts)
+        filled = bounds[:-1] < bounds[1:]
+        self.data = np.insert(data, bounds[:-1][filled], 0x20)
+        self.bounds = bounds + np.concatenate([[0], np.cumsum(filled)])
+        cut = self.data == 0x20
+        cut[1:] &= self.data[:-1] != 0x20
+        cut[self.bounds[:-1][filled]] = True
+        self.starts = np.flatnonzero(cut)
+
+    def ids(self, memory: SpanMemory) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and the number of ids of each text."""
+        ids, counts = memory.ids(self.data, self.starts, np.append(self.starts[1:], len(self.data)))
+        total = np.concatenate([[0], np.cumsum(counts)])
+        return ids, np.diff(total[np.searchsorted(self.starts, self.bounds)])
+
+
 def encode_texts(texts: pa.Array, model_file: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, and the number of ids of each text."""
-    data, bounds = text_bytes(texts)
-    filled = bounds[:-1] < bounds[1:]
-    data = np.insert(data, bounds[:-1][filled], 0x20)
-    bounds = bounds + np.concatenate([[0], np.cumsum(filled)])
-    cut = data == 0x20
-    cut[1:] &= data[:-1] != 0x20
-    cut[bounds[:-1][filled]] = True
-    starts = np.flatnonzero(cut)
-    ids, counts = _compiled(model_file)[1].ids(data, starts, np.append(starts[1:], len(data)))
-    total = np.concatenate([[0], np.cumsum(counts)])
-    return ids, np.diff(total[np.searchsorted(starts, bounds)])
+    return SpacedWords(texts).ids(_compiled(model_file)[1])
 
 
 def decode_ids(ids: np.ndarray, counts: np.ndarray, model_file: str) -> pa.Array:

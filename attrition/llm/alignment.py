@@ -154,7 +154,7 @@ def align(texts: pa.Array, byte_file: str, piece_file: str) -> dict[str, pa.Arra
     words = SpacedWords(texts)
     whole = (words.data, words.bounds)
     raw = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(words.bounds), pa.py_buffer(words.data)])
-    a, n_a = encode_texts(raw, byte_file)
+    a, n_a = encode_texts(raw, byte_file, plain=True)
     b, n_b = words.ids(memory)
     good = (np.diff(words.bounds) > 0) & _same_bytes(a_words, a, n_a, *whole) & _same_bytes(b_words, b, n_b, *whole)
     a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]

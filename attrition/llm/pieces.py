@@ -30,6 +30,10 @@ from attrition.sources.tables import read_table
 SPACE = "▁"
 #: Stands for a character that is spelt as bytes, and for the start of a word.
 SPELT, START = -2, -3
+#: Characters that are encoded at once, which bounds the memory of a task.
+RUN_CHARS = 1 << 16
+#: From this length on, a stretch of text that pieces reach over everywhere is followed by itself.
+LONE_CHARS = 4096
 
 
 def _last_merge(piece: str, score: dict[str, float]) -> tuple[str, str] | None:
@@ -143,52 +147,129 @@ class PieceTransducer:
         texts = b"\0\0".join(words).decode().replace(" ", SPACE).split("\0\0")
         if len(texts) != len(words):  # a word has two zero characters itself
             texts = [w.decode().replace(" ", SPACE) for w in words]
-        chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        lengths = np.array([len(t) for t in texts], np.int64)
-        first = np.cumsum(lengths) - lengths
-        ends = np.repeat(first + lengths, lengths)
-        # Walk the trie from every character: arriving[k][j] is the piece of k + 1 characters that ends before j.
-        arriving = np.full((self._longest, len(chars) + 1), -1, np.int64)
-        at, state = np.arange(len(chars)), np.zeros(len(chars), np.uint64)
+        parts, word_parts, runs, size = [], [], [0], 0
+        for text in texts:
+            cut = [text] if len(text) <= RUN_CHARS else list(self._cut(text))
+            for part in cut:
+                if size and size + len(part) > RUN_CHARS:
+                    runs.append(len(parts))
+                    size = 0
+                parts.append(part)
+                size += len(part)
+            word_parts.append(len(cut))
+        done = [self._encode_run(parts[a:b]) for a, b in zip(runs, [*runs[1:], len(parts)]) if a < b]
+        if not done:
+            return np.zeros(0, np.int64), np.zeros(len(words), np.int64)
+        total = np.concatenate([[0], np.cumsum(np.concatenate([counts for _, counts in done]))])
+        return np.concatenate([ids for ids, _ in done]), np.diff(total[np.cumsum([0, *word_parts])])
+
+    def _cut(self, text: str) -> Iterator[str]:
+        """Parts of a very long word, cut where no piece reaches over, so each is encoded alone."""
+        at, size = 0, RUN_CHARS
+        while len(text) - at > size:
+            chars = self._chars([text[at : at + size]])
+            free = np.flatnonzero(self._free(self._arriving(chars, np.full(len(chars), len(chars))))[: size - self._longest])
+            if len(free) and free[-1] > 0:
+                yield text[at : at + int(free[-1])]
+                at, size = at + int(free[-1]), RUN_CHARS
+            else:
+                size *= 2
+        yield text[at:]
+
+    @staticmethod
+    def _chars(texts: list[str]) -> np.ndarray:
+        return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+    def _arriving(self, chars: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Walk the trie from every character: row k, column j is the piece of k + 1 characters that ends before j."""
+        arriving = np.full((self._longest, len(chars) + 1), -1, np.int32)
+        at, state = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.uint64)
         for k in range(self._longest):
             on = at + k < ends[at]
             at, state = at[on], state[on]
             arc = self._arcs.find(state << np.uint64(21) | chars[at + k])
             at, state = at[arc >= 0], (arc[arc >= 0] + 1).astype(np.uint64)
             arriving[k, at + k + 1] = self._piece[state.astype(np.int64)]
+        return arriving
+
+    @staticmethod
+    def _free(arriving: np.ndarray) -> np.ndarray:
+        """Whether no piece reaches over each position. Merging never crosses such a place, so any two pieces can meet there."""
+        change = np.zeros(arriving.shape[1], np.int32)
+        for k in range(1, len(arriving)):
+            ends = np.flatnonzero(arriving[k] >= 0)
+            change[ends - k] += 1
+            change[ends] -= 1
+        return np.cumsum(change) == 0
+
+    def _encode_run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts, and the number of ids of each."""
+        chars = self._chars(texts)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        limits = np.concatenate([[0], np.cumsum(sizes)])
+        arriving = self._arriving(chars, np.repeat(limits[1:], sizes))
+        begins = self._free(arriving)
+        begins[limits] = True
         lone = np.flatnonzero(arriving[0, 1:] < 0) + 1
         arriving[0, lone] = SPELT
-        # Shortest paths, one character further in all words at a time, longest words first.
+        # Shortest paths, one character further in all stretches at a time, longest stretches first.
+        first = np.flatnonzero(begins)
+        first, lengths = first[:-1], np.diff(first)
         order = np.argsort(-lengths, kind="stable")
-        first, sizes = first[order], lengths[order]
-        last = np.full(len(chars) + 1, -1, np.int64)  # the piece that ends at a reached position
-        taken = np.zeros(len(chars) + 1, np.int64)
-        for j in range(1, int(lengths.max(initial=0)) + 1):
-            live = first[: np.searchsorted(-sizes, -j, "right")]
+        first, lengths = first[order], lengths[order]
+        last = np.full(len(chars) + 1, -1, np.int32)  # the piece that ends at a reached position
+        taken = np.zeros(len(chars) + 1, np.int8)
+        long = int(np.searchsorted(-lengths, -LONE_CHARS))
+        for start, size in zip(first[:long].tolist(), lengths[:long].tolist()):
+            self._follow_alone(arriving, start, size, last, taken)
+        for j in range(1, int(lengths[long:].max(initial=0)) + 1):
+            live = first[long : np.searchsorted(-lengths, -j, "right")]
             for k in range(min(j, self._longest)):
                 piece = arriving[k, live + j]
                 on = (piece != -1) & (taken[live + j] == 0)
                 if not on.any():
                     continue
-                here, piece = live[on] + j, piece[on]
-                before = last[here - k - 1] if j > k + 1 else np.full(len(here), START)
+                here, piece = live[on] + j, piece[on].astype(np.int64)
+                before = last[here - k - 1].astype(np.int64) if j > k + 1 else np.full(len(here), START)
                 fine = (before != -1) & self._follows(before, piece)
                 last[here[fine]], taken[here[fine]] = piece[fine], k + 1
         # Follow the paths back, then put the pieces in order.
         marks = np.zeros(len(chars) + 1, bool)
-        at, start = first + sizes, first
+        at, start = first + lengths, first
         while len(at):
             on = at > start
             at, start = at[on], start[on]
             marks[at] = True
             at = at - taken[at]
         ends = np.flatnonzero(marks)
-        ids = last[ends]
-        counts = np.diff(np.searchsorted(ends, np.append(np.cumsum(lengths) - lengths, len(chars)), "right"))
+        ids = last[ends].astype(np.int64)
+        counts = np.diff(np.searchsorted(ends, limits, "right"))
         if (ids == SPELT).any():
             ids, counts = self._spell(ids, counts, chars[ends - 1])
         return ids, counts
 
+    def _follow_alone(self, arriving: np.ndarray, start: int, size: int, last: np.ndarray, taken: np.ndarray) -> None:
+        """The shortest path through one long stretch, such as a letter repeated many times."""
+        known: dict[tuple[int, int], bool] = {}
+        reached = [START]  # the pieces that end at the last positions
+        for a in range(start + 1, start + size + 1, RUN_CHARS):
+            b = min(a + RUN_CHARS, start + size + 1)
+            for j, pieces in enumerate(arriving[:, a:b].T.tolist(), a):
+                found = -1
+                for k, piece in enumerate(pieces[: j - start]):
+                    before = reached[-k - 1]
+                    if piece == -1 or before == -1:
+                        continue
+                    fine = known.get((before, piece))
+                    if fine is None:
+                        fine = known[before, piece] = bool(self._follows(np.array([before]), np.array([piece]))[0])
+                    if fine:
+                        found, last[j], taken[j] = piece, piece, k + 1
+                        break
+                reached.append(found)
+                if len(reached) > 2 * self._longest:
+                    del reached[: -self._longest]
+
     def _spell(self, ids: np.ndarray, counts: np.ndarray, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put the byte pieces of each spelt character in its place."""
         spelt = np.flatnonzero(ids == SPELT)

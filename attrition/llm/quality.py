@@ -157,7 +157,7 @@ def train(documents: DataFrame, labels: DataFrame, settings: LeaderSettings = Le
             at = np.flatnonzero(n != start.value[1])
             return pa.RecordBatch.from_arrays([pa.array(at), pa.array(z[at]), pa.array(n[at])], ["slot", "z", "n"])
 
-        shards = rows.repartition(settings.shards, "shard").sortWithinPartitions("shard", "place", "__text")
+        shards = rows.repartitionByRange(settings.shards, "shard").sortWithinPartitions("shard", "place", "__text")
         states = shards.mapInArrow(run_shard, "slot bigint, z double, n double")
         mean = states.groupBy("slot").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()  # one row per slot at most
         at = mean.column("slot").to_numpy()

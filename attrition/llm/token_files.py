@@ -129,28 +129,52 @@ def chunks(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-@lru_cache(maxsize=1)
-def _memory(tokenizer_file: str) -> SpanMemory:
-    """The chunks that this Python process has encoded so far."""
+def around(strings: list[bytes], data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Move cuts so that each of the ``strings`` inside a text is a chunk of its own."""
+    whole, found = data.tobytes(), []
+    for string in strings:
+        at = whole.find(string)
+        while at >= 0:
+            end = at + len(string)
+            inside = np.searchsorted(bounds, at, "right") == np.searchsorted(bounds, end, "left")  # not across two texts
+            if inside:
+                found.append((at, end))
+            at = whole.find(string, end if inside else at + 1)
+    if not found:
+        return starts
+    opens, closes = np.array(sorted(found)).T
+    inside = np.searchsorted(opens, starts, "left") > np.searchsorted(closes, starts, "right")
+    return np.union1d(starts[~inside], np.concatenate([opens, closes[closes < len(data)]]))
+
+
+@lru_cache(maxsize=2)
+def _memory(tokenizer_file: str, plain: bool) -> tuple[SpanMemory, list[bytes]]:
+    """The chunks that this Python process has encoded so far, and the strings that stand for special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
+    special = [] if plain else [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encoded = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         ids = [e.ids for e in encoded]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(i) for i in ids], np.int64)
 
-    return SpanMemory(encode)
+    return SpanMemory(encode), special
 
 
-def encode_texts(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
-    """Encode texts with byte-level BPE, each distinct chunk once; returns all ids and the ids of each text."""
+def encode_texts(texts: pa.Array, tokenizer_file: str, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Encode texts with byte-level BPE, each distinct chunk once; returns all ids and the ids of each text.
+
+    The string of a special token gives that token's id, unless ``plain`` asks
+    to take it as ordinary text.
+    """
+    memory, special = _memory(tokenizer_file, plain)
     data, bounds = text_bytes(texts)
-    starts = chunks(data, bounds)
-    ids, counts = _memory(tokenizer_file).ids(data, starts, np.append(starts[1:], len(data)))
+    starts = around(special, data, bounds, chunks(data, bounds))
+    ids, counts = memory.ids(data, starts, np.append(starts[1:], len(data)))
     total = np.concatenate([[0], np.cumsum(counts)])
     return ids, np.diff(total[np.searchsorted(starts, bounds)])
 

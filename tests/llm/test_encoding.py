@@ -1,6 +1,7 @@
 """Token files, piece ids and chat formatting: exact round trips and comparison with the libraries."""
 
 import os
+import random
 from itertools import product
 
 import numpy as np
@@ -29,14 +30,17 @@ def test_packing_restores_ids(n, top):
     assert (token_files.unpack(*token_files.pack(ids), n) == ids).all()
 
 
-def test_chunked_ids_equal_the_tokenizer(spark):
+@pytest.mark.parametrize("plain", [False, True])
+def test_chunked_ids_equal_the_tokenizer(spark, plain):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(BPE)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     # Made-up texts in which letters, digits, signs and white space meet in every way.
     rows = texts(spark) + ["".join(p) for p in product(["'", "s", "re", "7", ",", "é", " ", "\x1c"], repeat=4)]
-    ids, counts = token_files.encode_texts(pa.array(rows), BPE)
+    end = "<|endoftext|>"
+    rows += [end, f"a {end} b", f"a  {end}{end}  7{end}'s", "<|endof", "text|>", f"x<|endof{end}text|>"]
+    ids, counts = token_files.encode_texts(pa.array(rows), BPE, plain)
     for text, own in zip(rows, np.split(ids, np.cumsum(counts)[:-1])):
         assert own.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -83,3 +87,16 @@ def test_attachments_become_numbered_placeholders(spark):
     assert out.formatted == "<|user|>see <\\|end|><|image:0|><|audio:1|><|end|><|assistant|><|end|><|user|><|document:2|><|end|>"
     assert [(a.ref, a.tokens) for a in out.attachments] == [("a.png", 576), ("b.wav", 33), ("c.pdf", 1024)]
     assert out.attachment_tokens == 576 + 33 + 1024
+
+
+def test_long_text_without_spaces_equals_the_library():
+    """Texts longer than a run, with places that no piece reaches over and without any."""
+    from sentencepiece import SentencePieceProcessor
+
+    rng, model = random.Random(1), SentencePieceProcessor(model_file=PIECES)
+    texts = [
+        "".join(rng.choice(["the", "quick", "ing", "tion", "qz", "é", "東"]) for _ in range(60_000)), "a" * 150_000, "=" * 9_000,
+        "".join(rng.choice("abcXYZ09+/") for _ in range(100_000)), "short", "",
+    ]
+    ids, counts = pieces.encode_texts(pa.array(texts), PIECES)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == model.encode(texts)

@@ -39,7 +39,9 @@ PIECE_STEPS = 512
 #: Id pairs in memory at once: 16 MB sent to each task.
 BLOCK_PAIRS = 1_000_000
 #: Distinct spans whose ids a Python process remembers per tokenizer.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Bytes of links that a task works on at once.
+LINK_BYTES = 1 << 21
 
 ALIGNED = ("row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, links binary")
 
@@ -154,7 +156,7 @@ def align(texts: pa.Array, byte_file: str, piece_file: str) -> dict[str, pa.Arra
     words = SpacedWords(texts)
     whole = (words.data, words.bounds)
     raw = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(words.bounds), pa.py_buffer(words.data)])
-    a, n_a = encode_texts(raw, byte_file, plain=True)
+    a, n_a = encode_texts(raw, byte_file, plain=True, remembered=REMEMBERED)
     b, n_b = words.ids(memory)
     good = (np.diff(words.bounds) > 0) & _same_bytes(a_words, a, n_a, *whole) & _same_bytes(b_words, b, n_b, *whole)
     a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]
@@ -188,7 +190,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, "links", LINK_BYTES)):
             pairs, n = np.unique(_pair_keys(batch.column("links"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
@@ -207,7 +209,7 @@ def align_tokenizers(df: DataFrame, byte_file: str, piece_file: str, folder: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text", 1 << 19):
+            for rows in slices(batch, "text"):
                 found = align(rows.column("text"), byte_file, piece_file)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("row"), rows.column("doc_id"), *found.values()], ["row", "doc_id", *found]
@@ -238,7 +240,7 @@ def _with_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counted = shared.value
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, "links", LINK_BYTES)):
             keys, bounds = _pair_keys(batch.column("links"))
             at = np.searchsorted(known, keys)
             found = np.zeros(len(keys), np.int64)

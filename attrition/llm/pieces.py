@@ -32,6 +32,10 @@ SPACE = "▁"
 SPELT, START = -2, -3
 #: Characters that are encoded at once, which bounds the memory of a task.
 RUN_CHARS = 1 << 16
+#: Ids that are decoded at once, about.
+DECODED_IDS = 1 << 18
+#: Distinct words whose ids a Python process remembers.
+REMEMBERED = 1_000_000
 #: From this length on, a stretch of text that pieces reach over everywhere is followed by itself.
 LONE_CHARS = 4096
 
@@ -290,7 +294,7 @@ class PieceTransducer:
 def _compiled(model_file: str) -> tuple[PieceTransducer, SpanMemory]:
     """The transducer of this Python process and the words that it has met."""
     transducer = PieceTransducer(model_file)
-    return transducer, SpanMemory(transducer.encode)
+    return transducer, SpanMemory(transducer.encode, REMEMBERED)
 
 
 class SpacedWords:
@@ -360,7 +364,12 @@ def decode_pieces(df: DataFrame, model_file: str, pieces: str = "pieces", name:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        return decode_ids(column.flatten().to_numpy(zero_copy_only=False), counts, model_file)
+        ids, before = column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(counts)])
+        starts = np.flatnonzero(np.diff(before[:-1] // DECODED_IDS, prepend=-1))  # runs of rows that bound the memory
+        runs = zip(starts.tolist(), [*starts[1:].tolist(), len(counts)])
+        return pa.chunked_array(
+            [decode_ids(ids[before[a] : before[b]], counts[a:b], model_file) for a, b in runs], pa.string()
+        ).combine_chunks()
 
     return df.withColumn(name, decode(F.col(pieces)))
 

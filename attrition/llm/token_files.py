@@ -30,6 +30,7 @@ from attrition.session import run_folder
 from attrition.sources.tables import read_table
 
 BLOCK_IDS = 256
+REMEMBERED = 2_000_000
 #: Widths in bits for selectors 1 to 14; a word packs as many ids as fit in 60 bits. Selector 0 is the escape.
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 COUNTS = 60 // WIDTHS
@@ -148,7 +149,7 @@ def around(strings: list[bytes], data: np.ndarray, bounds: np.ndarray, starts: n
 
 
 @lru_cache(maxsize=2)
-def _memory(tokenizer_file: str, plain: bool) -> tuple[SpanMemory, list[bytes]]:
+def _memory(tokenizer_file: str, plain: bool, most: int) -> tuple[SpanMemory, list[bytes]]:
     """The chunks that this Python process has encoded so far, and the strings that stand for special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
@@ -162,16 +163,17 @@ def _memory(tokenizer_file: str, plain: bool) -> tuple[SpanMemory, list[bytes]]:
         ids = [e.ids for e in encoded]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.array([len(i) for i in ids], np.int64)
 
-    return SpanMemory(encode), special
+    return SpanMemory(encode, most), special
 
 
-def encode_texts(texts: pa.Array, tokenizer_file: str, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, tokenizer_file: str, plain: bool = False, remembered: int = REMEMBERED) -> tuple[np.ndarray, np.ndarray]:
     """Encode texts with byte-level BPE, each distinct chunk once; returns all ids and the ids of each text.
 
     The string of a special token gives that token's id, unless ``plain`` asks
-    to take it as ordinary text.
+    to take it as ordinary text. A Python process remembers the ids of up to
+    ``remembered`` chunks.
     """
-    memory, special = _memory(tokenizer_file, plain)
+    memory, special = _memory(tokenizer_file, plain, remembered)
     data, bounds = text_bytes(texts)
     starts = around(special, data, bounds, chunks(data, bounds))
     ids, counts = memory.ids(data, starts, np.append(starts[1:], len(data)))

@@ -89,17 +89,19 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (1 - differ / HASHES - 0.25) / 0.75
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int, asked_path: str) -> DataFrame:
     """The pairs ``(center, member)`` that are similar enough on their full shingle sets.
 
     The members of a center are dealt into portions by their total size; the
-    center's text goes once to each portion.
+    center's text goes once to each portion. The ids come from a written table:
+    Spark then knows its size before the join, and reads the texts without
+    shuffling those that nobody asks for if the ids are few.
     """
     sized = pairs.join(sets.select(F.col("rep").alias("member"), "n_shingles"), "member")
     total = sized.groupBy("center").agg(F.sum("n_shingles").alias("total"))
     portion = F.pmod(F.xxhash64("member"), F.ceil(F.col("total") / PORTION)).alias("portion")
     dealt = sized.join(total, "center").select("center", portion, "member")
-    asked = dealt.union(dealt.select("center", "portion", F.col("center").alias("member")).distinct())
+    asked = write_table(dealt.union(dealt.select("center", "portion", F.col("center").alias("member")).distinct()), asked_path)
     read = asked.join(texts.withColumnRenamed("doc_id", "member"), "member")
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
@@ -212,16 +214,16 @@ def near_duplicates(
         "center", "member", estimated_similarity(F.col("center_bits"), F.col("member_bits")).alias("likely")
     )
     pairs = rated(pairs).where(F.col("likely") >= percent / 100 - SLACK)
-    links = write_table(_confirmed(pairs.select("center", "member"), sets, texts, shingle, percent), f"{folder}/links-0")
+    links = write_table(_confirmed(pairs.select("center", "member"), sets, texts, shingle, percent, f"{folder}/asked-0"), f"{folder}/links-0")
 
     groups = components(links, f"{folder}/groups-0")
 
     # Buckets whose members are still in several groups.
     grouped = members.join(groups, members.rep == groups.node, "left").select("band", "rep", F.coalesce("component", "rep").alias("component"))
     split = grouped.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band")
-    near = grouped.join(split, "band").select("rep", "component").distinct()
+    near = write_table(grouped.join(split, "band").select("rep", "component").distinct(), f"{folder}/near")
     rest = write_table(_sharing_rare(near, texts, shingle, percent), f"{folder}/rest")
-    last = write_table(_confirmed(rest, sets, texts, shingle, percent), f"{folder}/links-1")
+    last = write_table(_confirmed(rest, sets, texts, shingle, percent, f"{folder}/asked-1"), f"{folder}/links-1")
     if not last.isEmpty():
         groups = components(links.union(last), f"{folder}/groups-1")
 

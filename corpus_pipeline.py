@@ -49,8 +49,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Two documents are linked if they share four fifths of their five-word shingles.
     """
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    folder = run_folder(spark, "kept-documents")
+    copies = write_table(near_duplicates(docs).where("not kept").select("doc_id").distinct(), f"{folder}/copies")
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Only ids that occur more than once can have repeated rows, so other texts are not compared.
+    ids = docs.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    ids = write_table(ids, f"{folder}/repeated")
+    same = kept.doc_id.eqNullSafe(ids.id)
+    return kept.join(ids, same, "left_anti").union(kept.join(ids, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

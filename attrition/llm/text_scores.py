@@ -9,20 +9,24 @@ the words counts. A context that no training text has is predicted by the
 longest one inside it that some have.
 
 No task needs the whole model. Documents are dealt into portions of bounded
-size. Each asks for the distinct words and byte contexts that occur in it, the answers
-are joined in Spark, and they come back to the portion.
+size. Each lists the distinct words and byte contexts that occur in it, sorted
+and packed into blocks. The blocks are merged in cells of equal size, and the
+contexts of a cell go to the subtrees of the context tree that they belong to.
+The code lengths come back to the portion the same way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm.arrays import KeyTable, Words, byte_grams, ranges, slices
+from attrition.llm.arrays import KeyTable, Words, mix, ranges, slices
 from attrition.plans.common import write_table
 from attrition.session import run_folder
 from attrition.sources.tables import read_table
@@ -32,6 +36,10 @@ ORDER = 6
 PORTION_BYTES = 32_000_000
 #: Bytes of a portion's text whose contexts are listed at once.
 LISTED_BYTES = 1 << 21
+#: Code lengths are sent in steps of 1 / STEPS bits.
+STEPS = 1 << 16
+
+BLOCKS = "is_word boolean, tree int, cell int, block binary"
 
 
 class Tokens:
@@ -52,7 +60,16 @@ class Tokens:
         line = np.full(ORDER + room.sum(), 0x20, np.uint8)
         line[ranges(at, sizes)] = words.data[ranges(starts, sizes)]
         #: Each byte of each word, and its space, with its context.
-        self.grams = byte_grams(line, ORDER + 1)[ranges(at, sizes + 1)]
+        self.grams = contexts(line)[ranges(at, sizes + 1)]
+
+
+def contexts(line: np.ndarray) -> np.ndarray:
+    """Each byte, below the ``ORDER`` bytes before it as one number: the nearest one highest, so every subtree is one run."""
+    wide = line.astype(np.uint64)
+    out = wide.copy()
+    for k in range(1, ORDER + 1):
+        out[k:] |= wide[:-k] << np.uint64(8 * (ORDER + 1 - k))
+    return out
 
 
 def parts(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
@@ -71,6 +88,37 @@ def tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
     return key[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Sorted keys and their whole-number values in few bytes: the keys' differences, each byte place compressed as a run."""
+    wide = np.stack([np.diff(keys, prepend=np.uint64(0)), values.astype(np.int64).view(np.uint64)])
+    places = wide.view(np.uint8).reshape(2, len(keys), 8).transpose(0, 2, 1)
+    return len(keys).to_bytes(8, "little") + pa.compress(places.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and values of a packed block."""
+    n = int.from_bytes(block[:8], "little")
+    places = np.frombuffer(pa.decompress(block[8:], 16 * n, "zstd", asbytes=True), np.uint8).reshape(2, 8, n)
+    steps, values = np.ascontiguousarray(places.transpose(0, 2, 1)).reshape(2, 8 * n).view(np.uint64)
+    return np.cumsum(steps, dtype=np.uint64), values.view(np.int64)
+
+
+def merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several blocks and the sums of their values."""
+    pairs = [unpack(block) for block in rows.column("block").to_pylist()]
+    return tally([keys for keys, _ in pairs], [values for _, values in pairs])
+
+
+def blocks(is_word: bool, tree: np.ndarray | int, cell: np.ndarray | int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Sorted keys with their values, one packed block for each tree and cell."""
+    group = np.broadcast_to(np.int64(tree) << 32 | np.int64(cell), keys.shape)
+    order = np.argsort(group, kind="stable")
+    group, first = np.unique(group[order], return_index=True)
+    packed = [pack(keys[at], values[at]) for at in np.split(order, first[1:])] if len(keys) else []
+    columns = np.full(len(group), is_word), (group >> 32).astype(np.int32), group.astype(np.int32), pa.array(packed, pa.binary())
+    return pa.table(dict(zip(("is_word", "tree", "cell", "block"), columns)))
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """The logarithm of the gamma function for x >= 0.5 (Stirling's series, eight steps further)."""
     y = x + 8
@@ -93,27 +141,25 @@ def _weigh(zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray) -> tuple[np.
     return both, np.exp(own - np.log(2) - both)
 
 
-def tree_bits(grams: np.ndarray, counts: np.ndarray, root: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Code lengths of the given bytes in their contexts, and the sums that the root needs.
+def tree_bits(keys: np.ndarray, counts: np.ndarray, top: list[np.ndarray] | None = None) -> tuple[np.ndarray, pa.Table]:
+    """Code lengths of bytes in their contexts (sorted, see ``contexts``), and the sums that the contexts of one byte need.
 
-    All contexts end with the same byte, so they form one subtree. The sums
-    have a row for each of the 255 bit positions in a byte: zeros, ones and
-    weighted log probability. With ``root`` (arrays ``weight`` and ``one``)
-    the root's estimates are mixed in, too.
+    The keys must hold all contexts that end with the same two bytes, or none
+    of them. The sums have a row for each nearest byte and bit position (1 to
+    255, as in a binary heap): zeros, ones and weighted log probability. With
+    ``top`` (see ``top_of_tree``) the estimates of the two shortest contexts
+    are mixed in, too.
     """
-    reverse = np.zeros(len(grams), np.uint64)  # the nearest context byte first, so every subtree is one run
-    for k in range(1, ORDER + 1):
-        reverse |= (grams >> np.uint64(8 * k) & np.uint64(255)) << np.uint64(8 * (ORDER - k))
-    symbol = (grams & np.uint64(255)).astype(np.int64)
-    bits, sums = np.zeros(len(grams)), np.zeros((256, 3))
-    for k in range(8):
+    symbol = (keys & np.uint64(255)).astype(np.int64)
+    bits, sums = np.zeros(len(keys)), np.zeros((3, 1 << 16))
+    for k in range(8 if len(keys) else 0):
         node, bit = (symbol | 256) >> (8 - k), symbol >> (7 - k) & 1
-        order = np.lexsort((reverse, node))
-        n, b, at, m = counts[order].astype(float), bit[order], reverse[order], node[order]
-        place, chance, weight, seen = [], [], [], []
+        order = np.argsort(node, kind="stable")
+        n, b, at, m = counts[order].astype(float), bit[order], keys[order], node[order]
+        mixes = []
         starts, deeper = None, None
-        for depth in range(ORDER, 0, -1):
-            key = at >> np.uint64(8 * (ORDER - depth))
+        for depth in range(ORDER, 1, -1):
+            key = at >> np.uint64(8 * (ORDER + 1 - depth))
             first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (m[1:] != m[:-1])]))
             zeros, ones = np.add.reduceat(n * (b == 0), first), np.add.reduceat(n * b, first)
             if starts is None:
@@ -121,41 +167,33 @@ def tree_bits(grams: np.ndarray, counts: np.ndarray, root: dict[str, np.ndarray]
             else:
                 log_p, own = _weigh(zeros, ones, np.add.reduceat(deeper, np.searchsorted(starts, first)))
             run = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(n))))
-            place.append(run)
-            chance.append((ones + 0.5) / (zeros + ones + 1))
-            weight.append(own)
-            seen.append(zeros + ones > 0)
+            mixes.append((run, own, (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0))
             starts, deeper = first, log_p
-        sums[m[starts]] += np.stack([zeros, ones, deeper], axis=1)
+        nearest = (at >> np.uint64(8 * ORDER)).astype(np.int64) << 8 | m
+        for total, part in zip(sums, (zeros, ones, deeper)):
+            total += np.bincount(nearest[starts], part, 1 << 16)
+        if top is not None:
+            mixes += [(nearest, *top[0]), (m, *top[1])]
         mixed, known = np.zeros(len(n)), np.zeros(len(n), bool)  # by the deeper contexts, if they are known
-        for run, p, w, s in zip(place, chance, weight, seen):
-            w = np.where(known, w[run], 1)
-            mixed, known = w * np.where(b == 1, p[run], 1 - p[run]) + (1 - w) * mixed, s[run]
-        if root is not None:
-            w = np.where(known, root["weight"][m], 1)
-            mixed = w * np.where(b == 1, root["one"][m], 1 - root["one"][m]) + (1 - w) * mixed
+        for run, own, one, seen in mixes:
+            w = np.where(known, own[run], 1)
+            mixed, known = w * np.where(b == 1, one[run], 1 - one[run]) + (1 - w) * mixed, seen[run]
         bits[order] -= np.log2(mixed)
-    return bits, sums
-
-
-def _gram_bits(counted: DataFrame) -> DataFrame:
-    """``key, value``: the code length of every byte in its context, one subtree of the contexts per group."""
-    trees = counted.groupBy(F.shiftright("key", 8).bitwiseAND(255).alias("last"))
+    used = np.flatnonzero(sums[0] + sums[1])
+    return bits, pa.table({"node": used, **dict(zip(("zeros", "ones", "log_p"), sums[:, used]))})
 
-    def summarise(rows: pa.Table) -> pa.Table:
-        _, sums = tree_bits(rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy())
-        return pa.table({"node": np.arange(256), "zeros": sums[:, 0], "ones": sums[:, 1], "log_p": sums[:, 2]})
 
-    summed = trees.applyInArrow(summarise, "node bigint, zeros double, ones double, log_p double")
-    top = summed.groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("log_p")).orderBy("node").toArrow()  # 256 rows
-    zeros, ones, deeper = (top.column(i).to_numpy() for i in (1, 2, 3)) if top.num_rows else np.zeros((3, 256))
-    root = {"weight": _weigh(zeros, ones, deeper)[1], "one": (ones + 0.5) / (zeros + ones + 1)}
-
-    def score(rows: pa.Table) -> pa.Table:
-        bits, _ = tree_bits(rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy(), root)
-        return pa.table({"key": rows.column("key"), "value": bits})
-
-    return trees.applyInArrow(score, "key bigint, value double")
+def top_of_tree(sums: pa.Table) -> list[tuple[np.ndarray, ...]]:
+    """Weight, chance of a one and whether it was seen, for each bit position in the contexts of one byte and of none."""
+    zeros, ones, deeper = np.zeros((3, 1 << 16))
+    for total, name in ((zeros, "zeros"), (ones, "ones"), (deeper, "log_p")):
+        total[sums.column("node").to_numpy()] = sums.column(name).to_numpy()
+    levels = []
+    for _ in range(2):
+        log_p, own = _weigh(zeros, ones, deeper)
+        levels.append((own, (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0))
+        zeros, ones, deeper = (part.reshape(-1, 256).sum(axis=0) for part in (zeros, ones, log_p))
+    return levels
 
 
 def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,9 +216,14 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
         F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(True)).alias("held_out"), F.coalesce(text, F.lit("")).alias("text")
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    portion = F.pmod(F.xxhash64("doc_id", F.substr("text", F.lit(1), F.lit(64))), F.lit(-(-size // PORTION_BYTES) or 1)).cast("int")
+    portions = -(-size // PORTION_BYTES) or 1
+    cells = 16 * math.ceil(math.sqrt(portions))  # also the number of portions that a task merges at once
+    portion = F.pmod(F.xxhash64("doc_id", F.substr("text", F.lit(1), F.lit(64))), F.lit(portions)).cast("int")
     dealt = texts.withColumn("portion", portion)
 
+    def place(keys: np.ndarray, shift: int) -> np.ndarray:
+        return (mix(keys >> np.uint64(shift)) % np.uint64(cells)).astype(np.int64)
+
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
         found = {True: ([], []), False: ([], [])}
         for text, held in parts(rows.column("text").combine_chunks(), rows.column("held_out").combine_chunks()):
@@ -192,31 +235,58 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
                         new, times = np.unique(listed, return_counts=True)
                         found[is_word][0].append(new)
                         found[is_word][1].append(times * learned)
-        (words, n), (keys, counts) = tally(*found[True]), tally(*found[False])
-        return pa.table(
-            {
-                "portion": np.full(len(n) + len(keys), key[0].as_py(), np.int32),
-                "is_word": np.repeat([True, False], [len(n), len(keys)]),
-                "key": np.concatenate([words, keys]).view(np.int64),
-                "n": np.concatenate([n, counts]),
-            }
-        )
-
-    asked = write_table(
-        dealt.groupBy("portion").applyInArrow(ask, "portion int, is_word boolean, key bigint, n bigint"), f"{folder}/asked"
-    )
-    words, grams = asked.where("is_word"), asked.where("not is_word")
-    counted = words.groupBy("key").agg(F.sum("n").alias("n"))
-    train_tokens, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    bits = write_table(_gram_bits(grams.groupBy("key").agg(F.sum("n").alias("n"))), f"{folder}/bits")
-    known = words.select("portion", "is_word", "key", F.sum("n").over(Window.partitionBy("key")).cast("double").alias("value"))
-    answers = known.union(grams.join(bits, "key").select("portion", "is_word", "key", "value"))
+        out = []
+        for is_word, lists in found.items():
+            keys, n = tally(*lists)
+            lists[0].clear(), lists[1].clear()
+            out.append(blocks(is_word, key[0].as_py(), place(keys, 24), keys, n))
+        return pa.concat_tables(out).rename_columns({"tree": "portion"})
+
+    asked = write_table(dealt.groupBy("portion").applyInArrow(ask, BLOCKS.replace("tree", "portion")), f"{folder}/asked")
+    asked = asked.withColumn("wave", F.expr(f"portion div {cells}").cast("int"))
+
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        is_word, cell, _ = (part.as_py() for part in key)
+        keys, n = merged(rows)
+        return blocks(is_word, cell if is_word else place(keys, 8 * (ORDER - 1)), cell, keys, n)
+
+    trees = write_table(asked.groupBy("is_word", "cell", "wave").applyInArrow(merge, BLOCKS), f"{folder}/trees").groupBy("is_word", "tree")
+
+    def summarise(key: tuple, rows: pa.Table) -> pa.Table:
+        keys, n = merged(rows)
+        if key[0].as_py():  # node -1: all tokens and the distinct ones
+            return pa.table({"node": [-1], "zeros": [float(n.sum())], "ones": [float((n > 0).sum())], "log_p": [0.0]})
+        return tree_bits(keys, n)[1]
+
+    summed = trees.applyInArrow(summarise, "node bigint, zeros double, ones double, log_p double").groupBy("node")
+    sums = summed.agg(*(F.sum(name).alias(name) for name in ("zeros", "ones", "log_p"))).toArrow()  # at most 65,281 rows
+    of_words = pc.equal(sums.column("node"), -1)
+    top = top_of_tree(sums.filter(pc.invert(of_words)))
+    train_tokens, distinct = (int(pc.sum(sums.filter(of_words).column(name)).as_py() or 0) for name in ("zeros", "ones"))
+
+    def value(key: tuple, rows: pa.Table) -> pa.Table:
+        is_word, tree = (part.as_py() for part in key)
+        keys, n = merged(rows)
+        return blocks(is_word, tree, place(keys, 24), keys, n if is_word else np.rint(tree_bits(keys, n, top)[0] * STEPS))
+
+    waves = F.explode(F.sequence(F.lit(0), F.lit((portions - 1) // cells))).alias("wave")
+    values = trees.applyInArrow(value, BLOCKS).select("*", waves)
+
+    def answer(key: tuple, rows: pa.Table, told: pa.Table) -> pa.Table:
+        keys, value = merged(told)
+        out = []
+        for portion, block in zip(rows.column("portion").to_pylist(), rows.column("block").to_pylist()):
+            listed, _ = unpack(block)
+            out.append({"portion": portion, "is_word": key[0].as_py(), "block": pack(listed, value[np.searchsorted(keys, listed)])})
+        return pa.Table.from_pylist(out, pa.schema({"portion": pa.int32(), "is_word": pa.bool_(), "block": pa.binary()}))
+
+    cell = "is_word", "cell", "wave"
+    answers = asked.groupBy(*cell).cogroup(values.groupBy(*cell)).applyInArrow(answer, "portion int, is_word boolean, block binary")
 
     def score(rows: pa.Table, told: pa.Table) -> pa.Table:
-        is_word = told.column("is_word").to_numpy()
-        keys, value = told.column("key").to_numpy().view(np.uint64), told.column("value").to_numpy()
-        words, count = KeyTable(keys[is_word]), value[is_word]
-        grams, bits = KeyTable(keys[~is_word]), value[~is_word]
+        is_word = told.column("is_word")
+        (words, count), (grams, bits) = merged(told.filter(is_word)), merged(told.filter(pc.invert(is_word)))
+        words, grams, bits = KeyTable(words), KeyTable(grams), bits / STEPS
         base = np.log10((count + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
         sums = []
         for (text,) in parts(rows.column("text").combine_chunks()):

@@ -65,11 +65,9 @@ class Tokens:
 
 def contexts(line: np.ndarray) -> np.ndarray:
     """Each byte, below the ``ORDER`` bytes before it as one number: the nearest one highest, so every subtree is one run."""
-    wide = line.astype(np.uint64)
-    out = wide.copy()
-    for k in range(1, ORDER + 1):
-        out[k:] |= wide[:-k] << np.uint64(8 * (ORDER + 1 - k))
-    return out
+    before = np.concatenate([np.zeros(7, np.uint8), line])
+    last = np.lib.stride_tricks.sliding_window_view(before, 8).copy().view("<u8")[:, 0]  # the byte itself is highest
+    return last & np.uint64((1 << 8 * (ORDER + 1)) - 256) | line
 
 
 def parts(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
@@ -129,9 +127,20 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.log(steps)
 
 
+#: The logarithms for small counts, which nearly all contexts have.
+_HALVES, _WHOLES = log_gamma(np.arange(1 << 12) + 0.5), log_gamma(np.arange(1 << 12) + 1.0)
+
+
+def _looked_up(table: np.ndarray, counts: np.ndarray, more: float) -> np.ndarray:
+    out = table[np.minimum(counts, len(table) - 1).astype(np.int64)]
+    large = np.flatnonzero(counts >= len(table))
+    out[large] = log_gamma(counts[large] + more)
+    return out
+
+
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
+    return _looked_up(_HALVES, zeros, 0.5) + _looked_up(_HALVES, ones, 0.5) - np.log(np.pi) - _looked_up(_WHOLES, zeros + ones, 1)
 
 
 def _weigh(zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

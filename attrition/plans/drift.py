@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from attrition.operators import drift as ops
 from attrition.operators.roles import DEFAULT_ROLES
+from attrition.operators.significance import drift_significance
 from attrition.operators.traffic import utc_day
-from attrition.plans.common import ACCOUNTS, DRIFT_SETTINGS, DRIFTED, REQUEST_LOG, load
+from attrition.plans.common import ACCOUNTS, DRIFT_SETTINGS, DRIFTED, REQUEST_LOG, job_folder, load, write_table
 
 HOURLY = "1 hour"
 DAILY = "1 day"
@@ -56,6 +57,13 @@ def daily_drift_alerts(spark: SparkSession, tables_dir: str, min_rows: int = 0)
     return alerts(spark, tables_dir, DAILY, min_rows)
 
 
+def drift_alert_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly drift with the probability that unchanged traffic of the same size looks as drifted."""
+    settings, _ = _settings(spark, tables_dir)
+    hist = write_table(traffic_histograms(spark, tables_dir, HOURLY), f"{job_folder(spark, 'drift-significance')}/histograms")
+    return drift_significance(ops.drift_over_windows(hist), hist, settings)
+
+
 def _baseline_histogram(spark, tables_dir, features) -> DataFrame:
     acc = load(spark, tables_dir, ACCOUNTS)
     return ops.feature_values(acc, features).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -135,5 +143,5 @@ def categorical_drift_between_exports(spark: SparkSession, tables_dir: str) -> D
 # The jobs of this module, each a function of (spark, tables_dir).
 JOBS = (
     "drift_between_exports", "window_histograms", "drift_over_windows", "drift_alerts", "daily_drift_alerts",
-    "drift_vs_training_baseline", "training_serving_skew", "categorical_drift_between_exports",
+    "drift_vs_training_baseline", "training_serving_skew", "categorical_drift_between_exports", "drift_alert_significance",
 )

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from attrition.functions.names import quote_id
 from attrition.operators.model import BoostingParams, load_model, score
 from attrition.operators.roles import DEFAULT_ROLES, ColumnRoles
-from attrition.plans.common import ACCOUNTS, DRIFTED, load, write_table
+from attrition.operators.spellings import spellings, unite
+from attrition.plans.common import ACCOUNTS, DRIFTED, REQUEST_LOG, job_folder, load, write_table
 from attrition.plans.features import SEED, TEST_SIZE
 from attrition.plans.training import CONFIGURED_AUC_THRESHOLD, publish_run, run_on_export
 from attrition.session import content_fingerprint
@@ -101,5 +102,24 @@ def customer_changes_between_exports(spark: SparkSession, tables_dir: str) -> Da
     return customer_changes(before, after, [c for c in before.columns if c not in skip])
 
 
+def harmonise_tables(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Unite the spellings of each category in all customer data, and write the three tables to ``folder``.
+
+    Covers the categorical columns that hold text. Returns the spellings found (see ``spellings``).
+    """
+    tables = {name: load(spark, tables_dir, name) for name in (ACCOUNTS, DRIFTED, REQUEST_LOG)}
+    types = dict(tables[ACCOUNTS].dtypes)
+    columns = [c for c in DEFAULT_ROLES.categorical(tables[ACCOUNTS].columns) if types[c] == "string"]
+    found = write_table(spellings(tables.values(), columns), f"{folder}/spellings")
+    for name, df in tables.items():
+        write_table(unite(df, found, columns), f"{folder}/{name}.parquet")
+    return found
+
+
+def harmonise_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every category value as written, with the spelling that replaces it in the tables written."""
+    return harmonise_tables(spark, tables_dir, job_folder(spark, "harmonised"))
+
+
 # The jobs of this module, each a function of (spark, tables_dir).
-JOBS = ("customer_changes_between_exports",)
+JOBS = ("customer_changes_between_exports", "harmonise_categories")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from attrition.functions.names import quote_id
 
 #: The characters with the Unicode property White_Space.
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def plain_spelling(value: str) -> str:

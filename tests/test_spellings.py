@@ -6,10 +6,10 @@ from tests.support import compare, tables
 
 
 def test_plain_spelling():
-    assert plain_spelling(" Crédit \t Card ") == plain_spelling("CRÉDIT card") == "crédit card"
-    assert plain_spelling("credit card") != plain_spelling("crédit card")
-    assert plain_spelling("a​b") == "a​b" and plain_spelling("\x1fa") == "\x1fa"  # neither is white space
-    assert plain_spelling(" 　 ") == ""
+    assert plain_spelling(" Cre\u0301dit \t\xa0Card\u2003") == plain_spelling("CR\xc9DIT card") == "cr\xe9dit card"
+    assert plain_spelling("credit card") != plain_spelling("cr\xe9dit card")
+    assert plain_spelling("a\u200bb") == "a\u200bb" and plain_spelling("\x1fa") == "\x1fa"  # neither is white space
+    assert plain_spelling(" \u3000\u2009") == ""
 
 
 def test_most_frequent_spelling_wins(spark):

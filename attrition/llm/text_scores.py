@@ -33,9 +33,11 @@ from attrition.sources.tables import read_table
 
 ORDER = 6
 #: Bytes of text in a portion, on average.
-PORTION_BYTES = 32_000_000
+PORTION_BYTES = 16_000_000
 #: Bytes of a portion's text whose contexts are listed at once.
 LISTED_BYTES = 1 << 21
+#: Listed keys that wait to be added up at once, at least.
+WAITING = 1 << 20
 #: Code lengths are sent in steps of 1 / STEPS bits.
 STEPS = 1 << 16
 
@@ -86,6 +88,29 @@ def tally(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray,
     return key[first], np.add.reduceat(n, first) if len(first) else n
 
 
+class Tally:
+    """Distinct keys and the sums of their counts, taken from many lists.
+
+    What waits is added up as soon as it is as long as the sums, so the memory
+    needed follows the distinct keys, not the length of all lists.
+    """
+
+    def __init__(self):
+        self._keys, self._counts, self._waiting = [], [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._keys.append(keys)
+        self._counts.append(counts)
+        self._waiting += len(keys)
+        if self._waiting > max(WAITING, len(self._keys[0])):
+            self.sums()
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = tally(self._keys, self._counts)
+        self._keys, self._counts, self._waiting = [keys], [counts], 0
+        return keys, counts
+
+
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
     """Sorted keys and their whole-number values in few bytes: the keys' differences, each byte place compressed as a run."""
     wide = np.stack([np.diff(keys, prepend=np.uint64(0)), values.astype(np.int64).view(np.uint64)])
@@ -103,8 +128,10 @@ def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of several blocks and the sums of their values."""
-    pairs = [unpack(block) for block in rows.column("block").to_pylist()]
-    return tally([keys for keys, _ in pairs], [values for _, values in pairs])
+    found = Tally()
+    for block in rows.column("block"):
+        found.add(*unpack(block.as_py()))
+    return found.sums()
 
 
 def blocks(is_word: bool, tree: np.ndarray | int, cell: np.ndarray | int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
@@ -234,7 +261,7 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
         return (mix(keys >> np.uint64(shift)) % np.uint64(cells)).astype(np.int64)
 
     def ask(key: tuple, rows: pa.Table) -> pa.Table:
-        found = {True: ([], []), False: ([], [])}
+        found = {True: Tally(), False: Tally()}
         for text, held in parts(rows.column("text").combine_chunks(), rows.column("held_out").combine_chunks()):
             trained = ~held.to_numpy(zero_copy_only=False)
             for learned in (True, False):
@@ -242,12 +269,10 @@ def score_texts(df: DataFrame, held_out: Column, id_column: str = "doc_id", text
                     tokens = Tokens(text.filter(pa.array(trained == learned)))
                     for is_word, listed in ((True, tokens.hashes), (False, tokens.grams)):
                         new, times = np.unique(listed, return_counts=True)
-                        found[is_word][0].append(new)
-                        found[is_word][1].append(times * learned)
+                        found[is_word].add(new, times * learned)
         out = []
         for is_word, lists in found.items():
-            keys, n = tally(*lists)
-            lists[0].clear(), lists[1].clear()
+            keys, n = lists.sums()
             out.append(blocks(is_word, key[0].as_py(), place(keys, 24), keys, n))
         return pa.concat_tables(out).rename_columns({"tree": "portion"})
 

@@ -1,14 +1,16 @@
 """Text scores against a context tree that is written out node by node."""
 
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from attrition.llm import text_scores
-from attrition.llm.text_scores import ORDER, pack, score_texts, unpack
+from attrition.llm.text_scores import ORDER, merged, pack, score_texts, unpack
 
 
 def line_of(text):
@@ -72,3 +74,14 @@ def test_packed_blocks_give_keys_and_values_back():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**64, 1000, dtype=np.uint64))
     values = np.arange(len(keys)) * 2**33 - 5
     assert all((a == b).all() for a, b in zip(unpack(pack(keys, values)), (keys, values)))
+
+
+def test_blocks_with_the_same_keys_need_memory_for_the_distinct_ones():
+    keys = np.arange(200_000, dtype=np.uint64) * np.uint64(7)
+    rows = pa.table({"block": [pack(keys, np.full(len(keys), 3))] * 60})
+    tracemalloc.start()
+    found, counts = merged(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == keys).all() and (counts == 180).all()
+    assert peak < 30 * 16 * len(keys)  # the lists together have 60 times the distinct keys

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from attrition.functions.names import quote_id
 
+#: Changed spellings of a column that are sent to every task, in bytes of text.
+BROADCAST_BYTES = 16_000_000
+
 #: The characters with the Unicode property White_Space.
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -52,13 +55,19 @@ def spellings(tables: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
 def unite(df: DataFrame, found: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``df`` with every value of ``columns`` replaced by its category in ``found`` (see ``spellings``).
 
-    Only spellings that change are joined. They are few, and Spark decides by
-    their size whether to broadcast them.
+    Only spellings that change are joined. They are measured first: ``found`` can
+    be large for its other values, and a join by a column of few values that
+    shuffles the rows would bring most of them to one task.
     """
-    changes = found.where("value != category")
+    changes = found.where("value != category").where(F.col("column_name").isin(list(columns)))
+    size = F.sum(F.octet_length("value") + F.octet_length("category")).alias("size")
+    sizes = {r["column_name"]: r["size"] for r in changes.groupBy("column_name").agg(size).collect()}  # one row per column
+    changed = [c for c in columns if c in sizes]
     out = df
-    for i, column in enumerate(columns):
+    for i, column in enumerate(changed):
         new = changes.where(F.col("column_name") == column).select(F.col("value").alias(f"__value{i}"), F.col("category").alias(f"__category{i}"))
+        if sizes[column] <= BROADCAST_BYTES:
+            new = F.broadcast(new)
         out = out.join(new, F.col(quote_id(column)) == F.col(f"__value{i}"), "left")
-    united = {c: F.coalesce(F.col(f"__category{i}"), F.col(quote_id(c))) for i, c in enumerate(columns)}
+    united = {c: F.coalesce(F.col(f"__category{i}"), F.col(quote_id(c))) for i, c in enumerate(changed)}
     return out.select(*[united.get(c, F.col(quote_id(c))).alias(c) for c in df.columns])

@@ -29,6 +29,22 @@ def test_most_frequent_spelling_wins(spark):
     assert spellings([one.limit(0)], columns).count() == 0
 
 
+def test_rows_are_not_shuffled_by_their_categories(spark):
+    rows = spark.createDataFrame([("yes",), ("Yes",), ("yes",), (None,)], "plan string")
+    # Made-up free text that no spelling replaces makes the list of spellings large.
+    junk = spark.range(200).selectExpr("'plan' column_name", "repeat(id, 500) value", "repeat(id, 500) category", "1L n_rows")
+    found = spellings([rows], ["plan"]).unionByName(junk).localCheckpoint()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        united = unite(rows, found, ["plan"])
+        plan = united._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(str(r.plan) for r in united.collect()) == ["None", "yes", "yes", "yes"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_second_run_changes_nothing(spark, tmp_path):
     first = exports.harmonise_tables(spark, tables("odd"), str(tmp_path / "1"))
     again = exports.harmonise_tables(spark, str(tmp_path / "1"), str(tmp_path / "2"))

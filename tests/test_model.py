@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from attrition.operators import model
 from attrition.operators.metrics import roc_auc
 from attrition.operators.model import BoostingParams, load_model, score
 from attrition.plans import scoring, training
@@ -176,3 +177,11 @@ def test_gate_auc_matches_pairwise_count(spark, folder, run):
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     assert math.isclose(gate["auc"], wins / (len(pos) * len(neg)), rel_tol=1e-12)
     assert gate["approved"] == (gate["auc"] > training.CONFIGURED_AUC_THRESHOLD)
+
+
+def test_training_rows_are_dealt_over_even_partitions(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 1)
+    assert model.in_even_partitions(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(model, "PARTITION_ROWS", 50)
+    sizes = model.in_even_partitions(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 20 and all(r["count"] == 50 for r in sizes)

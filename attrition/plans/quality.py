@@ -57,17 +57,23 @@ def model_quality_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_by_segment(written, pre.categorical_columns)
 
 
-def served_requests(spark: SparkSession, tables_dir: str, model_folder: str) -> DataFrame:
+def served_requests(spark: SparkSession, tables_dir: str, model_folder: str, customers: DataFrame | None = None) -> DataFrame:
     """``day, customerID, probability, n``: distinct requests with the served model's probability, counted.
 
     Requests of one customer with the same features on a day share a row, so a
-    customer that sends a tenth of all traffic has few.
+    customer that sends a tenth of all traffic has few. With ``customers``,
+    a table of distinct ids, the requests of all others are counted with a NULL
+    probability: scoring is the dearest step, and most traffic has no outcome to compare with.
     """
     pipeline, _ = load_model(spark, model_folder)
-    scored = score(pipeline, distinct_requests(load(spark, tables_dir, REQUEST_LOG)), ["ts", DEFAULT_ROLES.id])
-    return scored.groupBy(utc_day(F.col("ts")).alias("day"), DEFAULT_ROLES.id, "probability").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    requests = distinct_requests(load(spark, tables_dir, REQUEST_LOG))
+    by = [utc_day(F.col("ts")).alias("day"), F.col(DEFAULT_ROLES.id)]
+    n = F.count(F.lit(1)).alias("n")
+    if customers is None:
+        return score(pipeline, requests, ["ts", DEFAULT_ROLES.id]).groupBy(*by, "probability").agg(n)
+    wanted = score(pipeline, requests.join(customers, DEFAULT_ROLES.id, "left_semi"), ["ts", DEFAULT_ROLES.id])
+    others = requests.groupBy(*by).agg(n).join(customers, DEFAULT_ROLES.id, "left_anti")
+    return wanted.groupBy(*by, "probability").agg(n).unionByName(others.withColumn("probability", F.lit(None).cast("double")))
 
 
 def quality_by_day(requests: DataFrame, outcomes: DataFrame, key: str = "customerID") -> DataFrame:
@@ -96,9 +102,10 @@ def quality_by_day(requests: DataFrame, outcomes: DataFrame, key: str = "custome
 def served_quality_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served churn probabilities against known outcomes, per event day."""
     folder = job_folder(spark, "served_quality")
-    served = served_requests(spark, tables_dir, published_model_folder(spark, tables_dir))
+    model = published_model_folder(spark, tables_dir)
     assigned = spark.read.parquet(f"{completed_run(spark, tables_dir).folder}/assigned")
-    outcomes = assigned.where(F.col("split") == "test").select(DEFAULT_ROLES.id, "label")
+    outcomes = write_table(assigned.where(F.col("split") == "test").select(DEFAULT_ROLES.id, "label"), f"{folder}/outcomes")
+    served = served_requests(spark, tables_dir, model, outcomes.select(DEFAULT_ROLES.id))
     return quality_by_day(write_table(served, f"{folder}/requests"), outcomes)
 
 

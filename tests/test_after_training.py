@@ -102,6 +102,20 @@ def test_served_jobs_count_each_request_once(spark, tmp_path):
     assert sum(r["n_requests"] for r in once) == log.drop("logged_at").distinct().count()
 
 
+def test_requests_without_an_outcome_are_counted_but_not_scored(spark):
+    folder = tables("sf0.01")
+    model = quality.published_model_folder(spark, folder)
+    log = load(spark, folder, "request_log")
+    some = log.select("customerID").where("customerID IS NOT NULL AND crc32(customerID) % 5 = 0").distinct()
+    chosen = {r["customerID"] for r in some.collect()}
+    everyone = quality.served_requests(spark, folder, model).collect()
+    expected = defaultdict(int)
+    for r in everyone:
+        expected[r["day"], r["customerID"], r["probability"] if r["customerID"] in chosen else None] += r["n"]
+    got = quality.served_requests(spark, folder, model, some).collect()
+    assert chosen and {(r["day"], r["customerID"], r["probability"]): r["n"] for r in got} == expected and len(got) == len(expected)
+
+
 def test_recent_features_are_the_newest_request(spark):
     assigned = spark.createDataFrame(
         [("a", "old", 1.0, "5", 5.0, 1, "train"), ("b", "own", 2.0, " ", 0.0, 0, "test")],

@@ -80,6 +80,12 @@ def test_held_out_auc(spark, folder, run):
     assert roc_auc(proba, "label", "probability").first()["auc"] > 0.70
 
 
+def test_scores_of_the_test_split_are_kept_with_the_run(spark, folder):
+    done = training.completed_run(spark, folder)
+    kept = spark.read.parquet(done.scores_path)
+    assert sorted(kept.collect()) == sorted(training.held_out_scores(done, spark).collect())
+
+
 def test_feature_importance(spark, folder, run):
     rows = sorted(training.feature_importance(spark, folder).collect(), key=lambda r: r["position"])
     assert [r["feature"] for r in rows[:3]] == ["tenure", "MonthlyCharges", "TotalCharges"]

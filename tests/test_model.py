@@ -191,3 +191,10 @@ def test_training_rows_are_dealt_over_even_partitions(spark, monkeypatch):
     monkeypatch.setattr(model, "PARTITION_ROWS", 50)
     sizes = model.in_even_partitions(rows).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 20 and all(r["count"] == 50 for r in sizes)
+
+
+def test_large_training_sets_have_few_partitions_a_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 600_000 * cores, 1, 1)
+    assert model.in_even_partitions(rows).rdd.getNumPartitions() == 2 * cores
+    assert model.in_even_partitions(spark.range(0, 150_000, 1, 1)).rdd.getNumPartitions() == cores

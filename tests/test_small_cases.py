@@ -89,6 +89,17 @@ def test_split_holds_a_row_of_each_value_for_training(spark):
     assert out.where("split = 'test'").groupBy("label").count().where("count = 40").count() == 2
 
 
+def test_only_last_rows_of_combinations_are_multiplied_by_columns(spark):
+    rows = [(f"k{i}", i % 3, None if i % 5 == 0 else str(i % 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "customerID string, a int, b string")
+    held = last_row_of_each_value(df, ["a", "b"])
+    order = F.md5(F.concat(F.lit("42:"), "customerID"))
+    last = [df.groupBy(c).agg(F.max_by("customerID", order).alias("k")).select("k") for c in ("a", "b")]
+    assert {r[0] for r in held.collect()} == {r[0] for r in last[0].union(last[1]).collect()}
+    plan = held._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Generate", 1)[1]
+
+
 def test_split_tests_held_rows_when_a_class_has_no_others(spark):
     df = _labelled(spark, {0: 10, 1: 10})
     out = stratified_split(df, test_size=0.5, held=df.select("customerID"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from attrition.operators import metrics as metric_ops
 from attrition.operators import roles as role_ops
-from attrition.operators.model import churn_probability, load_model, save_model, score
+from attrition.operators.model import churn_probability, in_even_partitions, load_model, save_model, score
 from attrition.plans.common import ACCOUNTS, DRIFTED, job_folder, load, write_table
 from attrition.plans.training import (
     CONFIGURED_AUC_THRESHOLD,
@@ -44,7 +44,8 @@ def drifted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_drifted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every drifted row scored by the published model; written as a table."""
     pipeline, _ = load_model(spark, published_model_folder(spark, tables_dir))
-    scored = score(pipeline, drifted_rows(spark, tables_dir), ["row_number", "customerID"])
+    rows = in_even_partitions(drifted_rows(spark, tables_dir))
+    scored = score(pipeline, rows, ["row_number", "customerID"])
     return write_table(scored, f"{job_folder(spark, 'score_drifted')}/scored")
 
 

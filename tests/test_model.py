@@ -128,6 +128,12 @@ def test_batch_scoring(spark, folder, run):
     assert 0.0 <= stats[4] and stats[5] <= 1.0 and stats[6] == 0
 
 
+def test_rows_of_one_large_file_are_scored_in_several_tasks(spark, folder, run, monkeypatch):
+    assert scoring.score_drifted_accounts(spark, folder).count()  # publishes a model if there is none
+    monkeypatch.setattr(model, "PARTITION_ROWS", 100)
+    assert len(scoring.score_drifted_accounts(spark, folder).inputFiles()) > 1
+
+
 def test_scoring_plan_has_no_shuffle_or_python(spark, folder, run):
     pipeline, _ = load_model(spark, run.model_path)
     plan = _executed_plan(score(pipeline, load(spark, folder, "accounts_drifted"), ["customerID"]))
